@@ -55,9 +55,12 @@ open_panel AS (
 """
 
 
-def with_panel(body: str) -> str:
-    """A statement over the panel: the common CTEs followed by ``body``."""
-    return "WITH " + PANEL_CTES.strip() + "\n" + body.strip()
+def with_panel(body: str, extra_ctes: str = "") -> str:
+    """A statement over the panel: the common CTEs, ``extra_ctes``, then ``body``.
+
+    ``extra_ctes`` continues the WITH list, so it starts with a comma.
+    """
+    return "WITH " + PANEL_CTES.strip() + extra_ctes.rstrip() + "\n" + body.strip()
 
 
 def rounded(expr: str, places: int | None) -> str:
