@@ -123,9 +123,25 @@ def competitor_impact_frame(
     return event_impact(_marked(spark, data_dir, periods, event_date)).select(*IMPACT_COLUMNS)
 
 
+def write_impact_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Job: write the impact table and the negative-impact list under ``out_dir``."""
+    paths = {"impact": f"{out_dir}/competitor_impact", "negative": f"{out_dir}/negative_competitor_impact"}
+    competitor_impact_frame(spark, data_dir).write.mode("overwrite").parquet(paths["impact"])
+    impact = spark.read.parquet(paths["impact"])
+    negative_impact(impact).coalesce(1).write.mode("overwrite").parquet(paths["negative"])
+    return paths
+
+
 def competitor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and customers four months before against four months from the opening."""
-    return competitor_impact_frame(spark, data_dir)
+    """Sales and customers four months before against four months from the opening.
+
+    Runs the impact job (impact table and negative-impact list) and returns the
+    impact table it wrote.
+    """
+    from tillscope.workspace import new_run_dir
+
+    paths = write_impact_tables(spark, data_dir, new_run_dir(spark, "competitor_impact"))
+    return spark.read.parquet(paths["impact"]).select(*IMPACT_COLUMNS)
 
 
 COMPETITOR_IMPACT_SQL = _with_monthly("SELECT * FROM impact")
@@ -138,7 +154,7 @@ def negative_impact(impact: DataFrame) -> DataFrame:
 
 def negative_competitor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort stores whose sales fell after the competitor opened, worst first."""
-    return negative_impact(competitor_impact(spark, data_dir))
+    return negative_impact(competitor_impact_frame(spark, data_dir))
 
 
 NEGATIVE_COMPETITOR_IMPACT_SQL = _with_monthly(
@@ -148,7 +164,7 @@ NEGATIVE_COMPETITOR_IMPACT_SQL = _with_monthly(
 
 def negative_impact_store_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores studied and stores with a negative sales impact."""
-    return competitor_impact(spark, data_dir).agg(
+    return competitor_impact_frame(spark, data_dir).agg(
         F.count(F.lit(1)).alias("n_studied"),
         F.count(F.when(F.col("impact_pct") < 0, 1)).alias("n_negative"),
     )
@@ -236,7 +252,7 @@ COMPETITOR_IMPACT_WITH_MONTH_SQL = (
 
 def competitor_impact_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store type: stores studied, stores with negative impact, mean impacts."""
-    impact = competitor_impact(spark, data_dir)
+    impact = competitor_impact_frame(spark, data_dir)
     types = stores(spark, data_dir).select("Store", "StoreType")
     joined = impact.join(types, on="Store", how="inner")
     return joined.groupBy("StoreType").agg(

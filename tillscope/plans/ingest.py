@@ -28,6 +28,7 @@ from tillscope.operators.merge import (
     upsert_partitions,
     write_partitioned,
 )
+from tillscope.plans.reference_sql import with_panel
 from tillscope.sources import read_store_day_reports, read_store_master, table_path
 from tillscope.workspace import new_run_dir
 
@@ -147,3 +148,32 @@ def upsert_store_days_frame(
 def upsert_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day table built from reports before 2015-07-01, then merged with the later ones."""
     return upsert_store_days_frame(spark, data_dir)
+
+
+INGEST_STORE_DAY_REPORTS_SQL = with_panel("SELECT * FROM day_rows")
+
+UPSERT_STORE_DAYS_SQL = with_panel(
+    "SELECT Store, DayOfWeek, Date, Sales, Customers, Open, Promo, StateHoliday, SchoolHoliday, "
+    "report_id, received_at FROM day_rows"
+)
+
+MONTHLY_STORE_SALES_SQL = with_panel(
+    """
+SELECT Store, CAST(year(Date) AS INTEGER) AS year, CAST(month(Date) AS INTEGER) AS month,
+       CAST(coalesce(sum(Sales), 0) AS BIGINT) AS total_sales,
+       CAST(count(*) FILTER (WHERE Open = 1) AS BIGINT) AS n_open_days
+FROM day_rows GROUP BY Store, year(Date), month(Date)
+"""
+)
+
+INGEST_STORE_MASTER_SQL = with_panel(
+    """
+SELECT * FROM store_rows
+WHERE coalesce(StoreType IN ('a', 'b', 'c', 'd'), false)
+  AND coalesce(Assortment IN ('a', 'b', 'c'), false)
+  AND coalesce(Promo2 IN (0, 1), false)
+  AND coalesce(CompetitionOpenSinceMonth BETWEEN 1 AND 12, true)
+  AND coalesce(Promo2SinceWeek BETWEEN 1 AND 53, true)
+  AND coalesce(CompetitionDistance >= 0, true)
+"""
+)

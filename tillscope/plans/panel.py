@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.current import clean_master, current_day_rows, split_reports
+from tillscope.operators.merge import MONTH_PARTITION, month_key, write_partitioned
+from tillscope.plans.reference_sql import with_panel
 from tillscope.sources import (
     MASTER_COLUMNS,
     read_store_day_reports,
@@ -77,10 +79,29 @@ def joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel of the tables in ``data_dir``."""
+    """The panel of the tables in ``data_dir`` (lazy, not written)."""
     return build_panel(day_table(spark, data_dir), stores(spark, data_dir))
 
 
+def write_panel_table(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Job: write the panel under ``out_dir``, partitioned by month; returns its path."""
+    path = f"{out_dir}/sales_panel"
+    write_partitioned(panel(spark, data_dir).withColumn(MONTH_PARTITION, month_key("Date")), path)
+    return path
+
+
+def sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel, written as a table and read back."""
+    from tillscope.workspace import new_run_dir
+
+    schema = panel(spark, data_dir).schema
+    path = write_panel_table(spark, data_dir, new_run_dir(spark, "sales_panel"))
+    return spark.read.schema(schema.add(MONTH_PARTITION, "string")).parquet(path).drop(MONTH_PARTITION)
+
+
+SALES_PANEL_SQL = with_panel("SELECT * FROM panel")
+
+
 def open_days(df: DataFrame) -> DataFrame:
     """Rows with Open = 1; a null Open is not open."""
     return df.where(F.col("Open") == 1)

@@ -45,6 +45,17 @@ def report_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_counts(read_store_day_reports(spark, table_path(data_dir, "store_day_reports")))
 
 
+REPORT_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS position, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, "
+    f"CAST(count(*) - count({c}) AS BIGINT) AS n_null, CAST(count(DISTINCT {c}) AS BIGINT) AS n_distinct "
+    "FROM store_day_reports"
+    for i, c in enumerate(
+        ["report_id", "Store", "DayOfWeek", "Date", "Sales", "Customers", "Open", "Promo", "StateHoliday",
+         "SchoolHoliday", "received_at"]
+    )
+)
+
+
 def missing_distance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows whose store has no recorded competitor distance."""
     return missing_rows(panel(spark, data_dir), "CompetitionDistance").select(*INSPECT_COLUMNS)
@@ -67,9 +78,18 @@ def fill_competition(df: DataFrame) -> DataFrame:
     )
 
 
+def write_filled_competition(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Job: write the filled competitor feature table under ``out_dir``; returns its path."""
+    path = f"{out_dir}/imputed_competition"
+    fill_competition(panel(spark, data_dir).select(*INSPECT_COLUMNS)).write.mode("overwrite").parquet(path)
+    return path
+
+
 def imputed_competition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every panel row with its missing competitor columns filled."""
-    return fill_competition(panel(spark, data_dir).select(*INSPECT_COLUMNS))
+    """Every panel row with its missing competitor columns filled, written and read back."""
+    from tillscope.workspace import new_run_dir
+
+    return spark.read.parquet(write_filled_competition(spark, data_dir, new_run_dir(spark, "imputed_competition")))
 
 
 IMPUTED_COMPETITION_SQL = with_panel(
