@@ -72,7 +72,11 @@ def _encode(c: str, codes: Sequence[str]) -> Column:
 
 
 def _decode(field: Column, codes: Sequence[str]) -> Column:
-    return F.element_at(F.array(*[F.lit(code) for code in codes]), field + F.lit(1))
+    expr = None
+    for i, code in enumerate(codes):
+        cond = field == F.lit(i)
+        expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
+    return expr
 
 
 def latest_per_key(
