@@ -8,10 +8,9 @@ Parsing is done with native Spark expressions, line by line:
 
 * a leading byte order mark (U+FEFF) and one trailing carriage return are
   removed; lines that are then empty are skipped;
-* the line is split on every comma, and neighbouring pieces are glued back
-  together while a double quote is open (an ``aggregate`` over the pieces that
-  tracks quote parity), which splits on commas outside quotes only; enclosing
-  quotes are then removed;
+* the line is split into fields by one linear regular-expression scan that
+  treats commas inside double quotes as text (an unterminated quote runs to the
+  end of the line); enclosing quotes are then removed;
 * each wanted column is looked up by its header position, ``''`` and ``NA``
   mean missing, and the text is checked against the column's form before it is
   cast: whole numbers allow a sign and a ``.0`` suffix, dates must be
@@ -75,25 +74,17 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
 
 
-def split_fields(text: Column) -> Column:
-    """Fields of a CSV line: split on commas outside double quotes, enclosing quotes removed."""
-    pieces = F.split(text, ",", -1)
-    start = F.struct(F.array().cast("array<string>").alias("f"), F.lit(False).alias("open"))
-
-    def odd_quotes(p: Column) -> Column:
-        return ((F.length(p) - F.length(F.regexp_replace(p, '"', ""))) % 2) == 1
+# A comma and the field after it: runs of characters other than comma and
+# quote, quoted segments (which may hold commas), or an unterminated quote
+# running to the end of the line.  Possessive quantifiers keep the scan linear.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"|"[^"]*+$)*+)'
 
-    def step(acc: Column, p: Column) -> Column:
-        n = F.size(acc["f"])
-        glued = F.concat(
-            F.slice(acc["f"], 1, n - 1),
-            F.array(F.concat(F.element_at(acc["f"], -1), F.lit(","), p)),
-        )
-        return F.when(
-            acc["open"], F.struct(glued.alias("f"), (acc["open"] != odd_quotes(p)).alias("open"))
-        ).otherwise(F.struct(F.concat(acc["f"], F.array(p)).alias("f"), odd_quotes(p).alias("open")))
 
-    fields = F.aggregate(pieces, start, step, lambda acc: acc["f"])
+def split_fields(text: Column) -> Column:
+    """Fields of a CSV line: split on commas outside double quotes, enclosing quotes removed."""
+    # Every match starts at a comma, so a leading comma is added for the first
+    # field and no match is empty (an empty match would skip the next comma).
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
     def unquote(x: Column) -> Column:
         enclosed = (F.length(x) >= 2) & x.startswith('"') & x.endswith('"')
@@ -140,35 +131,48 @@ def parse_uploads(
         "upload_id", split_fields(F.col("_text")).alias("_header")
     )
     data = files.where((F.col("line_no") != 1) & (F.col("_text") != ""))
-    lines = data.join(headers, "upload_id", "left").withColumn("_fields", split_fields(F.col("_text")))
-
-    values: dict[str, Column] = {}
-    parse_checks: list[tuple[Column, str]] = []
-    for name, kind in fields:
+    # Stage 1: the fields of each line, made by a generator so later
+    # expressions read the split result instead of re-running the split.
+    lines = data.join(headers, "upload_id", "left").withColumn(
+        "_fields", F.explode(F.array(split_fields(F.col("_text"))))
+    )
+    # Stage 2: the text of each wanted column, with missing tokens as null.
+    raw_cols = []
+    for i, (name, _) in enumerate(fields):
         pos = F.array_position(F.col("_header"), name).cast("int")
         raw = F.when((pos > 0) & (pos <= F.size("_fields")), F.element_at(F.col("_fields"), pos))
-        raw = F.when(~raw.isin(*MISSING_TOKENS), raw)
-        value, ok = _typed(raw, kind)
+        raw_cols.append(F.when(~raw.isin(*MISSING_TOKENS), raw).alias(f"_raw{i}"))
+    texts = lines.select(
+        "upload_id",
+        "line_no",
+        "file_name",
+        "line",
+        "uploaded_at",
+        F.col("_header").isNull().alias("_no_header"),
+        (F.size("_fields") != F.size("_header")).alias("_bad_count"),
+        *raw_cols,
+    )
+    # Stage 3: typed values and the reason a line is rejected.  They come out of
+    # a generator too, so the split into rows and rejects filters its output
+    # rather than being pushed down and expanded into the stages below.
+    values: dict[str, Column] = {}
+    parse_checks: list[tuple[Column, str]] = []
+    for i, (name, kind) in enumerate(fields):
+        value, ok = _typed(F.col(f"_raw{i}"), kind)
         values[name] = value
         parse_checks.append((~ok, f"{name} is not a valid {kind}"))
     checks = [
-        (F.col("_header").isNull(), "file has no header line"),
-        (F.size("_fields") != F.size("_header"), "field count differs from header"),
+        (F.col("_no_header"), "file has no header line"),
+        (F.col("_bad_count"), "field count differs from header"),
         *[(values[name].isNull(), f"{name} is missing") for name in required],
         *parse_checks,
     ]
-
     reason = None
     for bad, text in checks:
         reason = F.when(bad, F.lit(text)) if reason is None else reason.when(bad, F.lit(text))
-    typed = lines.select(
-        "upload_id",
-        "line_no",
-        "file_name",
-        "line",
-        "uploaded_at",
-        *[v.alias(n) for n, v in values.items()],
-        reason.alias("reason"),
+    parsed = F.struct(*[v.alias(n) for n, v in values.items()], reason.alias("reason"))
+    typed = texts.select(
+        "upload_id", "line_no", "file_name", "line", "uploaded_at", F.inline(F.array(parsed))
     )
     rows = typed.where(F.col("reason").isNull()).select(
         "upload_id", "line_no", *[n for n, _ in fields], "uploaded_at"
