@@ -22,15 +22,15 @@ from tillscope.operators.event_study import (
     mark_windows,
     monthly_series,
 )
-from tillscope.plans.panel import panel, stores
+from tillscope.plans.panel import panel, panel_analysis, stores
 from tillscope.plans.reference_sql import rounded, with_panel
 
 PERIODS = 4
 
 
-def late_competitor_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def late_competitor_stores(p: DataFrame) -> DataFrame:
     """Stores with a reported day in a year before their competitor's opening year."""
-    p = panel(spark, data_dir)
     return p.where(F.col("year") < F.col("CompetitionOpenSinceYear")).select("Store").distinct()
 
 
@@ -39,9 +39,10 @@ LATE_COMPETITOR_STORES_SQL = with_panel(
 )
 
 
-def monthly_store_series(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def monthly_store_series(p: DataFrame) -> DataFrame:
     """Each store's months: mean sales and customers, day count, distance, ordinal."""
-    return monthly_series(panel(spark, data_dir)).select(*MONTHLY_COLUMNS)
+    return monthly_series(p).select(*MONTHLY_COLUMNS)
 
 
 # Monthly series of every store, with cohort flag, turning month and windows.
@@ -98,13 +99,14 @@ MONTHLY_STORE_SERIES_SQL = _with_monthly(
 )
 
 
-def _marked(spark: SparkSession, data_dir: str, periods: int = PERIODS, event_date=None) -> DataFrame:
-    return mark_windows(monthly_series(panel(spark, data_dir), event_date), periods)
+def _marked(p: DataFrame, periods: int = PERIODS, event_date=None) -> DataFrame:
+    return mark_windows(monthly_series(p, event_date), periods)
 
 
-def competitor_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def competitor_turning_points(p: DataFrame) -> DataFrame:
     """Per cohort store, its first month on or after the competitor's opening."""
-    m = _marked(spark, data_dir)
+    m = _marked(p)
     return m.where(F.col("in_cohort") & (F.col("rel_month") == 0)).select(
         "Store", "year", "month", "year_month", "month_index", "CompetitionDistance"
     )
@@ -116,11 +118,10 @@ COMPETITOR_TURNING_POINTS_SQL = _with_monthly(
 )
 
 
-def competitor_impact_frame(
-    spark: SparkSession, data_dir: str, periods: int = PERIODS, event_date=None
-) -> DataFrame:
-    """The impact table for a window of ``periods`` months on each side."""
-    return event_impact(_marked(spark, data_dir, periods, event_date)).select(*IMPACT_COLUMNS)
+@panel_analysis
+def competitor_impact_frame(p: DataFrame, periods: int = PERIODS, event_date=None) -> DataFrame:
+    """The impact table (not written) for a window of ``periods`` months on each side."""
+    return event_impact(_marked(p, periods, event_date)).select(*IMPACT_COLUMNS)
 
 
 def write_impact_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
@@ -152,9 +153,10 @@ def negative_impact(impact: DataFrame) -> DataFrame:
     return impact.where(F.col("impact_pct") < 0).orderBy(F.asc("impact_pct"), F.asc("Store"))
 
 
-def negative_competitor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def negative_competitor_impact(p: DataFrame) -> DataFrame:
     """Cohort stores whose sales fell after the competitor opened, worst first."""
-    return negative_impact(competitor_impact_frame(spark, data_dir))
+    return negative_impact(competitor_impact_frame.of_panel(p))
 
 
 NEGATIVE_COMPETITOR_IMPACT_SQL = _with_monthly(
@@ -162,9 +164,10 @@ NEGATIVE_COMPETITOR_IMPACT_SQL = _with_monthly(
 )
 
 
-def negative_impact_store_count(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def negative_impact_store_count(p: DataFrame) -> DataFrame:
     """Stores studied and stores with a negative sales impact."""
-    return competitor_impact_frame(spark, data_dir).agg(
+    return competitor_impact_frame.of_panel(p).agg(
         F.count(F.lit(1)).alias("n_studied"),
         F.count(F.when(F.col("impact_pct") < 0, 1)).alias("n_negative"),
     )
@@ -180,8 +183,14 @@ def store_impact_timeline_frame(
     spark: SparkSession, data_dir: str, store: int, periods: int = PERIODS
 ) -> DataFrame:
     """One store's monthly series with its turning month and windows marked."""
-    p = panel(spark, data_dir).where(F.col("Store") == F.lit(store).cast("bigint"))
-    m = mark_windows(monthly_series(p), periods)
+    return store_impact_timeline.of_panel(panel(spark, data_dir), store=store, periods=periods)
+
+
+@panel_analysis
+def store_impact_timeline(p: DataFrame, store: int = 1001, periods: int = PERIODS) -> DataFrame:
+    """Monthly series of one store (by default the flagship 1001) with the study windows marked."""
+    one = p.where(F.col("Store") == F.lit(store).cast("bigint"))
+    m = mark_windows(monthly_series(one), periods)
     return m.select(
         "Store",
         "year",
@@ -195,20 +204,16 @@ def store_impact_timeline_frame(
     )
 
 
-def store_impact_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly series of the flagship store 1001 with the study windows marked."""
-    return store_impact_timeline_frame(spark, data_dir, store=1001)
-
-
 STORE_IMPACT_TIMELINE_SQL = _with_monthly(
     "SELECT Store, year, month, year_month, Sales, days_to_competitor, CompetitionDistance, "
     "coalesce(rel_month = 0, false) AS is_turning_point, phase FROM marked WHERE Store = 1001"
 )
 
 
-def impact_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def impact_timelines(p: DataFrame) -> DataFrame:
     """Every cohort store's months relative to its turning month, windows marked."""
-    m = _marked(spark, data_dir)
+    m = _marked(p)
     return m.where(F.col("in_cohort")).select(
         "Store",
         "year",
@@ -230,9 +235,10 @@ IMPACT_TIMELINES_SQL = _with_monthly(
 )
 
 
-def competitor_impact_with_month(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def competitor_impact_with_month(p: DataFrame) -> DataFrame:
     """The impact study with the opening dated to the first day of its month."""
-    return competitor_impact_frame(spark, data_dir, event_date=competitor_opening_by_month())
+    return competitor_impact_frame.of_panel(p, event_date=competitor_opening_by_month())
 
 
 COMPETITOR_IMPACT_WITH_MONTH_SQL = (

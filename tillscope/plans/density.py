@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillscope.operators.density import binned_kde, kde
-from tillscope.plans.panel import joined_table, open_days
+from tillscope.plans.panel import open_days, panel_analysis
 from tillscope.plans.summaries import store_competition_distance
 
 
-def sales_density_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def sales_density_by_store_type(p: DataFrame) -> DataFrame:
     """Exact density of open-day sales per store type on a 200-point grid."""
-    return kde(open_days(joined_table(spark, data_dir)), "Sales", by=["StoreType"])
+    return kde(open_days(p), "Sales", by=["StoreType"])
 
 
-def distance_density_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def distance_density_by_store_type(p: DataFrame) -> DataFrame:
     """Density of competitor distance per store type, each store counted once."""
-    return kde(store_competition_distance(spark, data_dir), "CompetitionDistance", by=["StoreType"])
+    return kde(store_competition_distance.of_panel(p), "CompetitionDistance", by=["StoreType"])
 
 
-def approx_sales_density_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def approx_sales_density_by_store_type(p: DataFrame) -> DataFrame:
     """Binned density of open-day sales per store type, on the exact grid."""
-    return binned_kde(open_days(joined_table(spark, data_dir)), "Sales", by=["StoreType"])
+    return binned_kde(open_days(p), "Sales", by=["StoreType"])

@@ -7,6 +7,9 @@ the columns it uses and its filters reach the Parquet scan of the report feed
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,6 +105,22 @@ def sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 SALES_PANEL_SQL = with_panel("SELECT * FROM panel")
 
 
+def panel_analysis(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an analysis of the panel callable as ``fn(spark, data_dir)``.
+
+    The decorated function builds the panel of ``data_dir`` and passes it on;
+    the undecorated form stays available as ``.of_panel(panel, ...)``, so a
+    job can run the analysis on a panel it has already written.
+    """
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+        return fn(panel(spark, data_dir), **params)
+
+    run.of_panel = fn
+    return run
+
+
 def open_days(df: DataFrame) -> DataFrame:
     """Rows with Open = 1; a null Open is not open."""
     return df.where(F.col("Open") == 1)

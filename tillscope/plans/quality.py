@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.quality import date_gaps, impute, missing_rows, null_counts, profile
 from tillscope.operators.selection import lookup
-from tillscope.plans.panel import PANEL_COLUMNS, day_table, panel, stores
+from tillscope.plans.panel import PANEL_COLUMNS, day_table, panel, panel_analysis, stores
 from tillscope.plans.reference_sql import with_panel
 from tillscope.sources import read_store_day_reports, read_store_master, table_path
 
@@ -19,9 +19,10 @@ INSPECT_COLUMNS = ["Store", "Date", "Open", "Sales"] + COMPETITOR_COLUMNS
 NO_COMPETITOR_DISTANCE = 200000.0
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def column_profile(p: DataFrame) -> DataFrame:
     """Position, name, non-null count and type of each panel column."""
-    return profile(panel(spark, data_dir).select(*PANEL_COLUMNS))
+    return profile(p.select(*PANEL_COLUMNS))
 
 
 COLUMN_PROFILE_SQL = with_panel(
@@ -56,9 +57,10 @@ REPORT_NULL_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
-def missing_distance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def missing_distance_rows(p: DataFrame) -> DataFrame:
     """Panel rows whose store has no recorded competitor distance."""
-    return missing_rows(panel(spark, data_dir), "CompetitionDistance").select(*INSPECT_COLUMNS)
+    return missing_rows(p, "CompetitionDistance").select(*INSPECT_COLUMNS)
 
 
 MISSING_DISTANCE_ROWS_SQL = with_panel(
@@ -78,10 +80,16 @@ def fill_competition(df: DataFrame) -> DataFrame:
     )
 
 
+@panel_analysis
+def imputed_competition_frame(p: DataFrame) -> DataFrame:
+    """The filled competitor feature table of panel ``p`` (not written)."""
+    return fill_competition(p.select(*INSPECT_COLUMNS))
+
+
 def write_filled_competition(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Job: write the filled competitor feature table under ``out_dir``; returns its path."""
     path = f"{out_dir}/imputed_competition"
-    fill_competition(panel(spark, data_dir).select(*INSPECT_COLUMNS)).write.mode("overwrite").parquet(path)
+    imputed_competition_frame(spark, data_dir).write.mode("overwrite").parquet(path)
     return path
 
 
@@ -102,15 +110,13 @@ FROM panel
 )
 
 
-def imputed_spot_check_frame(
-    spark: SparkSession, data_dir: str, keys: Sequence[tuple] | None = None
-) -> DataFrame:
-    """Rows of the filled table for the given (Store, Date) keys.
+def spot_check_rows(spark: SparkSession, p: DataFrame, keys: Sequence[tuple] | None = None) -> DataFrame:
+    """Rows of the filled table of panel ``p`` for the given (Store, Date) keys.
 
     Without ``keys``: the four earliest days of the lowest-numbered store whose
     three competitor columns are all missing.
     """
-    p = panel(spark, data_dir).select(*INSPECT_COLUMNS)
+    p = p.select(*INSPECT_COLUMNS)
     filled = fill_competition(p)
     if keys is not None:
         return lookup(spark, filled, keys, ["Store", "Date"])
@@ -129,9 +135,17 @@ def imputed_spot_check_frame(
     return filled.join(F.broadcast(chosen), ["Store", "Date"], "left_semi")
 
 
-def imputed_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputed_spot_check_frame(
+    spark: SparkSession, data_dir: str, keys: Sequence[tuple] | None = None
+) -> DataFrame:
+    """Filled rows of the panel of ``data_dir`` for ``keys`` (default: see ``spot_check_rows``)."""
+    return spot_check_rows(spark, panel(spark, data_dir), keys)
+
+
+@panel_analysis
+def imputed_spot_check(p: DataFrame) -> DataFrame:
     """Filled rows of the four earliest days of the first store lacking all competitor data."""
-    return imputed_spot_check_frame(spark, data_dir)
+    return spot_check_rows(p.sparkSession, p)
 
 
 IMPUTED_SPOT_CHECK_SQL = with_panel(

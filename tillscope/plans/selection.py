@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions import round_half_even
 from tillscope.operators.selection import sample_entity, take_per_group
-from tillscope.plans.panel import JOINED_COLUMNS, joined_table, open_days
+from tillscope.plans.panel import JOINED_COLUMNS, joined_table, open_days, panel_analysis
 from tillscope.plans.reference_sql import rounded, with_panel
 
 
@@ -42,9 +42,10 @@ def recent_store_averages_frame(p: DataFrame, n: int = 90) -> DataFrame:
     )
 
 
-def recent_store_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def recent_store_averages(p: DataFrame, n: int = 90) -> DataFrame:
     """Mean sales and customers over each store's latest 90 open days, with its type."""
-    return recent_store_averages_frame(joined_table(spark, data_dir), n=90)
+    return recent_store_averages_frame(p, n=n)
 
 
 RECENT_STORE_AVERAGES_SQL = with_panel(
@@ -69,9 +70,10 @@ def sampled_store_series_frame(p: DataFrame, seed: int = 42, n: int = 90) -> Dat
     return rows.orderBy("Date").limit(n)
 
 
-def sampled_store_series(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def sampled_store_series(p: DataFrame, seed: int = 42, n: int = 90) -> DataFrame:
     """First 90 days of sales of the store drawn with seed 42, in date order."""
-    return sampled_store_series_frame(joined_table(spark, data_dir), seed=42, n=90)
+    return sampled_store_series_frame(p, seed=seed, n=n)
 
 
 SAMPLED_STORE_SERIES_SQL = with_panel(

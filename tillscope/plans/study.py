@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.plans import competition, density, quality, selection, summaries
-from tillscope.plans.panel import write_panel_table
+from tillscope.operators.merge import MONTH_PARTITION
+from tillscope.plans.panel import panel, write_panel_table
 from tillscope.workspace import new_run_dir
 
 # (stage, analysis) in the order the study runs them.
@@ -39,20 +40,25 @@ STEPS = [
     ("competitor_study", competition.store_impact_timeline),
     ("profiling", quality.column_profile),
     ("profiling", quality.missing_distance_rows),
-    ("filling", quality.imputed_competition),
+    ("filling", quality.imputed_competition_frame),
     ("filling", quality.imputed_spot_check),
 ]
 
 
 def store_sales_eda_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every step of the study into one folder; one row per step written."""
+    """Run every step of the study into one folder; one row per step written.
+
+    The panel is written first and every later step reads that table, so the
+    report feed is resolved once and each step's lineage starts at a file.
+    """
     out = new_run_dir(spark, "store_sales_eda_run")
     rows = []
     panel_path = write_panel_table(spark, data_dir, out)
-    rows.append((1, "load_and_join", "sales_panel", panel_path, spark.read.parquet(panel_path).count()))
+    written = spark.read.schema(panel(spark, data_dir).schema.add(MONTH_PARTITION, "string")).parquet(panel_path)
+    rows.append((1, "load_and_join", "sales_panel", panel_path, written.count()))
     for i, (stage, fn) in enumerate(STEPS, start=2):
         name = fn.__name__.removesuffix("_frame")
         path = f"{out}/{name}"
-        fn(spark, data_dir).write.mode("overwrite").parquet(path)
+        fn.of_panel(written).write.mode("overwrite").parquet(path)
         rows.append((i, stage, name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "step int, stage string, analysis string, path string, n_rows bigint")

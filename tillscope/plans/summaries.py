@@ -1,17 +1,18 @@
 """Summaries of the panel: eight-number summaries, monthly roll-ups and comparisons.
 
-Each public function takes (spark, data_dir) and returns a lazy DataFrame.
+Each public analysis is called as ``fn(spark, data_dir)`` and returns a lazy
+DataFrame; ``fn.of_panel(panel)`` runs it on a panel DataFrame instead.
 The ``*_SQL`` constants state the same results in DuckDB SQL for the tests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions import pct_change, round_half_even
 from tillscope.operators.summaries import describe, monthly_flag_count, monthly_mean
-from tillscope.plans.panel import joined_table, open_days, panel
+from tillscope.plans.panel import open_days, panel_analysis
 from tillscope.plans.reference_sql import rounded, stats_select, with_panel
 
 
@@ -23,9 +24,10 @@ def records_per_store_frame(p: DataFrame) -> DataFrame:
     return p.groupBy("Store").agg(F.count("Sales").alias("num_records"))
 
 
-def records_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def records_per_store(p: DataFrame) -> DataFrame:
     """Days with a recorded sales value per store, open or closed."""
-    return records_per_store_frame(joined_table(spark, data_dir))
+    return records_per_store_frame(p)
 
 
 RECORDS_PER_STORE_SQL = with_panel(
@@ -33,9 +35,10 @@ RECORDS_PER_STORE_SQL = with_panel(
 )
 
 
-def records_per_store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def records_per_store_summary(p: DataFrame) -> DataFrame:
     """Distribution of the per-store record counts, unrounded."""
-    return describe(records_per_store(spark, data_dir), "num_records")
+    return describe(records_per_store_frame(p), "num_records")
 
 
 RECORDS_PER_STORE_SUMMARY_SQL = with_panel(
@@ -49,27 +52,30 @@ FROM (SELECT Store, count(Sales) AS num_records FROM panel GROUP BY Store) r
 # ---------------------------------------------------------------- open-day summaries
 
 
-def open_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def open_sales_summary(p: DataFrame) -> DataFrame:
     """STATS of daily sales on open store-days, to two decimals."""
-    return describe(open_days(joined_table(spark, data_dir)), "Sales", places=2)
+    return describe(open_days(p), "Sales", places=2)
 
 
 OPEN_SALES_SUMMARY_SQL = with_panel(f"SELECT {stats_select('Sales', 2)} FROM open_panel")
 
 
-def _by_store(spark: SparkSession, data_dir: str, value: str) -> DataFrame:
-    stats = describe(open_days(joined_table(spark, data_dir)), value, by=["Store"], places=2)
+def _by_store(p: DataFrame, value: str) -> DataFrame:
+    stats = describe(open_days(p), value, by=["Store"], places=2)
     return stats.orderBy(F.desc_nulls_last("mean"), F.asc("Store"))
 
 
-def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def sales_by_store(p: DataFrame) -> DataFrame:
     """STATS of each store's open-day sales, highest rounded mean first."""
-    return _by_store(spark, data_dir, "Sales")
+    return _by_store(p, "Sales")
 
 
-def customers_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def customers_by_store(p: DataFrame) -> DataFrame:
     """STATS of each store's open-day customers, highest rounded mean first."""
-    return _by_store(spark, data_dir, "Customers")
+    return _by_store(p, "Customers")
 
 
 SALES_BY_STORE_SQL = with_panel(
@@ -81,29 +87,34 @@ CUSTOMERS_BY_STORE_SQL = with_panel(
 )
 
 
-def sales_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def sales_by_store_type(p: DataFrame) -> DataFrame:
     """STATS of open-day sales per store type, to two decimals."""
-    return describe(open_days(joined_table(spark, data_dir)), "Sales", by=["StoreType"], places=2)
+    return describe(open_days(p), "Sales", by=["StoreType"], places=2)
 
 
-def customers_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def customers_by_store_type(p: DataFrame) -> DataFrame:
     """STATS of open-day customers per store type, to two decimals."""
-    return describe(open_days(joined_table(spark, data_dir)), "Customers", by=["StoreType"], places=2)
+    return describe(open_days(p), "Customers", by=["StoreType"], places=2)
 
 
-def sales_by_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def sales_by_assortment(p: DataFrame) -> DataFrame:
     """STATS of daily sales per assortment over all days, to three decimals."""
-    return describe(joined_table(spark, data_dir), "Sales", by=["Assortment"], places=3)
+    return describe(p, "Sales", by=["Assortment"], places=3)
 
 
-def sales_by_day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def sales_by_day_of_week(p: DataFrame) -> DataFrame:
     """STATS of open-day sales per ISO day of the week, to two decimals."""
-    return describe(open_days(joined_table(spark, data_dir)), "Sales", by=["DayOfWeek"], places=2)
+    return describe(open_days(p), "Sales", by=["DayOfWeek"], places=2)
 
 
-def sales_by_state_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def sales_by_state_holiday(p: DataFrame) -> DataFrame:
     """STATS of open-day sales per public holiday code, to two decimals."""
-    return describe(open_days(joined_table(spark, data_dir)), "Sales", by=["StateHoliday"], places=2)
+    return describe(open_days(p), "Sales", by=["StateHoliday"], places=2)
 
 
 def _grouped_stats_sql(key: str, value: str, places: int, source: str) -> str:
@@ -122,19 +133,22 @@ SALES_BY_STATE_HOLIDAY_SQL = _grouped_stats_sql("StateHoliday", "Sales", 2, "ope
 # ---------------------------------------------------------------- monthly roll-ups
 
 
-def school_holidays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def school_holidays_by_month(p: DataFrame) -> DataFrame:
     """Store-days with school holidays per calendar month (months with none absent)."""
-    return monthly_flag_count(panel(spark, data_dir), "SchoolHoliday")
+    return monthly_flag_count(p, "SchoolHoliday")
 
 
-def promos_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def promos_by_month(p: DataFrame) -> DataFrame:
     """Store-days with the promotion per calendar month (months with none absent)."""
-    return monthly_flag_count(panel(spark, data_dir), "Promo")
+    return monthly_flag_count(p, "Promo")
 
 
-def avg_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def avg_customers_by_month(p: DataFrame) -> DataFrame:
     """Mean daily customers per store-day and calendar month, closed days included."""
-    return monthly_mean(panel(spark, data_dir), "Customers")
+    return monthly_mean(p, "Customers")
 
 
 SCHOOL_HOLIDAYS_BY_MONTH_SQL = with_panel(
@@ -149,9 +163,10 @@ AVG_CUSTOMERS_BY_MONTH_SQL = with_panel(
 )
 
 
-def monthly_sales_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def monthly_sales_by_store_type(p: DataFrame) -> DataFrame:
     """Open store-days, total and mean sales per store type and calendar month."""
-    p = open_days(panel(spark, data_dir)).where(F.col("StoreType").isNotNull())
+    p = open_days(p).where(F.col("StoreType").isNotNull())
     return p.groupBy("StoreType", "year", "month").agg(
         F.count(F.lit(1)).alias("n_open_days"),
         F.coalesce(F.sum("Sales"), F.lit(0)).cast("bigint").alias("total_sales"),
@@ -171,10 +186,11 @@ FROM open_panel WHERE StoreType IS NOT NULL GROUP BY StoreType, year, month
 # ---------------------------------------------------------------- per-store facts
 
 
-def distance_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def distance_vs_sales(p: DataFrame) -> DataFrame:
     """Competitor distance against daily sales for open store-days with all values."""
     return (
-        open_days(joined_table(spark, data_dir))
+        open_days(p)
         .where(
             F.col("CompetitionDistance").isNotNull()
             & F.col("Sales").isNotNull()
@@ -200,9 +216,10 @@ def store_competition_distance_frame(p: DataFrame) -> DataFrame:
     )
 
 
-def store_competition_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def store_competition_distance(p: DataFrame) -> DataFrame:
     """Each store's competitor distance and store type, one row per store."""
-    return store_competition_distance_frame(joined_table(spark, data_dir))
+    return store_competition_distance_frame(p)
 
 
 STORE_COMPETITION_DISTANCE_SQL = with_panel(
@@ -211,17 +228,19 @@ STORE_COMPETITION_DISTANCE_SQL = with_panel(
 )
 
 
-def open_store_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def open_store_ids(p: DataFrame) -> DataFrame:
     """Distinct stores open on at least one day of the panel."""
-    return open_days(joined_table(spark, data_dir)).select("Store").distinct()
+    return open_days(p).select("Store").distinct()
 
 
 OPEN_STORE_IDS_SQL = with_panel("SELECT DISTINCT Store FROM open_panel")
 
 
-def store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def store_coverage(p: DataFrame) -> DataFrame:
     """Each store's reporting span, days reported, open days and days missing."""
-    out = joined_table(spark, data_dir).groupBy("Store").agg(
+    out = p.groupBy("Store").agg(
         F.min("Date").alias("first_date"),
         F.max("Date").alias("last_date"),
         F.count(F.lit(1)).alias("n_days"),
@@ -246,9 +265,10 @@ FROM panel GROUP BY Store
 # ---------------------------------------------------------------- comparisons
 
 
-def promo_effect_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def promo_effect_by_store_type(p: DataFrame) -> DataFrame:
     """Mean open-day sales with and without the promotion per store type, and the uplift."""
-    p = open_days(joined_table(spark, data_dir)).where(
+    p = open_days(p).where(
         F.col("Promo").isNotNull() & F.col("StoreType").isNotNull()
     )
     out = p.groupBy("StoreType").agg(
@@ -285,9 +305,10 @@ FROM (
 )
 
 
-def school_holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def school_holiday_effect(p: DataFrame) -> DataFrame:
     """Open-day sales and customers on school holidays and other days, per store type."""
-    p = open_days(joined_table(spark, data_dir)).where(
+    p = open_days(p).where(
         F.col("SchoolHoliday").isNotNull() & F.col("StoreType").isNotNull()
     )
     return p.groupBy("StoreType", "SchoolHoliday").agg(
@@ -306,13 +327,14 @@ FROM open_panel WHERE SchoolHoliday IS NOT NULL AND StoreType IS NOT NULL GROUP
 )
 
 
-def store_type_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def store_type_ranking(p: DataFrame) -> DataFrame:
     """Store types ranked by mean open-day sales and by mean open-day customers.
 
     The ranking window runs over the per-type aggregate, one row per store
     type, so its single partition holds only a handful of rows.
     """
-    p = open_days(joined_table(spark, data_dir)).where(F.col("StoreType").isNotNull())
+    p = open_days(p).where(F.col("StoreType").isNotNull())
     out = p.groupBy("StoreType").agg(
         F.count_distinct("Store").alias("n_stores"),
         F.avg("Sales").alias("_sales"),
@@ -343,11 +365,10 @@ FROM (
 )
 
 
-def store_mean_customers_range(spark: SparkSession, data_dir: str) -> DataFrame:
+@panel_analysis
+def store_mean_customers_range(p: DataFrame) -> DataFrame:
     """Lowest and highest per-store mean of open-day customers."""
-    per_store = open_days(joined_table(spark, data_dir)).groupBy("Store").agg(
-        F.avg("Customers").alias("_mean")
-    )
+    per_store = open_days(p).groupBy("Store").agg(F.avg("Customers").alias("_mean"))
     return per_store.agg(
         F.count("_mean").alias("n_stores"),
         round_half_even(F.min("_mean"), 2).alias("min_mean_customers"),
@@ -367,9 +388,8 @@ FROM (SELECT Store, avg(Customers) AS m FROM open_panel GROUP BY Store) t
 # ---------------------------------------------------------------- approximate variants
 
 
-def approx_sales_quartiles_by_store(
-    spark: SparkSession, data_dir: str, accuracy: int = 1000
-) -> DataFrame:
+@panel_analysis
+def approx_sales_quartiles_by_store(p: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Quartiles of each store's open-day sales from a mergeable quantile sketch.
 
     ``percentile_approx`` with ``accuracy`` a guarantees a rank error of at most
@@ -377,8 +397,8 @@ def approx_sales_quartiles_by_store(
     the 1% allowed, while the sketch stays a few kilobytes per group whatever
     the history length.
     """
-    p = open_days(joined_table(spark, data_dir)).where(F.col("Sales").isNotNull())
-    out = p.groupBy("Store").agg(
+    rows = open_days(p).where(F.col("Sales").isNotNull())
+    out = rows.groupBy("Store").agg(
         F.count("Sales").alias("count"),
         F.percentile_approx("Sales", [0.25, 0.5, 0.75], accuracy).alias("_q"),
     )
@@ -391,13 +411,14 @@ def approx_sales_quartiles_by_store(
     )
 
 
-def approx_open_stores_by_month(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+@panel_analysis
+def approx_open_stores_by_month(p: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct open stores per calendar month from HyperLogLog++ sketches.
 
     With a relative standard deviation of 1% the 5% bound is five standard
     deviations; the open store-day count is exact.
     """
-    p = open_days(panel(spark, data_dir))
+    p = open_days(p)
     return p.groupBy("year", "month").agg(
         F.approx_count_distinct("Store", rsd).alias("n_stores"),
         F.count(F.lit(1)).alias("n_open_days"),

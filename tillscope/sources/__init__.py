@@ -1,5 +1,6 @@
 """Readers for the chain's data: till reports, store master and CSV uploads."""
 
+from tillscope.sources.csv_files import read_csv_table, read_daily_csv, read_store_csv
 from tillscope.sources.csv_uploads import (
     parse_daily_uploads,
     parse_store_uploads,
@@ -24,8 +25,11 @@ __all__ = [
     "REPORT_SCHEMA",
     "parse_daily_uploads",
     "parse_store_uploads",
+    "read_csv_table",
     "read_csv_uploads",
+    "read_daily_csv",
     "read_store_day_reports",
+    "read_store_csv",
     "read_store_master",
     "table_path",
     "upload_rejects",

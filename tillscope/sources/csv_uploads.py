@@ -93,7 +93,7 @@ def split_fields(text: Column) -> Column:
     return F.transform(fields, unquote)
 
 
-def _typed(raw: Column, kind: str) -> tuple[Column, Column]:
+def typed_field(raw: Column, kind: str) -> tuple[Column, Column]:
     """(typed value, text is acceptable) of a field whose missing tokens are already null."""
     if kind == "string":
         return raw, F.lit(True)
@@ -158,7 +158,7 @@ def parse_uploads(
     values: dict[str, Column] = {}
     parse_checks: list[tuple[Column, str]] = []
     for i, (name, kind) in enumerate(fields):
-        value, ok = _typed(F.col(f"_raw{i}"), kind)
+        value, ok = typed_field(F.col(f"_raw{i}"), kind)
         values[name] = value
         parse_checks.append((~ok, f"{name} is not a valid {kind}"))
     checks = [
