@@ -30,6 +30,7 @@ def test_store_file_with_reordered_extra_and_missing_values(spark, scratch):
 
 def test_daily_file_types(spark, scratch):
     path = os.path.join(scratch, "train.csv")
+    # Made-up daily export with a missing-value token and an empty field.
     with open(path, "w", encoding="utf-8") as f:
         f.write("Store,DayOfWeek,Date,Sales,Customers,Open,Promo,StateHoliday,SchoolHoliday\n")
         f.write("1,5,2015-07-31,5263,555,1,1,0,1\n")

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import write_tables
 from tillscope.operators.current import split_master, split_reports
+from tillscope.operators.merge import read_partitioned
 from tillscope.plans import ingest
 from tillscope.plans.quality import lateness_by_day
 from tillscope.sources import MASTER_SCHEMA, REPORT_SCHEMA, read_store_day_reports, table_path
 from tillscope.streaming.jobs import (
-    LATENESS_SCHEMA,
     StreamLayout,
     day_table_handler,
     lateness_handler,
     read_day_table,
+    read_lateness,
     read_report_stream,
-    read_table,
     run_stream,
 )
 
@@ -106,7 +106,7 @@ def test_merge_in_pieces_in_any_order(spark, sample_dir, scratch):
         table = f"{scratch}/{name}"
         for k in order:
             ingest.merge_reports(spark, table, pieces[k])
-        got = spark.read.schema(ingest.day_table_schema(False)).parquet(table).drop("date_month")
+        got = read_partitioned(spark, table, ingest.day_table_schema(False))
         assert _same(got, expected)
 
 
@@ -143,7 +143,7 @@ def test_lateness_stream_counts_repeats_once(spark, sample_dir, scratch):
     for path in files + files[1:2]:
         spark.read.parquet(path).write.mode("append").parquet(source)
     run_stream(spark, read_report_stream(spark, source, max_files_per_trigger=1), layout, lateness_handler)
-    got = read_table(spark, layout, "report_lateness", LATENESS_SCHEMA)
+    got = read_lateness(spark, layout)
     assert _same(got, lateness_by_day(reports))
 
 

@@ -22,7 +22,7 @@ def _pairs():
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", list(_pairs()))
-def test_matches_reference_sql(spark, data_root, dataset, fn, sql):
+def test_matches_sql_statement(spark, data_root, dataset, fn, sql):
     data_dir = f"{data_root}/{dataset}"
     df = fn(spark, data_dir)
     expected = duck(data_dir).execute(sql).fetchall()

@@ -1,11 +1,14 @@
-"""Upsert into a month-partitioned Parquet table without a table format.
+"""Upsert into a partitioned Parquet table without a table format.
 
 Tables kept current by merges (the day table and those derived from it) are
-plain Parquet partitioned by a month column.  A merge rewrites only the
-partitions its batch touches:
+plain Parquet partitioned by the month of a date column and by a hash bucket
+of the key (``key_bucket``).  A merge rewrites only the (month, bucket)
+partitions its batch touches, so a handful of late reports rewrites a handful
+of small slices, not whole months:
 
 1. resolve the batch to one row per key (latest by the order columns);
-2. read the touched partitions of the table (partition pruning);
+2. read the touched partitions of the table (partition pruning, then a
+   semi-join on the exact (month, bucket) pairs);
 3. keep, per key, the latest of the old and new rows;
 4. write the result to a staging folder, then replace exactly those
    partitions with a dynamic partition overwrite.
@@ -16,6 +19,11 @@ overwrite safe: the partitions being replaced are never read by the job that
 replaces them.  A caller that names the staging folder after its batch (as the
 streaming jobs do with the batch id) can redo an interrupted merge from the
 complete staging copy instead of from a half-replaced table.
+
+The bucket count is a property of a table: pick it so one (month, bucket)
+partition stays a comfortable task size (for example a few hundred buckets for
+a chain-wide day table at full scale); all writers of a table must use the same
+count.
 """
 
 from __future__ import annotations
@@ -23,19 +31,46 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillscope.operators.current import latest_per_key
 
 MONTH_PARTITION = "date_month"
+BUCKET_PARTITION = "key_bucket"
+PARTITION_COLUMNS = [MONTH_PARTITION, BUCKET_PARTITION]
+# Buckets of the tables this package writes, unless a caller chooses otherwise.
+DEFAULT_BUCKETS = 4
+
+PARTITION_FIELDS = [
+    T.StructField(MONTH_PARTITION, T.StringType()),
+    T.StructField(BUCKET_PARTITION, T.IntegerType()),
+]
 
 
-def month_key(date_col: str) -> F.Column:
+def month_key(date_col: str) -> Column:
     """Partition value of a date: its month as ``YYYY-MM``."""
     return F.date_format(F.col(date_col), "yyyy-MM")
 
 
+def key_bucket(key_col: str, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Hash bucket of a key, 0 to ``buckets - 1``."""
+    return F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")
+
+
+def with_partitions(df: DataFrame, date_col: str, key_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``df`` with its month and key-bucket partition columns."""
+    return df.withColumn(MONTH_PARTITION, month_key(date_col)).withColumn(
+        BUCKET_PARTITION, key_bucket(key_col, buckets)
+    )
+
+
+def with_partition_fields(schema: T.StructType) -> T.StructType:
+    """``schema`` followed by the two partition columns."""
+    return T.StructType(list(schema.fields) + PARTITION_FIELDS)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly distributed) file system."""
     jvm = spark.sparkContext._jvm
@@ -50,14 +85,56 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a month-partitioned table with its schema, without the partition column."""
-    return spark.read.schema(schema).parquet(path).drop(MONTH_PARTITION)
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a partitioned table with ``schema`` (partition columns included), without them."""
+    return spark.read.schema(schema).parquet(path).drop(*PARTITION_COLUMNS)
+
+
+def _write(df: DataFrame, path: str, dynamic: bool) -> None:
+    # One task per partition value pair writes its files, so a partition is a
+    # few files however many tasks produced its rows.
+    writer = (
+        df.repartition(*PARTITION_COLUMNS)
+        .sortWithinPartitions(*PARTITION_COLUMNS)
+        .write.mode("overwrite")
+        .partitionBy(*PARTITION_COLUMNS)
+    )
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def write_partitioned(df: DataFrame, path: str) -> None:
+    """Write ``df`` (with its partition columns) as a new partitioned table."""
+    _write(df, path, dynamic=False)
+
+
+def replace_partitions(df: DataFrame, path: str) -> None:
+    """Replace exactly the partitions present in ``df`` (others are kept)."""
+    _write(df, path, dynamic=True)
+
+
+def touched_partitions(df: DataFrame) -> list[tuple[str, int]]:
+    """The (month, bucket) pairs present in ``df``.
+
+    A distinct over two projected columns, bounded by months times buckets,
+    fetched to plan the rewrite.
+    """
+    return [(r[0], r[1]) for r in df.select(*PARTITION_COLUMNS).distinct().collect()]
+
 
+def restrict_to(spark: SparkSession, df: DataFrame, touched: list[tuple[str, int]]) -> DataFrame:
+    """Rows of a partitioned table in the given (month, bucket) pairs.
 
-def write_partitioned(df: DataFrame, path: str, partition: str = MONTH_PARTITION) -> None:
-    """Write ``df`` as a new table partitioned by ``partition``."""
-    df.sortWithinPartitions(partition).write.mode("overwrite").partitionBy(partition).parquet(path)
+    The month and bucket lists prune the scan to a superset; a broadcast
+    semi-join on the exact pairs (a list bounded by months times buckets)
+    keeps only the touched ones.
+    """
+    months = sorted({m for m, _ in touched})
+    buckets = sorted({b for _, b in touched})
+    pairs = spark.createDataFrame(touched, T.StructType(PARTITION_FIELDS))
+    pruned = df.where(F.col(MONTH_PARTITION).isin(months) & F.col(BUCKET_PARTITION).isin(buckets))
+    return pruned.join(F.broadcast(pairs), PARTITION_COLUMNS, "left_semi")
 
 
 def upsert_partitions(
@@ -67,19 +144,24 @@ def upsert_partitions(
     keys: Sequence[str],
     order: Sequence[str],
     date_col: str,
+    bucket_col: str,
+    buckets: int = DEFAULT_BUCKETS,
     staging: str | None = None,
     coded: dict | None = None,
-) -> list[str]:
-    """Merge ``updates`` into ``table``; returns the partition values rewritten.
-
-    ``updates`` has the table's columns without the partition column, which is
-    derived from ``date_col``.  ``staging`` names the staging folder (a fresh
-    one when not given).  A complete staging copy left by an interrupted
-    earlier attempt is reused as is; one written by this call is removed once
-    the partitions are replaced.
+) -> list[tuple[str, int]]:
+    """Merge ``updates`` into ``table``; returns the (month, bucket) pairs rewritten.
+
+    ``updates`` has the table's columns without the partition columns, which
+    are derived from ``date_col`` and ``bucket_col``.  ``staging`` names the
+    staging folder (a fresh one when not given).  A complete staging copy left
+    by an interrupted earlier attempt is reused as is; one written by this
+    call is removed once the partitions are replaced.
     """
-    latest = latest_per_key(updates, keys, order, coded=coded).withColumn(MONTH_PARTITION, month_key(date_col))
-    touched = [r[0] for r in latest.select(MONTH_PARTITION).distinct().collect()]
+    staged_updates = with_partitions(updates, date_col, bucket_col, buckets)
+    latest = latest_per_key(staged_updates, [*keys, *PARTITION_COLUMNS], order, coded=coded).select(
+        *staged_updates.columns
+    )
+    touched = touched_partitions(staged_updates)
     if not touched:
         return []
     if staging is None:
@@ -87,26 +169,15 @@ def upsert_partitions(
     created = not path_exists(spark, f"{staging}/_SUCCESS")
     if created:
         if path_exists(spark, table):
-            current = spark.read.schema(latest.schema).parquet(table).where(
-                F.col(MONTH_PARTITION).isin(touched)
-            )
+            current = restrict_to(spark, spark.read.schema(latest.schema).parquet(table), touched)
             combined = current.unionByName(latest)
-            merged = latest_per_key(
-                combined, [*keys, MONTH_PARTITION], order, coded=coded
-            ).select(*latest.columns)
+            merged = latest_per_key(combined, [*keys, *PARTITION_COLUMNS], order, coded=coded).select(
+                *latest.columns
+            )
         else:
             merged = latest
         write_partitioned(merged, staging)
-    (
-        spark.read.schema(latest.schema)
-        .parquet(staging)
-        .select(*latest.columns)
-        .sortWithinPartitions(MONTH_PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_PARTITION)
-        .parquet(table)
-    )
+    replace_partitions(spark.read.schema(latest.schema).parquet(staging).select(*latest.columns), table)
     if created:
         remove_own_folder(spark, staging)
     return sorted(touched)

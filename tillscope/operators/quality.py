@@ -17,6 +17,13 @@ def _column_rows(fields: Sequence[Column]) -> Column:
     return F.inline(F.array(*fields))
 
 
+def shape(df: DataFrame) -> DataFrame:
+    """One row: the number of rows (``n_rows``) and of columns (``n_columns``)."""
+    return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns")
+    )
+
+
 def profile(df: DataFrame) -> DataFrame:
     """One row per column: position (from 0), name, non-null count and type name."""
     counts = df.agg(*[F.count(F.col(c)).alias(f"_c{i}") for i, c in enumerate(df.columns)])

@@ -23,7 +23,7 @@ from tillscope.operators.event_study import (
     monthly_series,
 )
 from tillscope.plans.panel import panel, panel_analysis, stores
-from tillscope.plans.reference_sql import rounded, with_panel
+from tillscope.plans.sql_statements import rounded, with_panel
 
 PERIODS = 4
 

@@ -22,13 +22,14 @@ from tillscope.operators.current import (
     split_reports,
 )
 from tillscope.operators.merge import (
-    MONTH_PARTITION,
-    month_key,
+    DEFAULT_BUCKETS,
+    PARTITION_FIELDS,
     read_partitioned,
     upsert_partitions,
+    with_partitions,
     write_partitioned,
 )
-from tillscope.plans.reference_sql import with_panel
+from tillscope.plans.sql_statements import with_panel
 from tillscope.sources import read_store_day_reports, read_store_master, table_path
 from tillscope.workspace import new_run_dir
 
@@ -64,11 +65,10 @@ def day_table_schema(with_count: bool) -> T.StructType:
     ]
     if with_count:
         fields.append(T.StructField("n_reports", T.LongType()))
-    fields.append(T.StructField(MONTH_PARTITION, T.StringType()))
-    return T.StructType(fields)
+    return T.StructType(fields + PARTITION_FIELDS)
 
 
-DAY_TABLE_COLUMNS = [f.name for f in day_table_schema(False).fields if f.name != MONTH_PARTITION]
+DAY_TABLE_COLUMNS = [f.name for f in day_table_schema(False).fields if f not in PARTITION_FIELDS]
 
 
 def resolve_day_rows(reports: DataFrame, with_count: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -79,12 +79,17 @@ def resolve_day_rows(reports: DataFrame, with_count: bool = True) -> tuple[DataF
     return days.select(*cols), quarantine
 
 
-def write_day_table(spark: SparkSession, reports_path: str, out_dir: str) -> IngestResult:
-    """Job: resolve the report feed at ``reports_path`` into a day table under ``out_dir``."""
+def write_day_table(
+    spark: SparkSession, reports_path: str, out_dir: str, buckets: int = DEFAULT_BUCKETS
+) -> IngestResult:
+    """Job: resolve the report feed at ``reports_path`` into a day table under ``out_dir``.
+
+    The table is partitioned by month and by ``buckets`` hash buckets of Store.
+    """
     reports = read_store_day_reports(spark, reports_path)
     days, quarantine = resolve_day_rows(reports, with_count=True)
     result = IngestResult(table=f"{out_dir}/day_table", quarantine=f"{out_dir}/report_quarantine")
-    write_partitioned(days.withColumn(MONTH_PARTITION, month_key("Date")), result.table)
+    write_partitioned(with_partitions(days, "Date", "Store", buckets), result.table)
     quarantine.write.mode("overwrite").parquet(result.quarantine)
     return result
 
@@ -115,16 +120,30 @@ def ingest_store_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_reports(
-    spark: SparkSession, table: str, reports: DataFrame, staging: str | None = None
-) -> list[str]:
+    spark: SparkSession,
+    table: str,
+    reports: DataFrame,
+    staging: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> list[tuple[str, int]]:
     """Merge a batch of raw reports into the day table at ``table``.
 
     Invalid reports never enter; a batch report replaces a row only if it is
-    later by (received_at, report_id).  Returns the months rewritten.
+    later by (received_at, report_id).  Returns the (month, store bucket)
+    partitions rewritten.
     """
     days, _ = resolve_day_rows(reports, with_count=False)
     return upsert_partitions(
-        spark, table, days, DAY_TABLE_KEYS, DAY_TABLE_ORDER, "Date", staging=staging, coded=DAY_CODED
+        spark,
+        table,
+        days,
+        DAY_TABLE_KEYS,
+        DAY_TABLE_ORDER,
+        date_col="Date",
+        bucket_col="Store",
+        buckets=buckets,
+        staging=staging,
+        coded=DAY_CODED,
     )
 
 
@@ -138,7 +157,7 @@ def upsert_store_days_frame(
     later = reports.where(F.col("received_at") >= ts)
     table = f"{new_run_dir(spark, 'upsert_store_days')}/day_table"
     days, _ = resolve_day_rows(earlier, with_count=False)
-    write_partitioned(days.withColumn(MONTH_PARTITION, month_key("Date")), table)
+    write_partitioned(with_partitions(days, "Date", "Store"), table)
     merge_reports(spark, table, later)
     if repeat:
         merge_reports(spark, table, later)

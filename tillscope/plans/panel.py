@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.current import clean_master, current_day_rows, split_reports
-from tillscope.operators.merge import MONTH_PARTITION, month_key, write_partitioned
-from tillscope.plans.reference_sql import with_panel
+from tillscope.operators.merge import read_partitioned, with_partition_fields, with_partitions, write_partitioned
+from tillscope.plans.sql_statements import with_panel
 from tillscope.sources import (
     MASTER_COLUMNS,
     read_store_day_reports,
@@ -87,9 +87,9 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_panel_table(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Job: write the panel under ``out_dir``, partitioned by month; returns its path."""
+    """Job: write the panel under ``out_dir``, partitioned by month and store bucket; returns its path."""
     path = f"{out_dir}/sales_panel"
-    write_partitioned(panel(spark, data_dir).withColumn(MONTH_PARTITION, month_key("Date")), path)
+    write_partitioned(with_partitions(panel(spark, data_dir), "Date", "Store"), path)
     return path
 
 
@@ -97,9 +97,9 @@ def sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel, written as a table and read back."""
     from tillscope.workspace import new_run_dir
 
-    schema = panel(spark, data_dir).schema
+    schema = with_partition_fields(panel(spark, data_dir).schema)
     path = write_panel_table(spark, data_dir, new_run_dir(spark, "sales_panel"))
-    return spark.read.schema(schema.add(MONTH_PARTITION, "string")).parquet(path).drop(MONTH_PARTITION)
+    return read_partitioned(spark, path, schema)
 
 
 SALES_PANEL_SQL = with_panel("SELECT * FROM panel")

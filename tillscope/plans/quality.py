@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillscope.operators.quality import date_gaps, impute, missing_rows, null_counts, profile
 from tillscope.operators.selection import lookup
 from tillscope.plans.panel import PANEL_COLUMNS, day_table, panel, panel_analysis, stores
-from tillscope.plans.reference_sql import with_panel
+from tillscope.plans.sql_statements import with_panel
 from tillscope.sources import read_store_day_reports, read_store_master, table_path
 
 COMPETITOR_COLUMNS = ["CompetitionDistance", "CompetitionOpenSinceMonth", "CompetitionOpenSinceYear"]

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions import round_half_even
+from tillscope.operators.quality import shape
 from tillscope.operators.selection import sample_entity, take_per_group
 from tillscope.plans.panel import JOINED_COLUMNS, joined_table, open_days, panel_analysis
-from tillscope.plans.reference_sql import rounded, with_panel
+from tillscope.plans.sql_statements import rounded, with_panel
 
 
 def panel_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the joined table before the derived columns."""
-    joined = joined_table(spark, data_dir)
-    return joined.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        "n_rows", F.lit(len(joined.columns)).cast("int").alias("n_columns")
-    )
+    return shape(joined_table(spark, data_dir))
 
 
 PANEL_SHAPE_SQL = with_panel("SELECT CAST(count(*) AS BIGINT) AS n_rows, 18 AS n_columns FROM panel")

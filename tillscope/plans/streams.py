@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.plans.panel import stores
 from tillscope.sources import table_path
 from tillscope.streaming.jobs import (
-    LATENESS_SCHEMA,
     MONTHLY_SALES_SCHEMA,
     StreamLayout,
     day_table_handler,
     lateness_handler,
     monthly_sales_handler,
     read_day_table,
+    read_lateness,
     read_panel_table,
     read_report_stream,
     read_table,
@@ -54,7 +54,7 @@ def stream_report_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-arrival-day report monitoring kept current by a stream."""
     layout = _layout(spark, "stream_report_lateness")
     run_stream(spark, _reports(spark, data_dir), layout, lateness_handler)
-    return read_table(spark, layout, "report_lateness", LATENESS_SCHEMA)
+    return read_lateness(spark, layout)
 
 
 def stream_sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:

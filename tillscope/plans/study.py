@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.plans import competition, density, quality, selection, summaries
-from tillscope.operators.merge import MONTH_PARTITION
+from tillscope.operators.merge import with_partition_fields
 from tillscope.plans.panel import panel, write_panel_table
 from tillscope.workspace import new_run_dir
 
@@ -54,7 +54,7 @@ def store_sales_eda_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "store_sales_eda_run")
     rows = []
     panel_path = write_panel_table(spark, data_dir, out)
-    written = spark.read.schema(panel(spark, data_dir).schema.add(MONTH_PARTITION, "string")).parquet(panel_path)
+    written = spark.read.schema(with_partition_fields(panel(spark, data_dir).schema)).parquet(panel_path)
     rows.append((1, "load_and_join", "sales_panel", panel_path, written.count()))
     for i, (stage, fn) in enumerate(STEPS, start=2):
         name = fn.__name__.removesuffix("_frame")

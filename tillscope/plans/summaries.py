@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillscope.functions import pct_change, round_half_even
 from tillscope.operators.summaries import describe, monthly_flag_count, monthly_mean
 from tillscope.plans.panel import open_days, panel_analysis
-from tillscope.plans.reference_sql import rounded, stats_select, with_panel
+from tillscope.plans.sql_statements import rounded, stats_select, with_panel
 
 
 # ---------------------------------------------------------------- record counts

@@ -10,8 +10,9 @@ none may be dropped; the state that grows is the tables themselves, which
 live in the shared folder, not in executor memory.
 
 Derived tables (monthly totals, panel, arrival monitoring) are recomputed for
-the months a batch touched, from the merged table, so a correction replaces
-the earlier value instead of adding to it.
+the (month, key bucket) partitions a batch touched, from the merged table, so
+a correction replaces the earlier value instead of adding to it, and a batch
+of late reports rewrites only the small slices it falls into.
 """
 
 from __future__ import annotations
@@ -25,23 +26,27 @@ from pyspark.sql import types as T
 
 from tillscope.operators.current import split_reports
 from tillscope.operators.merge import (
-    MONTH_PARTITION,
-    month_key,
+    DEFAULT_BUCKETS,
+    PARTITION_COLUMNS,
     path_exists,
     read_partitioned,
+    replace_partitions,
+    restrict_to,
     upsert_partitions,
+    with_partition_fields,
+    with_partitions,
 )
 from tillscope.plans.ingest import day_table_schema, merge_reports
 from tillscope.plans.panel import PANEL_COLUMNS, build_panel
-from tillscope.plans.quality import lateness_by_day
 from tillscope.sources import REPORT_SCHEMA
 
 
 @dataclass(frozen=True)
 class StreamLayout:
-    """Folders of one streaming job under its output folder."""
+    """Folders of one streaming job under its output folder, and its tables' bucket count."""
 
     root: str
+    buckets: int = DEFAULT_BUCKETS
 
     @property
     def checkpoint(self) -> str:
@@ -83,24 +88,26 @@ def read_report_stream(
 
 
 def _merge_day_batch(spark: SparkSession, layout: StreamLayout, batch: DataFrame, batch_id: int) -> list[str]:
-    _, quarantine = split_reports(batch)
-    quarantine.write.mode("overwrite").parquet(f"{layout.quarantine}/batch_id={batch_id}")
-    return merge_reports(spark, layout.day_table, batch, staging=layout.staging("day_table", batch_id))
-
-
-def _replace_months(df: DataFrame, path: str) -> None:
-    (
-        df.sortWithinPartitions(MONTH_PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_PARTITION)
-        .parquet(path)
-    )
-
-
-def _touched_days(spark: SparkSession, layout: StreamLayout, touched: list[str]) -> DataFrame:
+    # The batch is read by the quarantine write and twice by the merge; caching
+    # it saves rescans, and a lost cached block is recomputed from the source.
+    batch = batch.persist()
+    try:
+        _, quarantine = split_reports(batch)
+        quarantine.write.mode("overwrite").parquet(f"{layout.quarantine}/batch_id={batch_id}")
+        return merge_reports(
+            spark,
+            layout.day_table,
+            batch,
+            staging=layout.staging("day_table", batch_id),
+            buckets=layout.buckets,
+        )
+    finally:
+        batch.unpersist()
+
+
+def _touched_days(spark: SparkSession, layout: StreamLayout, touched: list) -> DataFrame:
     days = spark.read.schema(day_table_schema(False)).parquet(layout.day_table)
-    return days.where(F.col(MONTH_PARTITION).isin(touched))
+    return restrict_to(spark, days, touched)
 
 
 def run_stream(
@@ -134,18 +141,18 @@ def day_table_handler(spark: SparkSession, layout: StreamLayout, batch: DataFram
 
 
 def monthly_sales_handler(spark: SparkSession, layout: StreamLayout, batch: DataFrame, batch_id: int) -> None:
-    """Merge the batch, then recompute store-month totals of the months it touched."""
+    """Merge the batch, then recompute the store-month totals of the partitions it touched."""
     touched = _merge_day_batch(spark, layout, batch, batch_id)
     if not touched:
         return
     days = _touched_days(spark, layout, touched)
     monthly = days.groupBy(
-        "Store", F.year("Date").alias("year"), F.month("Date").alias("month"), MONTH_PARTITION
+        "Store", F.year("Date").alias("year"), F.month("Date").alias("month"), *PARTITION_COLUMNS
     ).agg(
         F.coalesce(F.sum("Sales"), F.lit(0)).cast("bigint").alias("total_sales"),
         F.count(F.when(F.col("Open") == 1, 1)).alias("n_open_days"),
     )
-    _replace_months(monthly, layout.table("monthly_store_sales"))
+    replace_partitions(monthly, layout.table("monthly_store_sales"))
 
 
 def sales_panel_handler_for(stores: DataFrame):
@@ -156,25 +163,32 @@ def sales_panel_handler_for(stores: DataFrame):
         if not touched:
             return
         days = _touched_days(spark, layout, touched)
-        rows = build_panel(days, stores).withColumn(MONTH_PARTITION, month_key("Date"))
-        _replace_months(rows, layout.table("sales_panel"))
+        rows = build_panel(days.drop(*PARTITION_COLUMNS), stores)
+        replace_partitions(with_partitions(rows, "Date", "Store", layout.buckets), layout.table("sales_panel"))
 
     return handler
 
 
-RECEIPT_SCHEMA = T.StructType(
-    [
-        T.StructField("report_id", T.LongType()),
-        T.StructField("Date", T.DateType()),
-        T.StructField("received_at", T.TimestampNTZType()),
-        T.StructField("received_date", T.DateType()),
-        T.StructField(MONTH_PARTITION, T.StringType()),
-    ]
+RECEIPT_SCHEMA = with_partition_fields(
+    T.StructType(
+        [
+            T.StructField("report_id", T.LongType()),
+            T.StructField("Date", T.DateType()),
+            T.StructField("received_at", T.TimestampNTZType()),
+            T.StructField("received_date", T.DateType()),
+        ]
+    )
 )
 
 
 def lateness_handler(spark: SparkSession, layout: StreamLayout, batch: DataFrame, batch_id: int) -> None:
-    """Record each report once (by report_id), then recompute arrival days of touched months."""
+    """Record each report once (by report_id), then recompute the touched arrival partitions.
+
+    Receipts are partitioned by arrival month and report_id bucket.  The
+    monitoring table holds, per arrival day and bucket, the counts and the
+    longest lag of that bucket's reports; buckets split the report ids, so the
+    day's figures are the sums (and the maximum) over its buckets.
+    """
     receipts = batch.select(
         "report_id", "Date", "received_at", F.to_date("received_at").alias("received_date")
     )
@@ -186,15 +200,21 @@ def lateness_handler(spark: SparkSession, layout: StreamLayout, batch: DataFrame
         keys=["report_id"],
         order=["received_at"],
         date_col="received_date",
+        bucket_col="report_id",
+        buckets=layout.buckets,
         staging=layout.staging("receipts", batch_id),
     )
     if not touched:
         return
-    logged = spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_table).where(
-        F.col(MONTH_PARTITION).isin(touched)
+    logged = restrict_to(spark, spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_table), touched)
+    lag = F.datediff(F.col("received_date"), F.col("Date"))
+    parts = logged.withColumn("_lag", lag).groupBy("received_date", *PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        F.count(F.when(F.col("_lag").isin(0, 1), 1)).alias("n_on_time"),
+        F.count(F.when(F.col("_lag") > 1, 1)).alias("n_late"),
+        F.max("_lag").cast("int").alias("max_lag_days"),
     )
-    per_day = lateness_by_day(logged).withColumn(MONTH_PARTITION, month_key("received_date"))
-    _replace_months(per_day, layout.table("report_lateness"))
+    replace_partitions(parts, layout.table("report_lateness"))
 
 
 # ---------------------------------------------------------------- results
@@ -204,26 +224,28 @@ def read_day_table(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return read_partitioned(spark, layout.day_table, day_table_schema(False))
 
 
-MONTHLY_SALES_SCHEMA = T.StructType(
-    [
-        T.StructField("Store", T.LongType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("total_sales", T.LongType()),
-        T.StructField("n_open_days", T.LongType()),
-        T.StructField(MONTH_PARTITION, T.StringType()),
-    ]
+MONTHLY_SALES_SCHEMA = with_partition_fields(
+    T.StructType(
+        [
+            T.StructField("Store", T.LongType()),
+            T.StructField("year", T.IntegerType()),
+            T.StructField("month", T.IntegerType()),
+            T.StructField("total_sales", T.LongType()),
+            T.StructField("n_open_days", T.LongType()),
+        ]
+    )
 )
 
-LATENESS_SCHEMA = T.StructType(
-    [
-        T.StructField("received_date", T.DateType()),
-        T.StructField("n_reports", T.LongType()),
-        T.StructField("n_on_time", T.LongType()),
-        T.StructField("n_late", T.LongType()),
-        T.StructField("max_lag_days", T.IntegerType()),
-        T.StructField(MONTH_PARTITION, T.StringType()),
-    ]
+LATENESS_PARTS_SCHEMA = with_partition_fields(
+    T.StructType(
+        [
+            T.StructField("received_date", T.DateType()),
+            T.StructField("n_reports", T.LongType()),
+            T.StructField("n_on_time", T.LongType()),
+            T.StructField("n_late", T.LongType()),
+            T.StructField("max_lag_days", T.IntegerType()),
+        ]
+    )
 )
 
 
@@ -231,9 +253,19 @@ def read_table(spark: SparkSession, layout: StreamLayout, name: str, schema: T.S
     return read_partitioned(spark, layout.table(name), schema)
 
 
+def read_lateness(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """Arrival monitoring per day: the per-bucket figures added up."""
+    parts = read_partitioned(spark, layout.table("report_lateness"), LATENESS_PARTS_SCHEMA)
+    return parts.groupBy("received_date").agg(
+        F.sum("n_reports").alias("n_reports"),
+        F.sum("n_on_time").alias("n_on_time"),
+        F.sum("n_late").alias("n_late"),
+        F.max("max_lag_days").alias("max_lag_days"),
+    )
+
+
 def read_panel_table(spark: SparkSession, layout: StreamLayout, panel_schema: T.StructType) -> DataFrame:
     path = layout.table("sales_panel")
     if not path_exists(spark, path):
         return spark.createDataFrame([], panel_schema)
-    schema = T.StructType(list(panel_schema.fields) + [T.StructField(MONTH_PARTITION, T.StringType())])
-    return spark.read.schema(schema).parquet(path).select(*PANEL_COLUMNS)
+    return read_partitioned(spark, path, with_partition_fields(panel_schema)).select(*PANEL_COLUMNS)
