@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.plans.panel import open_days, panel
+from tillscope.workspace import shared_dir
 
 HOLDOUT_DAYS = 42
 FACTORS = [
@@ -145,6 +146,7 @@ def forecast_model_comparison(
     from pyspark.ml.feature import StringIndexer, VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
+    shared_dir(spark)
     train, test, cut = split_period(spark, data_dir)
     val_cut = cut - dt.timedelta(days=validation_days)
     fit_part = train.where(F.col("Date") < F.lit(val_cut))
@@ -185,8 +187,10 @@ def forecast_model_comparison(
         )
         return overall(pred)
 
+    # Tree fitting passes over its input many times; checkpointing the feature
+    # rows to the shared checkpoint folder cuts their lineage back to the panel.
     fit_model = fit_baseline(fit_part)
-    learn = open_days(tree_rows(fit_model, fit_part)).where(F.col("Sales").isNotNull())
+    learn = open_days(tree_rows(fit_model, fit_part)).where(F.col("Sales").isNotNull()).checkpoint()
     best_params, best_tree_val = None, None
     for depth, iters in grid:
         fitted = tree_pipeline(depth, iters).fit(learn)
@@ -194,7 +198,7 @@ def forecast_model_comparison(
         if best_tree_val is None or score < best_tree_val:
             best_params, best_tree_val = (depth, iters), score
     full_model = fit_baseline(train)
-    full_learn = open_days(tree_rows(full_model, train)).where(F.col("Sales").isNotNull())
+    full_learn = open_days(tree_rows(full_model, train)).where(F.col("Sales").isNotNull()).checkpoint()
     fitted = tree_pipeline(*best_params).fit(full_learn)
     results.append(
         (

@@ -30,7 +30,7 @@ from tillscope.operators.merge import (
     write_partitioned,
 )
 from tillscope.plans.sql_statements import with_panel
-from tillscope.sources import read_store_day_reports, read_store_master, table_path
+from tillscope.sources import MASTER_SCHEMA, read_store_day_reports, read_store_master, table_path
 from tillscope.workspace import new_run_dir
 
 DAY_TABLE_KEYS = ["Store", "Date"]
@@ -112,8 +112,6 @@ def write_store_dimension(spark: SparkSession, master_path: str, out_dir: str) -
 
 def ingest_store_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validated row per store, written as the store dimension and read back."""
-    from tillscope.sources import MASTER_SCHEMA
-
     out = new_run_dir(spark, "ingest_store_master")
     result = write_store_dimension(spark, table_path(data_dir, "store_master"), out)
     return spark.read.schema(MASTER_SCHEMA).parquet(result.table)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.plans.panel import stores
+from tillscope.plans.panel import panel, stores
 from tillscope.sources import table_path
 from tillscope.streaming.jobs import (
     MONTHLY_SALES_SCHEMA,
@@ -59,9 +59,7 @@ def stream_report_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel kept current by a stream of reports joined to the store master."""
-    from tillscope.plans.panel import panel as batch_panel
-
     layout = _layout(spark, "stream_sales_panel")
     store_rows = stores(spark, data_dir)
     run_stream(spark, _reports(spark, data_dir), layout, sales_panel_handler_for(store_rows))
-    return read_panel_table(spark, layout, batch_panel(spark, data_dir).schema)
+    return read_panel_table(spark, layout, panel(spark, data_dir).schema)
