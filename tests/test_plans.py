@@ -38,7 +38,15 @@ def test_single_store_timeline_filters_at_the_scan(spark, data_root):
     assert "EqualTo(Store,1001)" in plan_text(df)
 
 
-def test_summaries_read_only_needed_columns(spark, data_root):
-    df = summaries.sales_by_store_type(spark, f"{data_root}/sf0.001")
-    text = plan_text(df)
-    assert "PromoInterval" not in text.split("ReadSchema")[-1] or "Promo2SinceWeek" not in text
+def test_analyses_of_a_written_panel_read_only_their_columns(spark, data_root, scratch):
+    from tillscope.operators.merge import read_partitioned, with_partition_fields
+    from tillscope.plans.panel import panel, write_panel_table
+
+    data_dir = f"{data_root}/sf0.001"
+    path = write_panel_table(spark, data_dir, scratch)
+    written = read_partitioned(spark, path, with_partition_fields(panel(spark, data_dir).schema))
+    text = plan_text(summaries.sales_by_store_type.of_panel(written))
+    read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
+    assert "Sales" in read_schema and "StoreType" in read_schema and "Open" in read_schema
+    assert "PromoInterval" not in read_schema and "Customers" not in read_schema
+    assert "PushedFilters: [IsNotNull(Open), EqualTo(Open,1)" in text
