@@ -5,11 +5,15 @@ has (so missing months are skipped, not filled), finds the *turning month* -
 the first month with a day on or after the event - and compares the months
 just before it with the months from it on.
 
-The roll-up shuffles once on (Store, year, month) with partial aggregation;
-everything after runs on the monthly table, which holds at most a few dozen
-rows per store, partitioned by Store, so the windows and the final per-store
-aggregation reuse one partitioning and never see more than one store's months
-in a group.
+The day rows are rolled up to months *before* the store attributes are joined
+(``roll_up_months`` then ``attach_store``): the largest day count of a month
+is the count of its last day and "has a day before the event" is a test of its
+first day, so nothing needs the attributes per day.  The join then moves one
+row per store and month instead of one per day, which matters when the store
+table is too large to broadcast.  Everything after runs on the monthly table,
+which holds at most a few dozen rows per store, partitioned by Store, so the
+windows and the final per-store aggregation reuse one partitioning and never
+see more than one store's months in a group.
 """
 
 from __future__ import annotations
@@ -58,26 +62,54 @@ def competitor_opening_by_month() -> Column:
     )
 
 
-def monthly_series(panel: DataFrame, event_date: Column | None = None) -> DataFrame:
-    """Per (Store, year, month): mean Sales and Customers, latest day count, nearest distance.
+STORE_EVENT_COLUMNS = ["CompetitionDistance", "CompetitionOpenSinceMonth", "CompetitionOpenSinceYear"]
 
-    ``days_to_competitor`` is the month's largest day count from the event
-    date (``event_date``, by default 1 January of the opening year), and
-    ``pre_event`` is true when the month has a day before the event.  Months
-    are numbered per store from 1 in (year, month) order.
-    """
-    if event_date is None:
-        event_date = competitor_opening_by_year()
-    days = F.datediff(F.col("Date"), event_date)
-    monthly = panel.groupBy("Store", "year", "month").agg(
+
+def _month_aggregates() -> list[Column]:
+    return [
         F.avg("Sales").alias("Sales"),
         F.avg("Customers").alias("Customers"),
-        F.max(days).cast("int").alias("days_to_competitor"),
+        F.min("Date").alias("first_day"),
+        F.max("Date").alias("last_day"),
+    ]
+
+
+def roll_up_months(days: DataFrame) -> DataFrame:
+    """Per (Store, year, month) of day rows: mean Sales and Customers, first and last day."""
+    return days.groupBy("Store", F.year("Date").alias("year"), F.month("Date").alias("month")).agg(
+        *_month_aggregates()
+    )
+
+
+def attach_store(months: DataFrame, store_rows: DataFrame) -> DataFrame:
+    """Inner join of monthly rows to the competitor attributes of their store."""
+    return months.join(store_rows.select("Store", *STORE_EVENT_COLUMNS), "Store", "inner")
+
+
+def months_of_panel(panel: DataFrame) -> DataFrame:
+    """Monthly rows with store attributes from a panel that already carries them per day."""
+    return panel.groupBy("Store", "year", "month").agg(
+        *_month_aggregates(),
         F.min("CompetitionDistance").alias("CompetitionDistance"),
-        F.max(F.coalesce(F.col("Date") < event_date, F.lit(False))).alias("pre_event"),
+        F.max("CompetitionOpenSinceMonth").alias("CompetitionOpenSinceMonth"),
+        F.max("CompetitionOpenSinceYear").alias("CompetitionOpenSinceYear"),
     )
+
+
+def monthly_series(months: DataFrame, event_date: Column | None = None) -> DataFrame:
+    """Each store's months with the day count to the event and a month ordinal.
+
+    ``months`` are monthly rows with store attributes (``attach_store`` or
+    ``months_of_panel``).  ``days_to_competitor`` is the month's largest day
+    count from the event date (``event_date``, by default 1 January of the
+    opening year), that of its last day; ``pre_event`` is true when its first
+    day is before the event.  Months are numbered per store from 1 in
+    (year, month) order.
+    """
+    if event_date is None:
+        event_date = competitor_opening_by_year()
     ordinal = Window.partitionBy("Store").orderBy("year", "month")
-    return monthly.select(
+    return months.select(
         "Store",
         "year",
         "month",
@@ -85,9 +117,9 @@ def monthly_series(panel: DataFrame, event_date: Column | None = None) -> DataFr
         F.row_number().over(ordinal).cast("int").alias("month_index"),
         "Sales",
         "Customers",
-        "days_to_competitor",
+        F.datediff(F.col("last_day"), event_date).cast("int").alias("days_to_competitor"),
         "CompetitionDistance",
-        "pre_event",
+        F.coalesce(F.col("first_day") < event_date, F.lit(False)).alias("pre_event"),
     )
 
 

@@ -10,6 +10,9 @@ against January-April.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,22 +20,47 @@ from tillscope.functions import round_half_even
 from tillscope.operators.event_study import (
     IMPACT_COLUMNS,
     MONTHLY_COLUMNS,
+    attach_store,
     competitor_opening_by_month,
     event_impact,
     mark_windows,
     monthly_series,
+    months_of_panel,
+    roll_up_months,
 )
-from tillscope.plans.panel import panel, panel_analysis, stores
+from tillscope.plans.panel import day_table, stores
 from tillscope.plans.sql_statements import rounded, with_panel
 from tillscope.workspace import new_run_dir
 
 PERIODS = 4
 
 
-@panel_analysis
-def late_competitor_stores(p: DataFrame) -> DataFrame:
+def store_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rows of every store in the store master, with its competitor attributes."""
+    return attach_store(roll_up_months(day_table(spark, data_dir)), stores(spark, data_dir))
+
+
+def monthly_analysis(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an analysis of monthly store rows callable as ``fn(spark, data_dir)``.
+
+    Called that way it rolls the day table up to months before joining the
+    store attributes; ``.of_panel(panel, ...)`` runs it on a panel instead,
+    like the panel analyses.
+    """
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+        return fn(store_months(spark, data_dir), **params)
+
+    run.of_panel = lambda p, **params: fn(months_of_panel(p), **params)
+    run.of_months = fn
+    return run
+
+
+@monthly_analysis
+def late_competitor_stores(months: DataFrame) -> DataFrame:
     """Stores with a reported day in a year before their competitor's opening year."""
-    return p.where(F.col("year") < F.col("CompetitionOpenSinceYear")).select("Store").distinct()
+    return months.where(F.col("year") < F.col("CompetitionOpenSinceYear")).select("Store").distinct()
 
 
 LATE_COMPETITOR_STORES_SQL = with_panel(
@@ -40,10 +68,10 @@ LATE_COMPETITOR_STORES_SQL = with_panel(
 )
 
 
-@panel_analysis
-def monthly_store_series(p: DataFrame) -> DataFrame:
+@monthly_analysis
+def monthly_store_series(months: DataFrame) -> DataFrame:
     """Each store's months: mean sales and customers, day count, distance, ordinal."""
-    return monthly_series(p).select(*MONTHLY_COLUMNS)
+    return monthly_series(months).select(*MONTHLY_COLUMNS)
 
 
 # Monthly series of every store, with cohort flag, turning month and windows.
@@ -100,14 +128,14 @@ MONTHLY_STORE_SERIES_SQL = _with_monthly(
 )
 
 
-def _marked(p: DataFrame, periods: int = PERIODS, event_date=None) -> DataFrame:
-    return mark_windows(monthly_series(p, event_date), periods)
+def _marked(months: DataFrame, periods: int = PERIODS, event_date=None) -> DataFrame:
+    return mark_windows(monthly_series(months, event_date), periods)
 
 
-@panel_analysis
-def competitor_turning_points(p: DataFrame) -> DataFrame:
+@monthly_analysis
+def competitor_turning_points(months: DataFrame) -> DataFrame:
     """Per cohort store, its first month on or after the competitor's opening."""
-    m = _marked(p)
+    m = _marked(months)
     return m.where(F.col("in_cohort") & (F.col("rel_month") == 0)).select(
         "Store", "year", "month", "year_month", "month_index", "CompetitionDistance"
     )
@@ -119,10 +147,10 @@ COMPETITOR_TURNING_POINTS_SQL = _with_monthly(
 )
 
 
-@panel_analysis
-def competitor_impact_frame(p: DataFrame, periods: int = PERIODS, event_date=None) -> DataFrame:
+@monthly_analysis
+def competitor_impact_frame(months: DataFrame, periods: int = PERIODS, event_date=None) -> DataFrame:
     """The impact table (not written) for a window of ``periods`` months on each side."""
-    return event_impact(_marked(p, periods, event_date)).select(*IMPACT_COLUMNS)
+    return event_impact(_marked(months, periods, event_date)).select(*IMPACT_COLUMNS)
 
 
 def write_impact_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
@@ -152,10 +180,10 @@ def negative_impact(impact: DataFrame) -> DataFrame:
     return impact.where(F.col("impact_pct") < 0).orderBy(F.asc("impact_pct"), F.asc("Store"))
 
 
-@panel_analysis
-def negative_competitor_impact(p: DataFrame) -> DataFrame:
+@monthly_analysis
+def negative_competitor_impact(months: DataFrame) -> DataFrame:
     """Cohort stores whose sales fell after the competitor opened, worst first."""
-    return negative_impact(competitor_impact_frame.of_panel(p))
+    return negative_impact(competitor_impact_frame.of_months(months))
 
 
 NEGATIVE_COMPETITOR_IMPACT_SQL = _with_monthly(
@@ -163,10 +191,10 @@ NEGATIVE_COMPETITOR_IMPACT_SQL = _with_monthly(
 )
 
 
-@panel_analysis
-def negative_impact_store_count(p: DataFrame) -> DataFrame:
+@monthly_analysis
+def negative_impact_store_count(months: DataFrame) -> DataFrame:
     """Stores studied and stores with a negative sales impact."""
-    return competitor_impact_frame.of_panel(p).agg(
+    return competitor_impact_frame.of_months(months).agg(
         F.count(F.lit(1)).alias("n_studied"),
         F.count(F.when(F.col("impact_pct") < 0, 1)).alias("n_negative"),
     )
@@ -182,13 +210,13 @@ def store_impact_timeline_frame(
     spark: SparkSession, data_dir: str, store: int, periods: int = PERIODS
 ) -> DataFrame:
     """One store's monthly series with its turning month and windows marked."""
-    return store_impact_timeline.of_panel(panel(spark, data_dir), store=store, periods=periods)
+    return store_impact_timeline(spark, data_dir, store=store, periods=periods)
 
 
-@panel_analysis
-def store_impact_timeline(p: DataFrame, store: int = 1001, periods: int = PERIODS) -> DataFrame:
+@monthly_analysis
+def store_impact_timeline(months: DataFrame, store: int = 1001, periods: int = PERIODS) -> DataFrame:
     """Monthly series of one store (by default the flagship 1001) with the study windows marked."""
-    one = p.where(F.col("Store") == F.lit(store).cast("bigint"))
+    one = months.where(F.col("Store") == F.lit(store).cast("bigint"))
     m = mark_windows(monthly_series(one), periods)
     return m.select(
         "Store",
@@ -209,10 +237,10 @@ STORE_IMPACT_TIMELINE_SQL = _with_monthly(
 )
 
 
-@panel_analysis
-def impact_timelines(p: DataFrame) -> DataFrame:
+@monthly_analysis
+def impact_timelines(months: DataFrame) -> DataFrame:
     """Every cohort store's months relative to its turning month, windows marked."""
-    m = _marked(p)
+    m = _marked(months)
     return m.where(F.col("in_cohort")).select(
         "Store",
         "year",
@@ -234,10 +262,10 @@ IMPACT_TIMELINES_SQL = _with_monthly(
 )
 
 
-@panel_analysis
-def competitor_impact_with_month(p: DataFrame) -> DataFrame:
+@monthly_analysis
+def competitor_impact_with_month(months: DataFrame) -> DataFrame:
     """The impact study with the opening dated to the first day of its month."""
-    return competitor_impact_frame.of_panel(p, event_date=competitor_opening_by_month())
+    return competitor_impact_frame.of_months(months, event_date=competitor_opening_by_month())
 
 
 COMPETITOR_IMPACT_WITH_MONTH_SQL = (
