@@ -45,23 +45,36 @@ def _model_rows(p: DataFrame) -> DataFrame:
 
 
 def split_period(spark: SparkSession, data_dir: str, holdout_days: int = HOLDOUT_DAYS) -> tuple[DataFrame, DataFrame, dt.date]:
-    """(training rows, evaluation rows, first evaluation date) of the panel."""
-    p = _model_rows(panel(spark, data_dir))
+    """(training rows, evaluation rows, first evaluation date) of the panel.
+
+    The model columns of the panel are checkpointed once to the shared
+    checkpoint folder: fitting and scoring read them several times, and each
+    read would otherwise resolve the whole report feed again.
+    """
+    shared_dir(spark)
+    p = _model_rows(panel(spark, data_dir)).checkpoint()
     last = p.agg(F.max("Date")).first()[0]
     cut = last - dt.timedelta(days=holdout_days - 1)
     return p.where(F.col("Date") < F.lit(cut)), p.where(F.col("Date") >= F.lit(cut)), cut
 
 
 def fit_baseline(train: DataFrame) -> dict[str, DataFrame]:
-    """Factor tables of the multiplicative baseline, fitted on open training days."""
+    """Factor tables of the multiplicative baseline, fitted on open training days.
+
+    Each factor table is checkpointed as soon as it is fitted.  The next factor
+    is fitted on the training rows joined to the tables before it; without the
+    checkpoints every table would carry the plans of all earlier ones, and the
+    plan (and the passes over the training rows) would double with each factor.
+    """
+    shared_dir(train.sparkSession)
     rows = open_days(train).where(F.col("Sales").isNotNull())
-    level = rows.groupBy("Store").agg(F.avg("Sales").alias("level"))
+    level = rows.groupBy("Store").agg(F.avg("Sales").alias("level")).checkpoint()
     model = {"level": level}
     current = rows.join(level, "Store").withColumn(
         "_ratio", F.coalesce(F.try_divide(F.col("Sales").cast("double"), F.col("level")), F.lit(1.0))
     )
     for name, keys in FACTORS:
-        table = current.groupBy(*keys).agg(F.avg("_ratio").alias(name))
+        table = current.groupBy(*keys).agg(F.avg("_ratio").alias(name)).checkpoint()
         model[name] = table
         current = current.join(table, keys, "left").withColumn(
             "_ratio", F.coalesce(F.try_divide(F.col("_ratio"), F.col(name)), F.lit(1.0))
@@ -146,7 +159,6 @@ def forecast_model_comparison(
     from pyspark.ml.feature import StringIndexer, VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
-    shared_dir(spark)
     train, test, cut = split_period(spark, data_dir)
     val_cut = cut - dt.timedelta(days=validation_days)
     fit_part = train.where(F.col("Date") < F.lit(val_cut))
