@@ -50,3 +50,13 @@ def test_analyses_of_a_written_panel_read_only_their_columns(spark, data_root, s
     assert "Sales" in read_schema and "StoreType" in read_schema and "Open" in read_schema
     assert "PromoInterval" not in read_schema and "Customers" not in read_schema
     assert "PushedFilters: [IsNotNull(Open), EqualTo(Open,1)" in text
+
+
+def test_forecast_plan_reads_the_feed_once(spark, data_root):
+    from tillscope.plans import forecast
+
+    text = plan_text(forecast.forecast_smape(spark, f"{data_root}/sf0.001"))
+    # Fitting and scoring read the checkpointed model rows and factor tables,
+    # never the report feed again, and the plan grows linearly with the factors.
+    assert "FileScan parquet" not in text
+    assert text.count("Exchange hashpartitioning") < 40
