@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.current import clean_master, current_day_rows, split_reports
-from tillscope.operators.merge import read_partitioned, with_partition_fields, with_partitions, write_partitioned
+from tillscope.operators.merge import (
+    DEFAULT_BUCKETS,
+    read_partitioned,
+    with_partition_fields,
+    with_partitions,
+    write_partitioned,
+)
 from tillscope.plans.sql_statements import with_panel
 from tillscope.sources import (
     MASTER_COLUMNS,
@@ -87,10 +93,10 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(day_table(spark, data_dir), stores(spark, data_dir))
 
 
-def write_panel_table(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Job: write the panel under ``out_dir``, partitioned by month and store bucket; returns its path."""
+def write_panel_table(spark: SparkSession, data_dir: str, out_dir: str, buckets: int = DEFAULT_BUCKETS) -> str:
+    """Job: write the panel under ``out_dir``, partitioned by month and ``buckets`` store buckets; returns its path."""
     path = f"{out_dir}/sales_panel"
-    write_partitioned(with_partitions(panel(spark, data_dir), "Date", "Store"), path)
+    write_partitioned(with_partitions(panel(spark, data_dir), "Date", "Store", buckets), path)
     return path
 
 
