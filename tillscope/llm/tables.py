@@ -26,3 +26,9 @@ def small_side(df: DataFrame, rows: int, limit: int = 2_000_000) -> DataFrame:
     Beyond the limit the join shuffles both sides.
     """
     return F.broadcast(df) if rows <= limit else df
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in the one-column table ``ids``."""
+    ids = written(ids.where("doc_id is not null").distinct(), "removed")
+    return docs.join(small_side(ids, ids.count()), "doc_id", "left_anti").select(docs.columns)
