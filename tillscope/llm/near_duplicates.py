@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tillscope.llm import words
 from tillscope.llm.components import components
-from tillscope.llm.tables import read, small_side, written
+from tillscope.llm.tables import read, small_side, without, written
 
 #: Shingles put last in the order, as 64-bit numbers (2 MB); a smaller list costs time, never links.
 COMMON_SHINGLES = 1 << 18
@@ -332,3 +332,18 @@ def _apart(lists: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
 def four_word_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents sharing 85 % of their four-word shingles."""
     return near_duplicates(read(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group left, the one with the smallest doc_id.
+
+    Of rows that repeat a doc_id one stays; rows with a null doc_id all stay.
+    """
+    groups = written(near_duplicates(docs, width, percent), "groups")
+    kept = without(docs, groups.where("component_id != doc_id").select("doc_id"))
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = written(repeated, "repeated")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return without(kept, repeated).union(once)
