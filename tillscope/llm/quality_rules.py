@@ -67,8 +67,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     ``n_repeat_words`` counts the words inside windows of three words that occur
     twice or more.  Windows are sorted by their hash, so that equal ones stand
-    side by side and the work grows with the text and not with its square.
+    side by side and the work grows with the text and not with its square.  Columns
+    of ``docs`` named like one of these counts are replaced.
     """
+    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"[^{BLANK}]+"), F.lit(0))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(f"[^{BLANK}]"))
     told = docs.withColumn("_words", words).withColumn("_lines", lines)

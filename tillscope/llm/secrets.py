@@ -124,8 +124,10 @@ def secret_spans(docs: DataFrame, weights: list[float], threshold: float = 0.5)
 
     Each span has its start, kind (a place in ``KINDS``) and end (exclusive) in
     characters, ordered by start and kind.  Random strings inside or across spans
-    of the other kinds are not given again.  A null or empty text has no spans.
+    of the other kinds are not given again.  A null or empty text has no spans.  A
+    column ``spans`` that ``docs`` may have is replaced.
     """
+    docs = docs.drop("spans")
     text = F.coalesce("text", F.lit(""))
     patterns = {"assign": NAMED_VALUE, "access": ACCESS_KEY, "hex": HEX, "random": LONG_STRING}
     told = docs.withColumn("_text", text).select(
