@@ -5,8 +5,8 @@ A store sends one report per day, but the feed also holds repeated deliveries
 current value of a store-day is the valid report received last, ties broken by
 the higher report_id.
 
-Resolution is one hash aggregation keyed by (Store, Date) whose aggregate is
-the maximum of a struct ordered (received_at, report_id, values...).  Unlike a
+Resolution is one aggregation keyed by (Store, Date) whose aggregate is the
+maximum of a struct ordered (received_at, report_id, values...).  Unlike a
 ``row_number`` window it aggregates partially on the map side, so a store that
 sends thousands of intraday reports per day ships one candidate row per day
 and partition into the shuffle instead of all of them.
@@ -63,57 +63,26 @@ def split_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def _encode(c: str, codes: Sequence[str]) -> Column:
-    expr = None
-    for i, code in enumerate(codes):
-        cond = F.col(c) == F.lit(code)
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr.cast("int").alias(c)
-
-
-def _decode(field: Column, codes: Sequence[str]) -> Column:
-    expr = None
-    for i, code in enumerate(codes):
-        cond = field == F.lit(i)
-        expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
-    return expr
-
-
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     count_distinct: str | None = None,
     count_name: str = "n_reports",
-    coded: dict[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
     Output columns keep the input order.  With ``count_distinct``, a bigint
     column ``count_name`` counts the distinct values of that column per key.
-
-    ``coded`` maps string columns with a closed set of values to that set.
-    They travel through the aggregation as the value's index, which keeps the
-    aggregation buffer fixed-width so Spark plans a hash aggregation instead of
-    sorting every row; values outside the set would come back as null, so
-    callers validate those columns first.
     """
     keys = list(keys)
     order = list(order)
-    coded = dict(coded or {})
     rest = [c for c in df.columns if c not in keys and c not in order]
-    fields = [_encode(c, coded[c]) if c in coded else F.col(c) for c in order + rest]
-    packed = F.struct(*fields).alias("_latest")
-    aggs = [F.max(packed).alias("_latest")]
+    aggs = [F.max(F.struct(*order, *rest)).alias("_latest")]
     if count_distinct is not None:
         aggs.append(F.count_distinct(count_distinct).alias(count_name))
     out = df.groupBy(*keys).agg(*aggs)
-
-    def field(c: str) -> Column:
-        value = F.col(f"_latest.{c}")
-        return (_decode(value, coded[c]) if c in coded else value).alias(c)
-
-    cols = [F.col(c) if c in keys else field(c) for c in df.columns]
+    cols = [F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in df.columns]
     if count_distinct is not None:
         cols.append(F.col(count_name))
     return out.select(*cols)
@@ -130,7 +99,6 @@ def current_day_rows(valid_reports: DataFrame, with_count: bool = True) -> DataF
         keys=["Store", "Date"],
         order=["received_at", "report_id"],
         count_distinct="report_id" if with_count else None,
-        coded={"StateHoliday": STATE_HOLIDAY_CODES},
     )
 
 

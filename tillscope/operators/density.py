@@ -17,12 +17,9 @@ The work is arranged so it does not grow with repeated values:
 2. each distinct value is paired only with the grid points where its kernel is
    not exactly zero in double precision (``|x - v| <= 40 h``), so skipping the
    rest changes no sum;
-3. the per-group parameters (one row per group) are joined to the collapsed
-   values without a hint: adaptive execution measures the parameter table at
-   run time and broadcasts it while it is under
-   ``spark.sql.adaptive.autoBroadcastJoinThreshold``, reading the value side
-   in place; beyond that it stays a shuffle join, whose largest task is bounded
-   by the number of distinct values of one group, not by its rows.
+3. the per-group parameters (one row per group) are computed first and counted;
+   a few thousand of them are sent to the tasks, so the values of a large group
+   never move to one task. With more groups than that a shuffle join takes over.
 
 ``binned_kde`` replaces each value by the weighted mean of a bin of width
 ``h / bins_per_bandwidth``.  With bin means the first-order error cancels, so
@@ -39,8 +36,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.workspace import shared_dir
+
 # Kernel terms with |x - v| / h above this are exactly 0.0 in double precision.
 KERNEL_REACH = 40.0
+# Groups whose parameters (six numbers each) are sent to all tasks at most.
+SENT_GROUPS = 10_000
 
 
 def _clean(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -73,7 +74,13 @@ def _grid_params(clean: DataFrame, by: Sequence[str], grid_size: int, cut: float
 
 
 def _attach(values: DataFrame, params: DataFrame, by: Sequence[str]) -> DataFrame:
-    return values.join(params, on=list(by), how="inner")
+    """Values with the parameters of their group.
+
+    There is one row of parameters for each group.  Up to ``SENT_GROUPS`` of them
+    go to the tasks, so that the values of a large group stay spread out.
+    """
+    small = params.count() <= SENT_GROUPS
+    return values.join(F.broadcast(params) if small else params, on=list(by), how="inner")
 
 
 def _grid_x(i: Column, grid_size: int) -> Column:
@@ -116,7 +123,8 @@ def kde(
     """Exact Gaussian KDE of ``value`` per group: one row per (group, grid_index)."""
     by = list(by)
     clean = _clean(df, value, by)
-    params = _grid_params(clean, by, grid_size, cut)
+    shared_dir(df.sparkSession)
+    params = _grid_params(clean, by, grid_size, cut).checkpoint()
     weighted = clean.groupBy(*by, "_v").agg(F.count(F.lit(1)).cast("double").alias("_w"))
     dens = _evaluate(_attach(weighted, params, by), by, grid_size)
     return _complete_grid(dens, params, by, grid_size)
@@ -133,14 +141,16 @@ def binned_kde(
     """Gaussian KDE from values binned at ``h / bins_per_bandwidth``; exact grid."""
     by = list(by)
     clean = _clean(df, value, by)
-    params = _grid_params(clean, by, grid_size, cut)
-    attached = _attach(clean, params, by)
+    shared_dir(df.sparkSession)
+    params = _grid_params(clean, by, grid_size, cut).checkpoint()
+    counted = clean.groupBy(*by, "_v").agg(F.count(F.lit(1)).cast("double").alias("_n_v"))
+    attached = _attach(counted, params, by)
     width = F.col("_h") / F.lit(float(bins_per_bandwidth))
     binned = attached.withColumn("_bin", F.floor((F.col("_v") - F.col("_min")) / width)).groupBy(
         *by, "_bin"
     ).agg(
-        F.avg("_v").alias("_v"),
-        F.count(F.lit(1)).cast("double").alias("_w"),
+        (F.sum(F.col("_v") * F.col("_n_v")) / F.sum("_n_v")).alias("_v"),
+        F.sum("_n_v").alias("_w"),
         F.first("_h").alias("_h"),
         F.first("_lo").alias("_lo"),
         F.first("_width").alias("_width"),

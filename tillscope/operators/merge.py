@@ -86,16 +86,20 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a partitioned table with ``schema`` (partition columns included), without them."""
+    """Read a partitioned table with ``schema`` (partition columns included), without them.
+
+    A table that nothing has been written to yet is empty.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema).drop(*PARTITION_COLUMNS)
     return spark.read.schema(schema).parquet(path).drop(*PARTITION_COLUMNS)
 
 
 def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    # One task per partition value pair writes its files, so a partition is a
-    # few files however many tasks produced its rows.
+    # Rebalancing brings the rows of a partition together, and adaptive execution
+    # splits a large partition into several tasks and files.
     writer = (
-        df.repartition(*PARTITION_COLUMNS)
-        .sortWithinPartitions(*PARTITION_COLUMNS)
+        df.hint("rebalance", *map(F.col, PARTITION_COLUMNS))
         .write.mode("overwrite")
         .partitionBy(*PARTITION_COLUMNS)
     )
@@ -147,20 +151,17 @@ def upsert_partitions(
     bucket_col: str,
     buckets: int = DEFAULT_BUCKETS,
     staging: str | None = None,
-    coded: dict | None = None,
 ) -> list[tuple[str, int]]:
     """Merge ``updates`` into ``table``; returns the (month, bucket) pairs rewritten.
 
-    ``updates`` has the table's columns without the partition columns, which
-    are derived from ``date_col`` and ``bucket_col``.  ``staging`` names the
+    ``updates`` has the table's columns, perhaps several rows per key, without
+    the partition columns, which are derived from ``date_col`` and ``bucket_col``.  ``staging`` names the
     staging folder (a fresh one when not given).  A complete staging copy left
     by an interrupted earlier attempt is reused as is; one written by this
     call is removed once the partitions are replaced.
     """
     staged_updates = with_partitions(updates, date_col, bucket_col, buckets)
-    latest = latest_per_key(staged_updates, [*keys, *PARTITION_COLUMNS], order, coded=coded).select(
-        *staged_updates.columns
-    )
+    schema = staged_updates.schema
     touched = touched_partitions(staged_updates)
     if not touched:
         return []
@@ -169,15 +170,13 @@ def upsert_partitions(
     created = not path_exists(spark, f"{staging}/_SUCCESS")
     if created:
         if path_exists(spark, table):
-            current = restrict_to(spark, spark.read.schema(latest.schema).parquet(table), touched)
-            combined = current.unionByName(latest)
-            merged = latest_per_key(combined, [*keys, *PARTITION_COLUMNS], order, coded=coded).select(
-                *latest.columns
-            )
+            current = restrict_to(spark, spark.read.schema(schema).parquet(table), touched)
+            combined = current.unionByName(staged_updates)
         else:
-            merged = latest
-        write_partitioned(merged, staging)
-    replace_partitions(spark.read.schema(latest.schema).parquet(staging).select(*latest.columns), table)
+            combined = staged_updates
+        merged = latest_per_key(combined, [*keys, *PARTITION_COLUMNS], order)
+        write_partitioned(merged.select(*schema.names), staging)
+    replace_partitions(spark.read.schema(schema).parquet(staging).select(*schema.names), table)
     if created:
         remove_own_folder(spark, staging)
     return sorted(touched)

@@ -28,6 +28,7 @@ def describe(
     by: Sequence[str] = (),
     places: int | None = None,
     exact: bool = True,
+    few_groups: bool = True,
     accuracy: int = 10000,
 ) -> DataFrame:
     """STATS of the non-null values of ``value``, one row per group of ``by``.
@@ -35,6 +36,10 @@ def describe(
     Rows with a null group key are left out.  Without groups the result is one
     row, also for empty input (count 0, other statistics null).  With
     ``places`` every statistic except count is rounded half to even.
+
+    With ``few_groups`` equal values of a group are counted first, spread over all
+    tasks, so that the one task of a large group gets each distinct value once.
+    Where groups are many and small, that extra shuffle does not pay.
     """
     by = list(by)
     v = F.col(value)
@@ -45,11 +50,21 @@ def describe(
     src = df
     for k in by:
         src = src.where(F.col(k).isNotNull())
-    grouped = src.groupBy(*by) if by else src.groupBy()
-    out = grouped.agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
+    if exact and few_groups:
+        # Sums of the values and of their squares give the mean and the deviation.
+        src = src.groupBy(*by, value).agg(F.count(v).alias("_n"))
+        quart = F.percentile(v, QUARTILES, F.col("_n"))
+        x, n = v.cast("double"), F.sum("_n")
+        total = F.sum(x * F.col("_n"))
+        spread = F.greatest(F.sum(x * x * F.col("_n")) - total * total / n, F.lit(0.0))
+        count, mean = F.coalesce(n, F.lit(0)), total / F.when(n > 0, n)
+        deviation = F.sqrt(spread / F.when(n > 1, n - 1))
+    else:
+        count, mean, deviation = F.count(v), F.avg(v), F.stddev_samp(v)
+    out = src.groupBy(*by).agg(
+        count.alias("count"),
+        mean.alias("mean"),
+        deviation.alias("std"),
         F.min(v).cast("double").alias("min"),
         quart.alias("_q"),
         F.max(v).cast("double").alias("max"),

@@ -153,22 +153,24 @@ def competitor_impact_frame(months: DataFrame, periods: int = PERIODS, event_dat
     return event_impact(_marked(months, periods, event_date)).select(*IMPACT_COLUMNS)
 
 
-def write_impact_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+def write_impact_tables(
+    spark: SparkSession, data_dir: str, out_dir: str, periods: int = PERIODS
+) -> dict[str, str]:
     """Job: write the impact table and the negative-impact list under ``out_dir``."""
     paths = {"impact": f"{out_dir}/competitor_impact", "negative": f"{out_dir}/negative_competitor_impact"}
-    competitor_impact_frame(spark, data_dir).write.mode("overwrite").parquet(paths["impact"])
+    competitor_impact_frame(spark, data_dir, periods=periods).write.mode("overwrite").parquet(paths["impact"])
     impact = spark.read.parquet(paths["impact"])
-    negative_impact(impact).coalesce(1).write.mode("overwrite").parquet(paths["negative"])
+    negative_impact(impact).write.mode("overwrite").parquet(paths["negative"])
     return paths
 
 
-def competitor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and customers four months before against four months from the opening.
+def competitor_impact(spark: SparkSession, data_dir: str, periods: int = PERIODS) -> DataFrame:
+    """Sales and customers ``periods`` months before against as many from the opening.
 
     Runs the impact job (impact table and negative-impact list) and returns the
     impact table it wrote.
     """
-    paths = write_impact_tables(spark, data_dir, new_run_dir(spark, "competitor_impact"))
+    paths = write_impact_tables(spark, data_dir, new_run_dir(spark, "competitor_impact"), periods)
     return spark.read.parquet(paths["impact"]).select(*IMPACT_COLUMNS)
 
 
@@ -238,9 +240,9 @@ STORE_IMPACT_TIMELINE_SQL = _with_monthly(
 
 
 @monthly_analysis
-def impact_timelines(months: DataFrame) -> DataFrame:
+def impact_timelines(months: DataFrame, periods: int = PERIODS) -> DataFrame:
     """Every cohort store's months relative to its turning month, windows marked."""
-    m = _marked(months)
+    m = _marked(months, periods)
     return m.where(F.col("in_cohort")).select(
         "Store",
         "year",
@@ -263,9 +265,9 @@ IMPACT_TIMELINES_SQL = _with_monthly(
 
 
 @monthly_analysis
-def competitor_impact_with_month(months: DataFrame) -> DataFrame:
+def competitor_impact_with_month(months: DataFrame, periods: int = PERIODS) -> DataFrame:
     """The impact study with the opening dated to the first day of its month."""
-    return competitor_impact_frame.of_months(months, event_date=competitor_opening_by_month())
+    return competitor_impact_frame.of_months(months, periods, competitor_opening_by_month())
 
 
 COMPETITOR_IMPACT_WITH_MONTH_SQL = (

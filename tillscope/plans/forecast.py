@@ -53,7 +53,7 @@ def split_period(spark: SparkSession, data_dir: str, holdout_days: int = HOLDOUT
     """
     shared_dir(spark)
     p = _model_rows(panel(spark, data_dir)).checkpoint()
-    last = p.agg(F.max("Date")).first()[0]
+    last = p.agg(F.max("Date")).first()[0] or dt.date(1970, 3, 1)  # any date splits an empty panel
     cut = last - dt.timedelta(days=holdout_days - 1)
     return p.where(F.col("Date") < F.lit(cut)), p.where(F.col("Date") >= F.lit(cut)), cut
 
@@ -69,7 +69,8 @@ def fit_baseline(train: DataFrame) -> dict[str, DataFrame]:
     shared_dir(train.sparkSession)
     rows = open_days(train).where(F.col("Sales").isNotNull())
     level = rows.groupBy("Store").agg(F.avg("Sales").alias("level")).checkpoint()
-    model = {"level": level}
+    type_level = rows.groupBy("StoreType").agg(F.avg("Sales").alias("type_level")).checkpoint()
+    model = {"level": level, "type_level": type_level}
     current = rows.join(level, "Store").withColumn(
         "_ratio", F.coalesce(F.try_divide(F.col("Sales").cast("double"), F.col("level")), F.lit(1.0))
     )
@@ -77,15 +78,21 @@ def fit_baseline(train: DataFrame) -> dict[str, DataFrame]:
         table = current.groupBy(*keys).agg(F.avg("_ratio").alias(name)).checkpoint()
         model[name] = table
         current = current.join(table, keys, "left").withColumn(
-            "_ratio", F.coalesce(F.try_divide(F.col("_ratio"), F.col(name)), F.lit(1.0))
+            "_ratio", F.coalesce(F.try_divide(F.col("_ratio"), F.coalesce(F.col(name), F.lit(1.0))), F.lit(1.0))
         ).drop(name)
     return model
 
 
+def _with_level(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
+    """Rows with their store's level; a store without training days has the mean of its type."""
+    out = rows.join(model["level"], "Store", "left").join(model["type_level"], "StoreType", "left")
+    return out.withColumn("level", F.coalesce("level", "type_level", F.lit(0.0))).drop("type_level")
+
+
 def predict_baseline(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     """Rows with a ``forecast`` column; 0 on closed days."""
-    out = rows.join(model["level"], "Store", "left")
-    product = F.coalesce(F.col("level"), F.lit(0.0))
+    out = _with_level(model, rows)
+    product = F.col("level")
     for name, keys in FACTORS:
         out = out.join(model[name], keys, "left")
         product = product * F.coalesce(F.col(name), F.lit(1.0))
@@ -135,8 +142,8 @@ NUMERIC = ["DayOfWeek", "month", "Promo", "SchoolHoliday", "level", "f_week"]
 
 def _tree_features(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     """Model rows with the store level and weekly profile as numeric features."""
-    out = rows.join(model["level"], "Store", "left").join(model["f_week"], ["Store", "DayOfWeek"], "left")
-    out = out.fillna({"level": 0.0, "f_week": 1.0, "Promo": 0, "SchoolHoliday": 0, "StateHoliday": "0"})
+    out = _with_level(model, rows).join(model["f_week"], ["Store", "DayOfWeek"], "left")
+    out = out.fillna({"f_week": 1.0, "Promo": 0, "SchoolHoliday": 0, "StateHoliday": "0"})
     return out.withColumn("StoreType", F.coalesce("StoreType", F.lit("?")))
 
 

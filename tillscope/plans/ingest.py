@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillscope.operators.current import (
-    STATE_HOLIDAY_CODES,
     current_day_rows,
     split_master,
     split_reports,
@@ -35,7 +34,6 @@ from tillscope.workspace import new_run_dir
 
 DAY_TABLE_KEYS = ["Store", "Date"]
 DAY_TABLE_ORDER = ["received_at", "report_id"]
-DAY_CODED = {"StateHoliday": STATE_HOLIDAY_CODES}
 # Reports received from this moment on form the later batch of the merge example.
 UPSERT_CUT = "2015-07-01 00:00:00"
 
@@ -52,8 +50,8 @@ def day_table_schema(with_count: bool) -> T.StructType:
     """Schema of the day table as written, partition column included."""
     fields = [
         T.StructField("Store", T.LongType()),
-        T.StructField("DayOfWeek", T.IntegerType()),
         T.StructField("Date", T.DateType()),
+        T.StructField("DayOfWeek", T.IntegerType()),
         T.StructField("Sales", T.LongType()),
         T.StructField("Customers", T.LongType()),
         T.StructField("Open", T.IntegerType()),
@@ -130,18 +128,17 @@ def merge_reports(
     later by (received_at, report_id).  Returns the (month, store bucket)
     partitions rewritten.
     """
-    days, _ = resolve_day_rows(reports, with_count=False)
+    valid, _ = split_reports(reports)
     return upsert_partitions(
         spark,
         table,
-        days,
+        valid.select(*DAY_TABLE_COLUMNS),
         DAY_TABLE_KEYS,
         DAY_TABLE_ORDER,
         date_col="Date",
         bucket_col="Store",
         buckets=buckets,
         staging=staging,
-        coded=DAY_CODED,
     )
 
 
@@ -170,7 +167,7 @@ def upsert_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_STORE_DAY_REPORTS_SQL = with_panel("SELECT * FROM day_rows")
 
 UPSERT_STORE_DAYS_SQL = with_panel(
-    "SELECT Store, DayOfWeek, Date, Sales, Customers, Open, Promo, StateHoliday, SchoolHoliday, "
+    "SELECT Store, Date, DayOfWeek, Sales, Customers, Open, Promo, StateHoliday, SchoolHoliday, "
     "report_id, received_at FROM day_rows"
 )
 

@@ -33,7 +33,7 @@ COLUMN_PROFILE_SQL = with_panel(
         for i, (c, t) in enumerate(
             zip(
                 PANEL_COLUMNS,
-                ["bigint", "int", "date", "bigint", "bigint", "int", "int", "string", "int", "string", "string",
+                ["bigint", "date", "int", "bigint", "bigint", "int", "int", "string", "int", "string", "string",
                  "double", "int", "int", "int", "int", "int", "string", "int", "int", "int"],
             )
         )
@@ -142,9 +142,9 @@ def imputed_spot_check_frame(
 
 
 @panel_analysis
-def imputed_spot_check(p: DataFrame) -> DataFrame:
-    """Filled rows of the four earliest days of the first store lacking all competitor data."""
-    return spot_check_rows(p.sparkSession, p)
+def imputed_spot_check(p: DataFrame, keys: Sequence[tuple] | None = None) -> DataFrame:
+    """Filled rows for ``keys``, by default the four earliest days of the first store lacking all competitor data."""
+    return spot_check_rows(p.sparkSession, p, keys)
 
 
 IMPUTED_SPOT_CHECK_SQL = with_panel(

@@ -22,7 +22,7 @@ valid_reports AS (
       AND DayOfWeek = isodow(Date)
 ),
 day_rows AS (
-    SELECT Store, DayOfWeek, Date, Sales, Customers, Open, Promo, StateHoliday, SchoolHoliday,
+    SELECT Store, Date, DayOfWeek, Sales, Customers, Open, Promo, StateHoliday, SchoolHoliday,
            report_id, received_at, n_reports
     FROM (
         SELECT *,

@@ -1,8 +1,10 @@
 """Streaming analyses: each runs its stream over the report feed and returns its table.
 
-The stream is started with an available-now trigger into a fresh folder under
-the session's shared folder, so the call returns when the whole feed has been
-processed; the returned DataFrame reads the table the stream keeps current.
+The stream runs with an available-now trigger, so the call returns when the whole
+feed has been processed; the returned DataFrame reads the table the stream keeps
+current.  ``folder`` holds the table and the checkpoint: a later call with the same
+folder goes on where the last one ended, however it ended.  Without it the stream
+gets a fresh folder under the session's shared folder.
 """
 
 from __future__ import annotations
@@ -28,38 +30,42 @@ from tillscope.streaming.jobs import (
 from tillscope.workspace import new_run_dir
 
 
-def _layout(spark: SparkSession, name: str) -> StreamLayout:
-    return StreamLayout(new_run_dir(spark, name))
+#: Files of the feed in one micro-batch, so that a long backlog comes in parts.
+FILES_PER_BATCH = 200
+
+
+def _layout(spark: SparkSession, name: str, folder: str | None) -> StreamLayout:
+    return StreamLayout(folder or new_run_dir(spark, name))
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_report_stream(spark, table_path(data_dir, "store_day_reports"))
+    return read_report_stream(spark, table_path(data_dir, "store_day_reports"), FILES_PER_BATCH)
 
 
-def stream_store_day_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store_day_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Day table kept current by a stream of the report feed."""
-    layout = _layout(spark, "stream_store_day_reports")
+    layout = _layout(spark, "stream_store_day_reports", folder)
     run_stream(spark, _reports(spark, data_dir), layout, day_table_handler)
     return read_day_table(spark, layout)
 
 
-def stream_monthly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_store_sales(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store-month sales totals and open days kept current by a stream."""
-    layout = _layout(spark, "stream_monthly_store_sales")
+    layout = _layout(spark, "stream_monthly_store_sales", folder)
     run_stream(spark, _reports(spark, data_dir), layout, monthly_sales_handler)
     return read_table(spark, layout, "monthly_store_sales", MONTHLY_SALES_SCHEMA)
 
 
-def stream_report_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_lateness(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per-arrival-day report monitoring kept current by a stream."""
-    layout = _layout(spark, "stream_report_lateness")
+    layout = _layout(spark, "stream_report_lateness", folder)
     run_stream(spark, _reports(spark, data_dir), layout, lateness_handler)
     return read_lateness(spark, layout)
 
 
-def stream_sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_panel(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The panel kept current by a stream of reports joined to the store master."""
-    layout = _layout(spark, "stream_sales_panel")
+    layout = _layout(spark, "stream_sales_panel", folder)
     store_rows = stores(spark, data_dir)
     run_stream(spark, _reports(spark, data_dir), layout, sales_panel_handler_for(store_rows))
     return read_panel_table(spark, layout, panel(spark, data_dir).schema)

@@ -62,7 +62,7 @@ OPEN_SALES_SUMMARY_SQL = with_panel(f"SELECT {stats_select('Sales', 2)} FROM ope
 
 
 def _by_store(p: DataFrame, value: str) -> DataFrame:
-    stats = describe(open_days(p), value, by=["Store"], places=2)
+    stats = describe(open_days(p), value, by=["Store"], places=2, few_groups=False)
     return stats.orderBy(F.desc_nulls_last("mean"), F.asc("Store"))
 
 

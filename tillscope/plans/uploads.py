@@ -1,15 +1,16 @@
 """Analyses of the CSV uploads: parsed daily rows, parsed store rows and rejects.
 
-The parse analyses run the upload job (parsed rows plus the quarantine of
-unparsable lines) into a fresh folder under the shared folder and return the
-parsed rows they wrote.
+Each parses the kind of files it needs, writes its table and the quarantine of
+unparsable lines into a fresh folder under the shared folder, and returns the
+table it wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.sources import read_csv_uploads, table_path, upload_rejects, write_parsed_uploads
+from tillscope.sources import read_csv_uploads, table_path
+from tillscope.sources.csv_uploads import ParsedUploads, parse_daily_uploads, parse_store_uploads, write_rejects
 from tillscope.workspace import new_run_dir
 
 
@@ -17,18 +18,26 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_uploads(spark, table_path(data_dir, "csv_uploads"))
 
 
+def _written(spark: SparkSession, parsed: ParsedUploads) -> DataFrame:
+    """The parsed rows, written together with their rejects and read back."""
+    out = new_run_dir(spark, "csv_uploads")
+    parsed.rows.write.parquet(f"{out}/rows")
+    parsed.rejects.write.parquet(f"{out}/upload_rejects")
+    return spark.read.parquet(f"{out}/rows")
+
+
 def parse_daily_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed store-day rows of the valid lines of uploaded daily files."""
-    paths = write_parsed_uploads(spark, _uploads(spark, data_dir), new_run_dir(spark, "csv_uploads"))
-    return spark.read.parquet(paths["daily_rows"])
+    return _written(spark, parse_daily_uploads(_uploads(spark, data_dir)))
 
 
 def parse_store_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed store rows of the valid lines of uploaded store files."""
-    paths = write_parsed_uploads(spark, _uploads(spark, data_dir), new_run_dir(spark, "csv_uploads"))
-    return spark.read.parquet(paths["store_rows"])
+    return _written(spark, parse_store_uploads(_uploads(spark, data_dir)))
 
 
 def csv_upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of the uploads that cannot be parsed, with the reason."""
-    return upload_rejects(_uploads(spark, data_dir))
+    """Every data line of the uploads that cannot be parsed, written as the quarantine table."""
+    path = f"{new_run_dir(spark, 'csv_uploads')}/upload_rejects"
+    write_rejects(_uploads(spark, data_dir), path)
+    return spark.read.parquet(path)

@@ -32,7 +32,7 @@ def read_csv_table(spark: SparkSession, path: str, fields: list[tuple[str, str]]
     problems = []
     for column in raw.columns:
         name = column.removeprefix("\ufeff")
-        clean = F.regexp_replace(F.col(f"`{column}`"), "\r$", "")
+        clean = F.regexp_replace(F.col(f"`{column}`"), r"\r\z", "")
         text = F.when(~clean.isin(*MISSING_TOKENS), clean)
         if name in kinds:
             value, ok = typed_field(text, kinds[name])

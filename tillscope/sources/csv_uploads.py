@@ -62,16 +62,16 @@ STORE_FIELDS = [
 STORE_REQUIRED = ["Store"]
 
 # Text forms accepted for each target type.
-WHOLE_NUMBER = r"^-?[0-9]+(\.0)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+WHOLE_NUMBER = r"^-?[0-9]+(\.0)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Field texts that stand for a missing value.
 MISSING_TOKENS = ["", "NA"]
 
 
 def clean_line(line: Column) -> Column:
     """Drop one leading U+FEFF and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), r"\r\z", "")
 
 
 # A comma and the field after it: runs of characters other than comma and
@@ -98,7 +98,7 @@ def typed_field(raw: Column, kind: str) -> tuple[Column, Column]:
     if kind == "string":
         return raw, F.lit(True)
     if kind in ("bigint", "int"):
-        digits = F.regexp_replace(raw, r"\.0$", "")
+        digits = F.regexp_replace(raw, r"\.0\z", "")
         ok_form = raw.rlike(WHOLE_NUMBER)
         value = F.when(ok_form, digits.try_cast(kind))
     elif kind == "date":
@@ -198,6 +198,11 @@ def upload_rejects(uploads: DataFrame) -> DataFrame:
     return parse_daily_uploads(uploads).rejects.unionByName(parse_store_uploads(uploads).rejects)
 
 
+def write_rejects(uploads: DataFrame, path: str) -> None:
+    """Job: write the quarantine table of unparsable lines."""
+    upload_rejects(uploads).write.mode("overwrite").parquet(path)
+
+
 def write_parsed_uploads(spark: SparkSession, uploads: DataFrame, out_dir: str) -> dict[str, str]:
     """Job: write parsed daily rows, parsed store rows and the reject table under ``out_dir``."""
     daily = parse_daily_uploads(uploads)

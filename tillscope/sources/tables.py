@@ -30,8 +30,8 @@ REPORT_SCHEMA = T.StructType(
 # The daily measure columns of a report, in table order (Store to SchoolHoliday).
 DAY_COLUMNS = [
     "Store",
-    "DayOfWeek",
     "Date",
+    "DayOfWeek",
     "Sales",
     "Customers",
     "Open",

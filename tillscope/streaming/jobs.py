@@ -88,21 +88,15 @@ def read_report_stream(
 
 
 def _merge_day_batch(spark: SparkSession, layout: StreamLayout, batch: DataFrame, batch_id: int) -> list[str]:
-    # The batch is read by the quarantine write and twice by the merge; caching
-    # it saves rescans, and a lost cached block is recomputed from the source.
-    batch = batch.persist()
-    try:
-        _, quarantine = split_reports(batch)
-        quarantine.write.mode("overwrite").parquet(f"{layout.quarantine}/batch_id={batch_id}")
-        return merge_reports(
-            spark,
-            layout.day_table,
-            batch,
-            staging=layout.staging("day_table", batch_id),
-            buckets=layout.buckets,
-        )
-    finally:
-        batch.unpersist()
+    _, quarantine = split_reports(batch)
+    quarantine.write.mode("overwrite").parquet(f"{layout.quarantine}/batch_id={batch_id}")
+    return merge_reports(
+        spark,
+        layout.day_table,
+        batch,
+        staging=layout.staging("day_table", batch_id),
+        buckets=layout.buckets,
+    )
 
 
 def _touched_days(spark: SparkSession, layout: StreamLayout, touched: list) -> DataFrame:
