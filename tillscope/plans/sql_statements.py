@@ -40,7 +40,7 @@ store_rows AS (
     FROM store_master
 ),
 panel AS (
-    SELECT d.Store, d.DayOfWeek, d.Date, d.Sales, d.Customers, d.Open, d.Promo, d.StateHoliday,
+    SELECT d.Store, d.Date, d.DayOfWeek, d.Sales, d.Customers, d.Open, d.Promo, d.StateHoliday,
            d.SchoolHoliday, s.StoreType, s.Assortment, s.CompetitionDistance, s.CompetitionOpenSinceMonth,
            s.CompetitionOpenSinceYear, s.Promo2, s.Promo2SinceWeek, s.Promo2SinceYear, s.PromoInterval,
            CAST(year(d.Date) AS INTEGER) AS year,
