@@ -76,15 +76,10 @@ def _shingles(words: str, first: str, count: str) -> str:
     return f"array_distinct(transform(sequence({first}, {first} + {count} - 1), i -> xxhash64({run})))"
 
 
-def _bands(shingles: str, bands: int, rows: int) -> Column:
-    """The MinHash bands of an array of shingles, each as one number that tells its place too."""
-    least = "array_min(transform({0}, x -> xxhash64(x, {1})))"
-    return F.array(
-        *(
-            F.xxhash64(F.lit(b), *(F.expr(least.format(shingles, b * rows + r)) for r in range(rows)))
-            for b in range(bands)
-        )
-    )
+def _bands(shingles: str, rows: int) -> Column:
+    """The MinHash bands of an array of shingles, each as one number that tells its place and group too."""
+    least = ", ".join(f"array_min(transform({shingles}, x -> xxhash64(x, b * {rows} + {r})))" for r in range(rows))
+    return F.explode(F.expr(f"transform(sequence(1, bands), b -> xxhash64(wanted, b, {least}))")).alias("band")
 
 
 def license_matches(
@@ -97,7 +92,8 @@ def license_matches(
     is the largest share found, and ``first_word`` the number of the first word
     of the earliest window with it.  ``chance`` is the least chance of finding a
     match just at the limit.  Documents without a match, such as those with a
-    null or empty text, have no row; repeated rows give one.
+    null or empty text, have no row; repeated rows give one.  The notices are sent
+    to every task, so ``templates`` is for texts that a program can hold.
     """
     templates = TEMPLATES if templates is None else templates
     spark, telling = docs.sparkSession, telling_words(templates, percent)
@@ -115,36 +111,37 @@ def license_matches(
         by_size.setdefault(len({tuple(words[i : i + WIDTH]) for i in range(len(words) - WIDTH + 1)}), []).append(
             (name.split("/")[0], " ".join(words))
         )
-    found = None
-    for size, notices in sorted(by_size.items()):
-        longest = max(len(text.split()) for _, text in notices) - WIDTH + 1
+    notices, starts = [], []
+    for size, group in sorted(by_size.items()):
+        longest = max(len(text.split()) for _, text in group) - WIDTH + 1
         step = max(1, size // 2)
         window = longest + step - 1
         share = _needed(size, percent)
         bands = bands_for(share / (window + size - share), rows, chance)
-        starts = F.expr(
+        notices += [(*notice, size, bands) for notice in group]
+        starts.append(
             f"""array_distinct(flatten(transform(telling, p -> transform(
                 sequence(cast(greatest(0, p - {WIDTH + window - 2}) / {step} as int), cast(p / {step} as int)),
-                k -> k * {step}))))"""
-        )
-        windows = (
-            told.select("doc_id", "words", F.explode(starts).alias("at"))
-            .where(f"at <= size(words) - {WIDTH}")
-            .select("doc_id", "at", F.expr(_shingles("words", "at", f"least({window}, size(words) - {WIDTH - 1} - at)")).alias("has"))
-        )
-        known = spark.createDataFrame(notices, "license string, notice string").select(
-            "license", F.split("notice", " ").alias("words")
+                k -> named_struct('at', k * {step}, 'length', {window}, 'wanted', {size}, 'bands', {bands})))))"""
         )
-        known = known.select("license", F.expr(_shingles("words", "0", f"(size(words) - {WIDTH - 1})")).alias("wanted"))
-        known = known.select("license", "wanted", F.explode(_bands("wanted", bands, rows)).alias("band"))
-        matches = (
-            windows.select("doc_id", "at", "has", F.explode(_bands("has", bands, rows)).alias("band"))
-            .join(known, "band")
-            .withColumn("share", F.size(F.array_intersect("has", "wanted")) / F.size("wanted"))
-            .where(100 * F.size(F.array_intersect("has", "wanted")) >= percent * F.size("wanted"))
-            .select("doc_id", "license", "share", "at")
-        )
-        found = matches if found is None else found.union(matches)
+    windows = (
+        told.select("doc_id", "words", F.inline(F.expr(f"concat({', '.join(starts)})")))
+        .where(f"at <= size(words) - {WIDTH}")
+        .withColumn("has", F.expr(_shingles("words", "at", f"least(length, size(words) - {WIDTH - 1} - at)")))
+        .select("doc_id", "at", "has", _bands("has", rows))
+    )
+    known = (
+        spark.createDataFrame(notices, "license string, notice string, wanted int, bands int")
+        .withColumn("words", F.split("notice", " "))
+        .withColumn("notice", F.expr(_shingles("words", "0", f"(size(words) - {WIDTH - 1})")))
+        .select("license", "notice", _bands("notice", rows))
+    )
+    found = (
+        windows.join(F.broadcast(known), "band")
+        .withColumn("shared", F.size(F.array_intersect("has", "notice")))
+        .where(100 * F.col("shared") >= percent * F.size("notice"))
+        .select("doc_id", "license", (F.col("shared") / F.size("notice")).alias("share"), "at")
+    )
     best = F.max(F.struct("share", (-F.col("at")).alias("at"))).alias("best")
     return (
         found.groupBy("doc_id", "license")
