@@ -24,6 +24,8 @@ from tillscope.llm.tables import read
 MARK = "▁"
 #: A character outside the vocabulary scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
+#: Added to a piece's rank when its chance is estimated.
+RANK_OFFSET = 30
 #: Words whose count a task remembers; beyond this it starts anew.
 REMEMBERED = 300_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -55,11 +57,25 @@ def pieces(scores: dict[str, float]) -> Pieces:
     return Pieces(packed, min(scores.values(), default=0.0) - UNKNOWN_PENALTY)
 
 
+def chances_of_ranks(ranked: list[str], offset: float = RANK_OFFSET) -> dict[str, float]:
+    """Logarithms of the chances of pieces, the most frequent one first.
+
+    By the law of Zipf and Mandelbrot a chance is inverse to the rank plus an offset.
+    """
+    weights = 1 / (np.arange(1, len(ranked) + 1) + offset)
+    return dict(zip(ranked, np.log(weights / weights.sum()).tolist()))
+
+
 def read_pieces(model_file: str) -> Pieces:
-    """The ordinary pieces of a sentencepiece model file."""
+    """The ordinary pieces of a sentencepiece model file.
+
+    Scores in a file of merges are ranks and no chances, which would cut common
+    words to bits; so only their order is used.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    ordinary = (i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    return pieces({model.id_to_piece(i): model.get_score(i) for i in ordinary})
+    ordinary = [i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    ordinary.sort(key=model.get_score, reverse=True)
+    return pieces(chances_of_ranks([model.id_to_piece(i) for i in ordinary]))
 
 
 def piece_counts(words: list[str], known: Pieces) -> np.ndarray:
