@@ -60,3 +60,10 @@ def test_forecast_plan_reads_the_feed_once(spark, data_root):
     # never the report feed again, and the plan grows linearly with the factors.
     assert "FileScan parquet" not in text
     assert text.count("Exchange hashpartitioning") < 40
+
+
+def test_unused_measures_stay_out_of_the_shuffle(spark, data_root):
+    text = plan_text(summaries.promos_by_month(spark, f"{data_root}/sf0.001"))
+    packed = [line for line in text.splitlines() if "partial_max(" in line]
+    assert packed and all("Promo" in line for line in packed)
+    assert not any("Sales" in line or "Customers" in line for line in packed)

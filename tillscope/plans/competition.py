@@ -37,7 +37,7 @@ PERIODS = 4
 
 def store_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rows of every store in the store master, with its competitor attributes."""
-    return attach_store(roll_up_months(day_table(spark, data_dir)), stores(spark, data_dir))
+    return attach_store(roll_up_months(day_table(spark, data_dir, measures=["Sales", "Customers"])), stores(spark, data_dir))
 
 
 def monthly_analysis(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

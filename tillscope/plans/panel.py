@@ -1,14 +1,14 @@
 """The panel: current store-day rows joined to store attributes.
 
-Most analyses read the panel.  It is built lazily, so each analysis only scans
-the columns it uses and its filters reach the Parquet scan of the report feed
-(for example a single-store timeline reads only that store's row groups).
+Most analyses read the panel.  Each names the measures it uses, and only these
+go through the shuffle that finds the current report of a store-day.  The scan
+also reads the columns that decide whether a report is valid.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +37,14 @@ DERIVED_COLUMNS = ["year", "month", "days_to_competitor"]
 PANEL_COLUMNS = JOINED_COLUMNS + DERIVED_COLUMNS
 
 
-def day_table(spark: SparkSession, data_dir: str, with_count: bool = False) -> DataFrame:
-    """Current day rows of the valid reports in ``data_dir``."""
+def day_table(
+    spark: SparkSession, data_dir: str, with_count: bool = False, measures: Sequence[str] | None = None
+) -> DataFrame:
+    """Current day rows of the valid reports in ``data_dir``, with all measures or the named ones."""
     reports = read_store_day_reports(spark, table_path(data_dir, "store_day_reports"))
     valid, _ = split_reports(reports)
+    if measures is not None:
+        valid = valid.select("Store", "Date", "received_at", "report_id", *measures)
     return current_day_rows(valid, with_count=with_count)
 
 
@@ -52,6 +56,8 @@ def stores(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_stores(days: DataFrame, store_rows: DataFrame) -> DataFrame:
     """Inner join of day rows and store rows on Store, in the joined column order.
 
+    Measures that the day rows lack are absent from the result.
+
     No broadcast hint: the store table grows with the chain, so the planner
     broadcasts it only while its estimated size is under
     ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffle join
@@ -59,7 +65,7 @@ def join_stores(days: DataFrame, store_rows: DataFrame) -> DataFrame:
     shuffle on Store cannot concentrate more than one store's calendar in a task.
     """
     joined = days.join(store_rows, on="Store", how="inner")
-    return joined.select(*JOINED_COLUMNS)
+    return joined.select(*[c for c in JOINED_COLUMNS if c in joined.columns])
 
 
 def add_derived(joined: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ def add_derived(joined: DataFrame) -> DataFrame:
     """
     opened = F.make_date(F.col("CompetitionOpenSinceYear"), F.lit(1), F.lit(1))
     return joined.select(
-        *JOINED_COLUMNS,
+        "*",
         F.year("Date").alias("year"),
         F.month("Date").alias("month"),
         F.datediff(F.col("Date"), opened).alias("days_to_competitor"),
@@ -88,9 +94,9 @@ def joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_stores(day_table(spark, data_dir), stores(spark, data_dir))
 
 
-def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel of the tables in ``data_dir`` (lazy, not written)."""
-    return build_panel(day_table(spark, data_dir), stores(spark, data_dir))
+def panel(spark: SparkSession, data_dir: str, measures: Sequence[str] | None = None) -> DataFrame:
+    """The panel of the tables in ``data_dir`` (lazy, not written), with all measures or the named ones."""
+    return build_panel(day_table(spark, data_dir, measures=measures), stores(spark, data_dir))
 
 
 def write_panel_table(spark: SparkSession, data_dir: str, out_dir: str, buckets: int = DEFAULT_BUCKETS) -> str:
@@ -110,20 +116,25 @@ def sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 SALES_PANEL_SQL = with_panel("SELECT * FROM panel")
 
 
-def panel_analysis(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+def panel_analysis(measures: Sequence[str] | None = None) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
     """Make an analysis of the panel callable as ``fn(spark, data_dir)``.
 
-    The decorated function builds the panel of ``data_dir`` and passes it on;
-    the undecorated form stays available as ``.of_panel(panel, ...)``, so a
-    job can run the analysis on a panel it has already written.
+    The decorated function builds the panel of ``data_dir`` and passes it on.
+    ``measures`` names the day columns that the analysis uses besides Store and
+    Date; by default it gets all.  The undecorated form stays available as
+    ``.of_panel(panel, ...)``, so a job can run the analysis on a panel it has
+    already written.
     """
 
-    @functools.wraps(fn)
-    def run(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-        return fn(panel(spark, data_dir), **params)
+    def decorate(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(fn)
+        def run(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+            return fn(panel(spark, data_dir, measures), **params)
+
+        run.of_panel = fn
+        return run
 
-    run.of_panel = fn
-    return run
+    return decorate
 
 
 def open_days(df: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ INSPECT_COLUMNS = ["Store", "Date", "Open", "Sales"] + COMPETITOR_COLUMNS
 NO_COMPETITOR_DISTANCE = 200000.0
 
 
-@panel_analysis
+@panel_analysis()
 def column_profile(p: DataFrame) -> DataFrame:
     """Position, name, non-null count and type of each panel column."""
     return profile(p.select(*PANEL_COLUMNS))
@@ -58,7 +58,7 @@ REPORT_NULL_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
-@panel_analysis
+@panel_analysis(["Open", "Sales"])
 def missing_distance_rows(p: DataFrame) -> DataFrame:
     """Panel rows whose store has no recorded competitor distance."""
     return missing_rows(p, "CompetitionDistance").select(*INSPECT_COLUMNS)
@@ -81,7 +81,7 @@ def fill_competition(df: DataFrame) -> DataFrame:
     )
 
 
-@panel_analysis
+@panel_analysis(["Open", "Sales"])
 def imputed_competition_frame(p: DataFrame) -> DataFrame:
     """The filled competitor feature table of panel ``p`` (not written)."""
     return fill_competition(p.select(*INSPECT_COLUMNS))
@@ -141,7 +141,7 @@ def imputed_spot_check_frame(
     return spot_check_rows(spark, panel(spark, data_dir), keys)
 
 
-@panel_analysis
+@panel_analysis(["Open", "Sales"])
 def imputed_spot_check(p: DataFrame, keys: Sequence[tuple] | None = None) -> DataFrame:
     """Filled rows for ``keys``, by default the four earliest days of the first store lacking all competitor data."""
     return spot_check_rows(p.sparkSession, p, keys)
@@ -165,7 +165,7 @@ WHERE (Store, Date) IN (
 
 def store_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of calendar days a store did not report, between its first and last day."""
-    return date_gaps(day_table(spark, data_dir), "Store", "Date")
+    return date_gaps(day_table(spark, data_dir, measures=[]), "Store", "Date")
 
 
 STORE_DAY_GAPS_SQL = with_panel(
@@ -199,7 +199,7 @@ FROM store_day_reports GROUP BY Store, Date HAVING count(DISTINCT report_id) >=
 
 def unmatched_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores with day rows but no store master row, which the panel join drops."""
-    days = day_table(spark, data_dir)
+    days = day_table(spark, data_dir, measures=[])
     known = stores(spark, data_dir).select("Store")
     missing = days.join(known, "Store", "left_anti")
     return missing.groupBy("Store").agg(
@@ -239,7 +239,7 @@ FROM store_master GROUP BY Store HAVING count(*) >= 2
 
 def open_sales_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day rows whose open flag contradicts their sales or customers."""
-    days = day_table(spark, data_dir)
+    days = day_table(spark, data_dir, measures=["Open", "Sales", "Customers"])
     kind = F.when((F.col("Open") == 1) & (F.col("Sales") == 0), F.lit("open_no_sales")).when(
         (F.col("Open") == 0) & ((F.col("Sales") > 0) | (F.col("Customers") > 0)),
         F.lit("closed_with_sales"),

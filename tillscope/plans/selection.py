@@ -40,7 +40,7 @@ def recent_store_averages_frame(p: DataFrame, n: int = 90) -> DataFrame:
     )
 
 
-@panel_analysis
+@panel_analysis(["Customers", "Open", "Sales"])
 def recent_store_averages(p: DataFrame, n: int = 90) -> DataFrame:
     """Mean sales and customers over each store's latest 90 open days, with its type."""
     return recent_store_averages_frame(p, n=n)
@@ -68,7 +68,7 @@ def sampled_store_series_frame(p: DataFrame, seed: int = 42, n: int = 90) -> Dat
     return rows.orderBy("Date").limit(n)
 
 
-@panel_analysis
+@panel_analysis(["Open", "Sales"])
 def sampled_store_series(p: DataFrame, seed: int = 42, n: int = 90) -> DataFrame:
     """First 90 days of sales of the store drawn with seed 42, in date order."""
     return sampled_store_series_frame(p, seed=seed, n=n)

@@ -24,7 +24,7 @@ def records_per_store_frame(p: DataFrame) -> DataFrame:
     return p.groupBy("Store").agg(F.count("Sales").alias("num_records"))
 
 
-@panel_analysis
+@panel_analysis(["Sales"])
 def records_per_store(p: DataFrame) -> DataFrame:
     """Days with a recorded sales value per store, open or closed."""
     return records_per_store_frame(p)
@@ -35,7 +35,7 @@ RECORDS_PER_STORE_SQL = with_panel(
 )
 
 
-@panel_analysis
+@panel_analysis(["Sales"])
 def records_per_store_summary(p: DataFrame) -> DataFrame:
     """Distribution of the per-store record counts, unrounded."""
     return describe(records_per_store_frame(p), "num_records")
@@ -52,7 +52,7 @@ FROM (SELECT Store, count(Sales) AS num_records FROM panel GROUP BY Store) r
 # ---------------------------------------------------------------- open-day summaries
 
 
-@panel_analysis
+@panel_analysis(["Open", "Sales"])
 def open_sales_summary(p: DataFrame) -> DataFrame:
     """STATS of daily sales on open store-days, to two decimals."""
     return describe(open_days(p), "Sales", places=2)
@@ -66,13 +66,13 @@ def _by_store(p: DataFrame, value: str) -> DataFrame:
     return stats.orderBy(F.desc_nulls_last("mean"), F.asc("Store"))
 
 
-@panel_analysis
+@panel_analysis(["Open", "Sales"])
 def sales_by_store(p: DataFrame) -> DataFrame:
     """STATS of each store's open-day sales, highest rounded mean first."""
     return _by_store(p, "Sales")
 
 
-@panel_analysis
+@panel_analysis(["Open", "Customers"])
 def customers_by_store(p: DataFrame) -> DataFrame:
     """STATS of each store's open-day customers, highest rounded mean first."""
     return _by_store(p, "Customers")
@@ -87,31 +87,31 @@ CUSTOMERS_BY_STORE_SQL = with_panel(
 )
 
 
-@panel_analysis
+@panel_analysis(["Open", "Sales"])
 def sales_by_store_type(p: DataFrame) -> DataFrame:
     """STATS of open-day sales per store type, to two decimals."""
     return describe(open_days(p), "Sales", by=["StoreType"], places=2)
 
 
-@panel_analysis
+@panel_analysis(["Open", "Customers"])
 def customers_by_store_type(p: DataFrame) -> DataFrame:
     """STATS of open-day customers per store type, to two decimals."""
     return describe(open_days(p), "Customers", by=["StoreType"], places=2)
 
 
-@panel_analysis
+@panel_analysis(["Sales"])
 def sales_by_assortment(p: DataFrame) -> DataFrame:
     """STATS of daily sales per assortment over all days, to three decimals."""
     return describe(p, "Sales", by=["Assortment"], places=3)
 
 
-@panel_analysis
+@panel_analysis(["DayOfWeek", "Open", "Sales"])
 def sales_by_day_of_week(p: DataFrame) -> DataFrame:
     """STATS of open-day sales per ISO day of the week, to two decimals."""
     return describe(open_days(p), "Sales", by=["DayOfWeek"], places=2)
 
 
-@panel_analysis
+@panel_analysis(["Open", "Sales", "StateHoliday"])
 def sales_by_state_holiday(p: DataFrame) -> DataFrame:
     """STATS of open-day sales per public holiday code, to two decimals."""
     return describe(open_days(p), "Sales", by=["StateHoliday"], places=2)
@@ -133,19 +133,19 @@ SALES_BY_STATE_HOLIDAY_SQL = _grouped_stats_sql("StateHoliday", "Sales", 2, "ope
 # ---------------------------------------------------------------- monthly roll-ups
 
 
-@panel_analysis
+@panel_analysis(["SchoolHoliday"])
 def school_holidays_by_month(p: DataFrame) -> DataFrame:
     """Store-days with school holidays per calendar month (months with none absent)."""
     return monthly_flag_count(p, "SchoolHoliday")
 
 
-@panel_analysis
+@panel_analysis(["Promo"])
 def promos_by_month(p: DataFrame) -> DataFrame:
     """Store-days with the promotion per calendar month (months with none absent)."""
     return monthly_flag_count(p, "Promo")
 
 
-@panel_analysis
+@panel_analysis(["Customers"])
 def avg_customers_by_month(p: DataFrame) -> DataFrame:
     """Mean daily customers per store-day and calendar month, closed days included."""
     return monthly_mean(p, "Customers")
@@ -163,7 +163,7 @@ AVG_CUSTOMERS_BY_MONTH_SQL = with_panel(
 )
 
 
-@panel_analysis
+@panel_analysis(["Open", "Sales"])
 def monthly_sales_by_store_type(p: DataFrame) -> DataFrame:
     """Open store-days, total and mean sales per store type and calendar month."""
     p = open_days(p).where(F.col("StoreType").isNotNull())
@@ -186,7 +186,7 @@ FROM open_panel WHERE StoreType IS NOT NULL GROUP BY StoreType, year, month
 # ---------------------------------------------------------------- per-store facts
 
 
-@panel_analysis
+@panel_analysis(["Open", "Sales"])
 def distance_vs_sales(p: DataFrame) -> DataFrame:
     """Competitor distance against daily sales for open store-days with all values."""
     return (
@@ -216,7 +216,7 @@ def store_competition_distance_frame(p: DataFrame) -> DataFrame:
     )
 
 
-@panel_analysis
+@panel_analysis([])
 def store_competition_distance(p: DataFrame) -> DataFrame:
     """Each store's competitor distance and store type, one row per store."""
     return store_competition_distance_frame(p)
@@ -228,7 +228,7 @@ STORE_COMPETITION_DISTANCE_SQL = with_panel(
 )
 
 
-@panel_analysis
+@panel_analysis(["Open"])
 def open_store_ids(p: DataFrame) -> DataFrame:
     """Distinct stores open on at least one day of the panel."""
     return open_days(p).select("Store").distinct()
@@ -237,7 +237,7 @@ def open_store_ids(p: DataFrame) -> DataFrame:
 OPEN_STORE_IDS_SQL = with_panel("SELECT DISTINCT Store FROM open_panel")
 
 
-@panel_analysis
+@panel_analysis(["Open"])
 def store_coverage(p: DataFrame) -> DataFrame:
     """Each store's reporting span, days reported, open days and days missing."""
     out = p.groupBy("Store").agg(
@@ -265,7 +265,7 @@ FROM panel GROUP BY Store
 # ---------------------------------------------------------------- comparisons
 
 
-@panel_analysis
+@panel_analysis(["Open", "Promo", "Sales"])
 def promo_effect_by_store_type(p: DataFrame) -> DataFrame:
     """Mean open-day sales with and without the promotion per store type, and the uplift."""
     p = open_days(p).where(
@@ -305,7 +305,7 @@ FROM (
 )
 
 
-@panel_analysis
+@panel_analysis(["Customers", "Open", "Sales", "SchoolHoliday"])
 def school_holiday_effect(p: DataFrame) -> DataFrame:
     """Open-day sales and customers on school holidays and other days, per store type."""
     p = open_days(p).where(
@@ -327,7 +327,7 @@ FROM open_panel WHERE SchoolHoliday IS NOT NULL AND StoreType IS NOT NULL GROUP
 )
 
 
-@panel_analysis
+@panel_analysis(["Customers", "Open", "Sales"])
 def store_type_ranking(p: DataFrame) -> DataFrame:
     """Store types ranked by mean open-day sales and by mean open-day customers.
 
@@ -365,7 +365,7 @@ FROM (
 )
 
 
-@panel_analysis
+@panel_analysis(["Customers", "Open"])
 def store_mean_customers_range(p: DataFrame) -> DataFrame:
     """Lowest and highest per-store mean of open-day customers."""
     per_store = open_days(p).groupBy("Store").agg(F.avg("Customers").alias("_mean"))
@@ -388,7 +388,7 @@ FROM (SELECT Store, avg(Customers) AS m FROM open_panel GROUP BY Store) t
 # ---------------------------------------------------------------- approximate variants
 
 
-@panel_analysis
+@panel_analysis(["Open", "Sales"])
 def approx_sales_quartiles_by_store(p: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Quartiles of each store's open-day sales from a mergeable quantile sketch.
 
@@ -411,7 +411,7 @@ def approx_sales_quartiles_by_store(p: DataFrame, accuracy: int = 1000) -> DataF
     )
 
 
-@panel_analysis
+@panel_analysis(["Open"])
 def approx_open_stores_by_month(p: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct open stores per calendar month from HyperLogLog++ sketches.
 
