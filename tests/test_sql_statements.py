@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from tillscope.plans import competition, ingest, panel, quality, selection, summaries
+from tillscope.plans import competition, features, ingest, panel, quality, selection, summaries
 
-MODULES = [summaries, competition, selection, quality, panel, ingest]
+MODULES = [summaries, competition, selection, quality, panel, features, ingest]
 ORDERED = {"sales_by_store", "customers_by_store", "negative_competitor_impact", "panel_preview", "sampled_store_series"}
 
 

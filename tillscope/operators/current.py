@@ -32,8 +32,11 @@ def _flag_ok(c: str) -> Column:
     return F.col(c).isNull() | F.col(c).isin(0, 1)
 
 
-def report_problem(df: DataFrame | None = None) -> Column:
-    """Reason a report is invalid (first rule broken), or null if it is valid."""
+def report_problem(weekday_required: bool = True) -> Column:
+    """Reason a report is invalid (first rule broken), or null if it is valid.
+
+    A missing DayOfWeek breaks a rule only if ``weekday_required``.
+    """
     rules = [
         (~_flag_ok("Open"), "Open is not 0 or 1"),
         (~_flag_ok("Promo"), "Promo is not 0 or 1"),
@@ -45,7 +48,7 @@ def report_problem(df: DataFrame | None = None) -> Column:
         (F.coalesce(F.col("Sales") < 0, F.lit(False)), "Sales is negative"),
         (F.coalesce(F.col("Customers") < 0, F.lit(False)), "Customers is negative"),
         (
-            F.coalesce(F.col("DayOfWeek") != iso_weekday("Date"), F.lit(True)),
+            F.coalesce(F.col("DayOfWeek") != iso_weekday("Date"), F.lit(weekday_required)),
             "DayOfWeek does not match Date",
         ),
     ]
@@ -55,9 +58,9 @@ def report_problem(df: DataFrame | None = None) -> Column:
     return expr
 
 
-def split_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_reports(reports: DataFrame, weekday_required: bool = True) -> tuple[DataFrame, DataFrame]:
     """(valid reports, quarantined reports with a ``reason`` column)."""
-    tagged = reports.withColumn("reason", report_problem())
+    tagged = reports.withColumn("reason", report_problem(weekday_required))
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     quarantine = tagged.where(F.col("reason").isNotNull())
     return valid, quarantine

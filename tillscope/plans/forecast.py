@@ -27,6 +27,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.functions import iso_weekday
 from tillscope.plans.panel import open_days, panel
 from tillscope.workspace import shared_dir
 
@@ -38,6 +39,8 @@ FACTORS = [
     ("f_holiday", ["StoreType", "StateHoliday", "SchoolHoliday"]),
 ]
 MODEL_KEYS = sorted({k for _, keys in FACTORS for k in keys})
+# Day columns that the baseline reads.
+MODEL_MEASURES = ["DayOfWeek", "Sales", "Open", "Promo", "StateHoliday", "SchoolHoliday"]
 
 
 def _model_rows(p: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def split_period(spark: SparkSession, data_dir: str, holdout_days: int = HOLDOUT
     read would otherwise resolve the whole report feed again.
     """
     shared_dir(spark)
-    p = _model_rows(panel(spark, data_dir)).checkpoint()
+    p = _model_rows(panel(spark, data_dir, MODEL_MEASURES)).checkpoint()
     last = p.agg(F.max("Date")).first()[0] or dt.date(1970, 3, 1)  # any date splits an empty panel
     cut = last - dt.timedelta(days=holdout_days - 1)
     return p.where(F.col("Date") < F.lit(cut)), p.where(F.col("Date") >= F.lit(cut)), cut
@@ -134,6 +137,61 @@ def forecast_smape(spark: SparkSession, data_dir: str) -> DataFrame:
     return smape_report(store_sales_forecast(spark, data_dir), "seasonal_baseline")
 
 
+# ------------------------------------------------------------ coming weeks
+
+# Days whose sales tell how far a store's level has moved from its mean, and the
+# number of average days added to them so that few days move it little.
+RECENT_DAYS, PRIOR_DAYS = 91, 10
+
+
+def recent_level(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
+    """(Store, drift): sales of ``rows`` against what the baseline expects of them."""
+    sold = open_days(predict_baseline(model, rows)).where(F.col("Sales").isNotNull())
+    prior = F.avg("forecast") * PRIOR_DAYS
+    return sold.groupBy("Store").agg(
+        F.try_divide(F.sum("Sales") + prior, F.sum("forecast") + prior).alias("drift")
+    )
+
+
+def forecast_next_days(history: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
+    """Expected sales of the ``days`` days after the last one in ``history``.
+
+    ``history`` holds panel rows.  Stores without a row in its last ``days`` days
+    are left out.  A store is taken to open on every weekday on which it was not
+    always closed, and to run promotions as often as before; no holidays are
+    expected.
+    """
+    shared_dir(history.sparkSession)
+    rows = _model_rows(history).checkpoint()
+    last = rows.agg(F.max("Date")).first()[0] or dt.date(1970, 3, 1)  # an empty history has no stores
+    model = fit_baseline(rows)
+    drift = recent_level(model, rows.where(F.col("Date") > F.lit(last - dt.timedelta(days=RECENT_DAYS))))
+    closed = rows.groupBy("Store", "DayOfWeek").agg(F.every(F.col("Open").eqNullSafe(0)).alias("closed"))
+    coming = F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=days)))
+    calendar = (
+        rows.where(F.col("Date") > F.lit(last - dt.timedelta(days=days)))
+        .groupBy("Store")
+        .agg(F.max("StoreType").alias("StoreType"))
+        .join(drift, "Store", "left")
+        .withColumn("Date", F.explode(coming))
+        .withColumn("DayOfWeek", iso_weekday("Date"))
+        .withColumn("month", F.month("Date"))
+    )
+    expected = _with_level(model, calendar).join(closed, ["Store", "DayOfWeek"], "left")
+    product = F.col("level") * F.coalesce("drift", F.lit(1.0))
+    for name, keys in FACTORS:
+        if name in ("f_week", "f_year"):
+            expected = expected.join(model[name], keys, "left")
+            product = product * F.coalesce(F.col(name), F.lit(1.0))
+    forecast = F.when(F.coalesce("closed", F.lit(False)), 0.0).otherwise(product)
+    return expected.select("Store", "Date", "DayOfWeek", forecast.alias("forecast"))
+
+
+def upcoming_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected sales of every store still reporting in the six weeks after the last reported day."""
+    return forecast_next_days(panel(spark, data_dir, MODEL_MEASURES))
+
+
 # ---------------------------------------------------------------- tree models
 
 CATEGORICAL = ["StoreType", "StateHoliday"]
