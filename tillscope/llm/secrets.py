@@ -36,8 +36,9 @@ def labelled_samples(docs: DataFrame, max_docs: int = TRAINING_DOCUMENTS, string
     """Strings labelled random (1) or ordinary (0): (text, label).
 
     Random ones are digests written in three alphabets.  Ordinary ones join words
-    of about ``max_docs`` documents, drawn by a hash of their text, as programs
-    and addresses join them, some with a number.
+    of about ``max_docs`` whole documents, drawn by a hash of their text, as programs
+    and addresses join them, some with a number.  Equal texts count once, so a text
+    with many copies does not fill the sample.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
     packed = F.base64(F.unhex(digest))
@@ -45,8 +46,8 @@ def labelled_samples(docs: DataFrame, max_docs: int = TRAINING_DOCUMENTS, string
     random = docs.sparkSession.range(strings).select(F.explode(made).alias("text"), F.lit(1).alias("label"))
 
     share = min(1.0, max_docs / max(1, docs.count()))
-    drawn = docs.where(F.abs(F.xxhash64("text") % 1_000_000) < math.ceil(share * 1_000_000))
-    words = F.slice(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{2,}\b"), F.lit(0)), 1, 60)
+    drawn = docs.where(F.abs(F.xxhash64("text") % 1_000_000) < math.ceil(share * 1_000_000)).select("text").distinct()
+    words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{2,}\b"), F.lit(0))
     trios = F.expr("transform(sequence(1, cast(size(words) / 3 as int)), i -> slice(words, 3 * i - 2, 3))")
     trio = F.col("trio")
     number = F.pmod(F.xxhash64(F.array_join("trio", " ")), F.lit(2100)).cast("string")
