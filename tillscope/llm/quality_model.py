@@ -104,14 +104,16 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> np
     """Weights learned from (doc_id, label) rows with label 0 or 1 and the texts in ``docs``.
 
     At most about ``max_rows`` labels are used, drawn by a hash of doc_id; a
-    repeated or contradictory label counts once, as its largest.  Null ids and
-    labels are ignored; without any label all weights are zero.
+    repeated or contradictory label counts once, as its largest, and so does the
+    text of a repeated doc_id.  Null ids and labels are ignored; without any label
+    all weights are zero.
     """
     labels = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     labels = written(labels, "labels")
     share = min(1.0, max_rows / max(1, labels.count()))
     drawn = labels.where(F.abs(F.xxhash64("doc_id") % 1_000_000) < int(share * 1_000_000))
-    texts = docs.select("doc_id", "text").join(small_side(drawn, max_rows), "doc_id").select("doc_id", "label", "text")
+    texts = docs.select("doc_id", "text").join(small_side(drawn, max_rows), "doc_id")
+    texts = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, label int"
     rows = texts.withColumn("label", F.col("label").cast("int")).mapInArrow(_as_rows, f"{kinds}, numbers binary, shares binary")
     weights = rows.repartition(1).mapInArrow(_fit, "weights binary").first()
