@@ -190,7 +190,7 @@ def _keys(width: int, percent: int, limit: int, common):
             for _, found in shingle_sets(batch.column(0), width):
                 size = len(found)
                 p = size - needed_overlap(size, percent) + 1
-                if p < 2:
+                if 100 * size < percent * (size + 1):
                     continue  # only an equal set reaches the threshold
                 node = np.sum(words.mixed(found + np.uint64(1)), dtype=np.uint64)
                 start = prefix(found, p + 1)
