@@ -45,6 +45,11 @@ def test_turns_are_read_back(spark):
         ("<article><p>One.</p><section class='comments'><p>Nice!</p></section></article>", "One."),
         ("<header>h</header><article><header><h1>T</h1></header><p>x</article>", "T\nx"),
         ("<p>unclosed <b>bold <i>text", "unclosed bold text"),
+        ("<article class='post category-social'><p>x</article>", "x"),
+        ("<article class='social'><p>x</article>", "x"),
+        ("<div class='content has-sidebar'><p>x</div><div class='cookie-notice'>y</div>", "x"),
+        ("<div class='widget'><div id='social'><main><p>x</main></div></div>", "x"),
+        ("<main><article>x</article><div class='comments'><article>Nice!</article></div></main>", "x"),
     ],
 )
 def test_articles(html, text):

@@ -33,11 +33,15 @@ ASIDE = frozenset(
     "head title nav footer aside form script style noscript template button select textarea iframe svg object"
     " dialog menu".split()
 )
-#: Words in the class, id or role of such elements.
+_ASIDE_WORD = (
+    r"(?:ad|ads|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus"
+    r"|footer|menu|modal|nav[a-z]*|newsletter|notices?|popup|promo[a-z]*|related|search|share|sharing|sidebar|social"
+    r"|sponsor[a-z]*|subscribe|toolbar|widget)"
+)
+#: Whole names in the class, id or role of such elements: "cookie-notice" and "site-footer", but not "has-sidebar".
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus"
-    r"|footer|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|search|share|sharing|sidebar|social"
-    r"|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    rf"(?<!\S)(?:(?:site|page|post|entry|article|main|top|bottom|global)[_-]+)?{_ASIDE_WORD}(?:[_-]+(?:{_ASIDE_WORD}"
+    r"|area|bar|block|box|buttons?|container|form|inner|items?|links?|lists?|posts?|section|text|wrap|wrapper|\d+))*(?!\S)",
     re.IGNORECASE,
 )
 REGIONS = frozenset(["article", "main"])
@@ -51,26 +55,43 @@ class TextBlock(NamedTuple):
     region: int
 
 
+class _Open(NamedTuple):
+    """An open element; ``number`` counts the elements of the page."""
+
+    tag: str
+    out: bool
+    region: int
+    named: bool
+    number: int
+
+
 class _Blocks(HTMLParser):
-    """Collects the blocks of a page that lie outside of menus, notices and the like."""
+    """Collects the blocks of a page that lie outside of menus, notices and the like.
 
-    def __init__(self) -> None:
+    Elements whose numbers are in ``spared`` are not left out for their names.
+    """
+
+    def __init__(self, spared: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether left out, region
+        self.spared = spared
+        self.open: list[_Open] = []
         self.found: list[TextBlock] = []
+        self.holders: set[int] = set()  # elements left out for their names that hold an article or main element
+        self.articles = False  # whether an article element is not left out
         self.parts: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = self.regions = self.elements = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            region = self.open[-1][2] if self.open else 0
+            region = self.open[-1].region if self.open else 0
             self.found.append(TextBlock(text, self.tags, region))
             self.tags = 0
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        self.elements += 1
         if tag not in INLINE:
             self.end_block()
         elif tag == "br":
@@ -78,40 +99,59 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         if tag == "body":
-            self.open = [x for x in self.open if x[0] != "head"]
-        _, out, region = self.open[-1] if self.open else ("", False, 0)
+            self.open = [x for x in self.open if x.tag != "head"]
+        out, region = (self.open[-1].out, self.open[-1].region) if self.open else (False, 0)
+        named = False
+        if tag not in REGIONS and tag not in ("html", "body") and self.elements not in self.spared:
+            named = bool(ASIDE_NAMES.search(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))))
         if not out and tag not in ("html", "body"):
-            named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
             hidden = any(k == "hidden" for k, _ in attrs)
-            out = tag in ASIDE or hidden or (tag == "header" and not region) or bool(ASIDE_NAMES.search(named))
-        if tag in REGIONS and not region and not out:
-            self.regions += 1
-            region = self.regions
-        self.open.append((tag, out, region))
+            out = tag in ASIDE or hidden or (tag == "header" and not region) or named
+        if tag in REGIONS:
+            if out:
+                self.holders.update(x.number for x in self.open if x.named)
+            elif tag == "article":
+                self.articles = True
+            if not region and not out:
+                self.regions += 1
+                region = self.regions
+        self.open.append(_Open(tag, out, region, named, self.elements))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag not in INLINE:
             self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
-            if tag in INLINE and self.open[i][0] not in INLINE:
+            if tag in INLINE and self.open[i].tag not in INLINE:
                 break  # a stray end of an inline element closes no block
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
+        if not (self.open and self.open[-1].out):
             self.parts.append(data)
 
 
-def text_blocks(html: str) -> list[TextBlock]:
-    """Blocks of a page in order."""
-    parser = _Blocks()
+def _parsed(html: str, spared: frozenset[int] = frozenset()) -> _Blocks:
+    parser = _Blocks(spared)
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.found
+    return parser
+
+
+def page_blocks(html: str) -> list[TextBlock]:
+    """Blocks of a page in order.
+
+    An element named like a notice or menu is kept if it holds an article or main
+    element and the page has no article elsewhere.  Beside an article, such elements
+    are comments and teasers.
+    """
+    page = _parsed(html)
+    if page.holders and not page.articles:
+        page = _parsed(html, frozenset(page.holders))
+    return page.found
 
 
 def smoothed(values: np.ndarray, width: float = 1.0) -> np.ndarray:
@@ -124,7 +164,7 @@ def smoothed(values: np.ndarray, width: float = 1.0) -> np.ndarray:
 
 def main_text(html: str) -> str:
     """The article's blocks, one on each line; empty if the page has none."""
-    blocks = text_blocks(html)
+    blocks = page_blocks(html)
     if not blocks:
         return ""
     ratio = smoothed(np.array([len(b.text) / (b.tags + 1) for b in blocks]))
