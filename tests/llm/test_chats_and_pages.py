@@ -21,6 +21,9 @@ TURNS = [
     (4, 0, "user", "no answer"),
 ]
 
+LONG = " ".join(["paragraph"] * 90)
+WHOLE = "\n".join(["T", " ".join("s" * 30), *[LONG] * 6, *"iiiii"])
+
 
 def test_turns_are_read_back(spark):
     turns = spark.createDataFrame(TURNS, "conv_id long, turn int, role string, text string")
@@ -50,6 +53,7 @@ def test_turns_are_read_back(spark):
         ("<div class='content has-sidebar'><p>x</div><div class='cookie-notice'>y</div>", "x"),
         ("<div class='widget'><div id='social'><main><p>x</main></div></div>", "x"),
         ("<main><article>x</article><div class='comments'><article>Nice!</article></div></main>", "x"),
+        (f"<div><h1>T</h1><p>{'s ' * 30}{f'<p>{LONG}' * 6}<ul>{'<li>i' * 5}</ul></div><div>z</div>", WHOLE),
     ],
 )
 def test_articles(html, text):

@@ -3,9 +3,9 @@
 A streaming parser turns the page into blocks, each with its text and the number
 of its tags.  The ratio of text to tags is smoothed over neighbouring blocks, and
 blocks above a threshold show where the article is: inside the article or main
-element that holds most of their text or, in a page without such elements, from
-the first to the last of them.  Short paragraphs and headings in that region
-belong to the article too.
+element that holds most of their text or, in a page without such elements, inside
+the smallest element that holds all of them.  Short paragraphs, lists and headings
+in that region belong to the article too.
 """
 
 from __future__ import annotations
@@ -45,6 +45,11 @@ ASIDE_NAMES = re.compile(
     re.IGNORECASE,
 )
 REGIONS = frozenset(["article", "main"])
+#: Elements that are parts of an article and never its whole.
+PARTS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 hgroup header ul ol li dl dt dd blockquote pre figure figcaption details summary address"
+    " table caption thead tbody tfoot tr th".split()
+)
 
 
 class TextBlock(NamedTuple):
@@ -56,13 +61,14 @@ class TextBlock(NamedTuple):
 
 
 class _Open(NamedTuple):
-    """An open element; ``number`` counts the elements of the page."""
+    """An open element; ``number`` counts the elements of the page and ``first`` the blocks before it."""
 
     tag: str
     out: bool
     region: int
     named: bool
     number: int
+    first: int
 
 
 class _Blocks(HTMLParser):
@@ -76,6 +82,7 @@ class _Blocks(HTMLParser):
         self.spared = spared
         self.open: list[_Open] = []
         self.found: list[TextBlock] = []
+        self.spans: list[tuple[int, int]] = []  # first block and end of each element that can be an article
         self.holders: set[int] = set()  # elements left out for their names that hold an article or main element
         self.articles = False  # whether an article element is not left out
         self.parts: list[str] = []
@@ -89,6 +96,13 @@ class _Blocks(HTMLParser):
             self.tags = 0
         self.parts = []
 
+    def end_elements(self, start: int) -> None:
+        """Closes the open elements from a place on."""
+        for x in self.open[start:]:
+            if x.tag not in INLINE and x.tag not in PARTS and x.first < len(self.found):
+                self.spans.append((x.first, len(self.found)))
+        del self.open[start:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         self.elements += 1
@@ -115,7 +129,7 @@ class _Blocks(HTMLParser):
             if not region and not out:
                 self.regions += 1
                 region = self.regions
-        self.open.append(_Open(tag, out, region, named, self.elements))
+        self.open.append(_Open(tag, out, region, named, self.elements, len(self.found)))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -123,7 +137,7 @@ class _Blocks(HTMLParser):
             self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i].tag == tag:
-                del self.open[i:]
+                self.end_elements(i)
                 break
             if tag in INLINE and self.open[i].tag not in INLINE:
                 break  # a stray end of an inline element closes no block
@@ -138,11 +152,12 @@ def _parsed(html: str, spared: frozenset[int] = frozenset()) -> _Blocks:
     parser.feed(html)
     parser.close()
     parser.end_block()
+    parser.end_elements(0)
     return parser
 
 
-def page_blocks(html: str) -> list[TextBlock]:
-    """Blocks of a page in order.
+def page_blocks(html: str) -> tuple[list[TextBlock], list[tuple[int, int]]]:
+    """Blocks of a page in order, and the first block and end of each element that can be an article.
 
     An element named like a notice or menu is kept if it holds an article or main
     element and the page has no article elsewhere.  Beside an article, such elements
@@ -151,7 +166,7 @@ def page_blocks(html: str) -> list[TextBlock]:
     page = _parsed(html)
     if page.holders and not page.articles:
         page = _parsed(html, frozenset(page.holders))
-    return page.found
+    return page.found, page.spans
 
 
 def smoothed(values: np.ndarray, width: float = 1.0) -> np.ndarray:
@@ -164,7 +179,7 @@ def smoothed(values: np.ndarray, width: float = 1.0) -> np.ndarray:
 
 def main_text(html: str) -> str:
     """The article's blocks, one on each line; empty if the page has none."""
-    blocks = page_blocks(html)
+    blocks, spans = page_blocks(html)
     if not blocks:
         return ""
     ratio = smoothed(np.array([len(b.text) / (b.tags + 1) for b in blocks]))
@@ -175,7 +190,9 @@ def main_text(html: str) -> str:
     regions = [r for r, _ in mass.most_common() if r]
     if regions:
         return "\n".join(b.text for b in blocks if b.region == regions[0])
-    return "\n".join(b.text for b in blocks[dense[0] : dense[-1] + 1])
+    around = [x for x in spans if x[0] <= dense[0] and dense[-1] < x[1]]
+    first, end = min(around, key=lambda x: x[1] - x[0], default=(0, len(blocks)))
+    return "\n".join(b.text for b in blocks[first:end])
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
