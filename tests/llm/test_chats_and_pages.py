@@ -54,6 +54,12 @@ def test_turns_are_read_back(spark):
         ("<div class='widget'><div id='social'><main><p>x</main></div></div>", "x"),
         ("<main><article>x</article><div class='comments'><article>Nice!</article></div></main>", "x"),
         (f"<div><h1>T</h1><p>{'s ' * 30}{f'<p>{LONG}' * 6}<ul>{'<li>i' * 5}</ul></div><div>z</div>", WHOLE),
+        ("<p class='notice'>We use cookies<article>x</article>", "x"),
+        ("<div><p class='ad'>Buy<p>x</div>", "x"),
+        ("<ul><li class='ad'>Buy<li>x<ul><li>y</ul></ul>", "x\ny"),
+        ("<dl><dt class='ad'>Buy<dd>x</dl>", "x"),
+        ("<table><tr class='ad'><td>Buy<tr><td class='ad'>Buy<td>x</table>", "x"),
+        ("<head><title>t</title><p>x", "x"),
     ],
 )
 def test_articles(html, text):

@@ -51,6 +51,25 @@ PARTS = frozenset(
     " table caption thead tbody tfoot tr th".split()
 )
 
+#: Elements whose start ends an open paragraph.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form"
+    " h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+#: What an open paragraph is looked for within.
+AROUND_PARAGRAPH = ENDS_PARAGRAPH - {"p"} | frozenset("body button caption html object td template th".split())
+_ROW_ENDS = frozenset("td th tr caption colgroup".split())
+#: Elements that the start of another one ends, and those that keep it from reaching further out.
+ENDS_SIBLING = {
+    **dict.fromkeys(["td", "th"], (frozenset("td th caption colgroup".split()), frozenset(["tr", "table"]))),
+    "tr": (_ROW_ENDS, frozenset(["table"])),
+    **dict.fromkeys(["thead", "tbody", "tfoot"], (_ROW_ENDS | {"thead", "tbody", "tfoot"}, frozenset(["table"]))),
+    "li": (frozenset(["li"]), AROUND_PARAGRAPH - {"li", "address", "div"}),
+    **dict.fromkeys(["dt", "dd"], (frozenset(["dt", "dd"]), AROUND_PARAGRAPH - {"dt", "dd", "address", "div"})),
+}
+#: Elements that a page's head may hold; any other ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+
 
 class TextBlock(NamedTuple):
     """Text between two block boundaries; ``region`` numbers its outermost article or main element, 0 if none."""
@@ -103,6 +122,26 @@ class _Blocks(HTMLParser):
                 self.spans.append((x.first, len(self.found)))
         del self.open[start:]
 
+    def end_innermost(self, tags: frozenset[str], within: frozenset[str]) -> bool:
+        """Closes the innermost open element of some tags unless one of ``within`` lies further in."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i].tag in tags:
+                self.end_elements(i)
+                return True
+            if self.open[i].tag in within:
+                break
+        return False
+
+    def end_implied(self, tag: str) -> None:
+        """Closes elements that may lack an end tag and cannot hold the one that starts."""
+        if tag in ENDS_SIBLING:
+            while self.end_innermost(*ENDS_SIBLING[tag]):
+                pass
+        if tag in ENDS_PARAGRAPH:
+            self.end_innermost(frozenset(["p"]), AROUND_PARAGRAPH)
+        if self.open and self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.end_elements(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         self.elements += 1
@@ -110,6 +149,7 @@ class _Blocks(HTMLParser):
             self.end_block()
         elif tag == "br":
             self.parts.append(" ")
+        self.end_implied(tag)
         if tag in VOID:
             return
         if tag == "body":
@@ -143,6 +183,8 @@ class _Blocks(HTMLParser):
                 break  # a stray end of an inline element closes no block
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1].tag == "head" and data.strip():
+            self.end_elements(len(self.open) - 1)
         if not (self.open and self.open[-1].out):
             self.parts.append(data)
 
