@@ -2,7 +2,8 @@
 
 Each line is judged by itself: a short one must end like a sentence, and none may
 be a menu, be littered with symbols or exclamation marks, or be a notice of the
-site around the text.  Lines that fail are removed.  A document is kept
+site around the text; a long line that only mentions one is no notice.  Lines that
+fail are removed.  A document is kept
 if enough of its characters remain.
 """
 
@@ -35,13 +36,19 @@ SENTENCE_END = r"""[.!?…:;。！？؟।]["'”’»)\]]*\s*$"""
 SHORT_LINE = 8
 
 
-def line_fails(line: Column, symbol_percent: int = 10) -> Column:
-    """Whether a line is a menu, a notice or junk, or is short and does not end like a sentence."""
+def line_fails(line: Column, symbol_percent: int = 10, notice_percent: int = 10) -> Column:
+    """Whether a line is a menu, a notice or junk, or is short and does not end like a sentence.
+
+    A line is a notice if more than ``notice_percent`` of its words belong to phrases of notices.
+    """
     n_words = F.greatest(F.regexp_count(line, F.lit(rf"[^{BLANK}]+")), F.lit(1))
     symbols = F.regexp_count(line, F.lit(r"[#*$%&<>]+|!{2,}"))
     menu = (F.regexp_count(line, F.lit(r"[|•»›]")) >= 3) & (2 * F.regexp_count(line, F.lit(r"[|•»›]")) >= n_words / 2)
     littered = (symbols >= 2) & (100 * symbols > symbol_percent * n_words)
-    return ((n_words < SHORT_LINE) & ~line.rlike(SENTENCE_END)) | menu | littered | line.rlike("(?i)" + "|".join(NOTICES))
+    phrases = F.regexp_extract_all(line, F.lit("(?i)" + "|".join(NOTICES)), F.lit(0))
+    notice_words = F.regexp_count(F.array_join(phrases, " "), F.lit(rf"[^{BLANK}]+"))
+    notice = 100 * notice_words > notice_percent * n_words
+    return ((n_words < SHORT_LINE) & ~line.rlike(SENTENCE_END)) | menu | littered | notice
 
 
 def cleaned(docs: DataFrame, lost_percent: int = 50) -> DataFrame:
