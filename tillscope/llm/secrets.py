@@ -3,8 +3,9 @@
 Patterns find what has a known form.  For the rest, two character models judge
 every long unbroken string: one of random strings, one of ordinary identifiers.
 Each model gives a chance to every pair of neighbouring characters, and a string
-is a secret if the logarithm of the ratio of both chances is high enough.  All of
-it runs as Spark expressions.
+is a secret if the logarithm of the ratio of both chances is high enough.  Ordinary
+words in front of a random string would hide it in the mean, so the parts of a long
+string are judged by themselves too.  All of it runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ HEX = r"[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "random")
 #: What the character models judge: unbroken strings of 20 characters or more with a digit.
 LONG_STRING = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Their parts of 20 characters or more: between slashes and equals signs, and between any signs.
+PARTS = {
+    "part": r"(?<![A-Za-z0-9+_-])(?=[A-Za-z+_-]*[0-9])[A-Za-z0-9+_-]{20,}",
+    "piece": r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{20,}",
+}
 
 #: The models know the characters from "+" to "z".
 FIRST, LETTERS = ord("+"), ord("z") - ord("+") + 1
@@ -115,7 +121,7 @@ def _located(text: str, pattern: str, found: str, kind: str, kept: str) -> Colum
             zip_with({found}, slice(split({text}, '{pattern}'), 1, size({found})), (m, gap) -> struct(m, length(gap) as gap)),
             named_struct('at', 0, 'spans', cast(array() as {SPANS})),
             (a, x) -> named_struct('at', a.at + x.gap + length(x.m), 'spans', if({kept.format("x.m")}, concat(a.spans, array(
-                named_struct('start', a.at + x.gap, 'kind', {KINDS.index(kind)}, 'end', a.at + x.gap + length(x.m)))), a.spans)),
+                named_struct('start', a.at + x.gap, 'kind', {KINDS.index(kind if kind in KINDS else "random")}, 'end', a.at + x.gap + length(x.m)))), a.spans)),
             a -> a.spans))"""
     )
 
@@ -125,26 +131,29 @@ def secret_spans(docs: DataFrame, weights: list[float], threshold: float = 0.5)
 
     Each span has its start, kind (a place in ``KINDS``) and end (exclusive) in
     characters, ordered by start and kind.  Random strings inside or across spans
-    of the other kinds are not given again.  A null or empty text has no spans.  A
+    of the other kinds are not given again, nor are parts of random strings.  A null or empty text has no spans.  A
     column ``spans`` that ``docs`` may have is replaced.
     """
     docs = docs.drop("spans")
     text = F.coalesce("text", F.lit(""))
-    patterns = {"assign": NAMED_VALUE, "access": ACCESS_KEY, "hex": HEX, "random": LONG_STRING}
+    patterns = {"assign": NAMED_VALUE, "access": ACCESS_KEY, "hex": HEX, "random": LONG_STRING, **PARTS}
     told = docs.withColumn("_text", text).select(
         "*", *(F.regexp_extract_all("_text", F.lit(p), F.lit(0)).alias(f"_{k}") for k, p in patterns.items())
     )
     value = NAMED_VALUE.replace("\\", "\\\\").replace("'", "\\'")
-    kept = {"assign": f"length(regexp_extract({{}}, '{value}', 1)) >= 8", "random": "array_contains(_odd, {})"}
-    odd = F.filter("_random", lambda x: randomness(x, weights) >= threshold)
+    kept = {"assign": f"length(regexp_extract({{}}, '{value}', 1)) >= 8", **dict.fromkeys(["random", *PARTS], "array_contains(_odd, {})")}
+    judged = F.array_distinct(F.concat("_random", *(f"_{k}" for k in PARTS)))
+    odd = F.filter(judged, lambda x: randomness(x, weights) >= threshold)
     told = told.withColumn("_odd", odd)
     told = told.select(
         *docs.columns,
         *(_located("_text", p, f"_{k}", k, kept.get(k, "true")).alias(f"_{k}") for k, p in patterns.items()),
     )
-    base = told.withColumn("_base", F.concat("_assign", "_access", "_hex"))
-    new = F.expr("filter(_random, r -> not exists(_base, b -> b.start < r.end and r.start < b.end))")
-    return base.select(*docs.columns, F.sort_array(F.concat("_base", new)).alias("spans"))
+    told = told.withColumn("_spans", F.concat("_assign", "_access", "_hex"))
+    for k in ("random", *PARTS):
+        new = F.expr(f"filter(_{k}, r -> not exists(_spans, b -> b.start < r.end and r.start < b.end))")
+        told = told.withColumn("_spans", F.concat("_spans", new))
+    return told.select(*docs.columns, F.sort_array("_spans").alias("spans"))
 
 
 def redacted(found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
