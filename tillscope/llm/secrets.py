@@ -22,12 +22,12 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 #: Kinds of spans, in the order of those that start together.
 KINDS = ("assign", "access", "hex", "random")
-#: What the character models judge: unbroken strings of 20 characters or more with a digit.
-LONG_STRING = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: What the character models judge: unbroken strings of 20 characters or more.
+LONG_STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: Their parts of 20 characters or more: between slashes and equals signs, and between any signs.
 PARTS = {
-    "part": r"(?<![A-Za-z0-9+_-])(?=[A-Za-z+_-]*[0-9])[A-Za-z0-9+_-]{20,}",
-    "piece": r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{20,}",
+    "part": r"(?<![A-Za-z0-9+_-])[A-Za-z0-9+_-]{20,}",
+    "piece": r"(?<![A-Za-z0-9])[A-Za-z0-9]{20,}",
 }
 
 #: The models know the characters from "+" to "z".
