@@ -28,7 +28,7 @@ REMEMBERED = 150_000
 DECODED = 1 << 18
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte: itself if visible, else one of the letters from 256 on."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
@@ -48,7 +48,7 @@ class WordBpe:
             described = json.load(file)
         model = described["model"]
         ids, end = model["vocab"], model["end_of_word_suffix"]
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = np.array([ids[x] for x in letters], np.int64)
         self.final = np.array([ids[x + end] for x in letters], np.int64)
         merges = [(ids[a], ids[b], ids[a.removesuffix(end) + b]) for a, b in model["merges"]]
