@@ -40,7 +40,7 @@ BLANKS = [int.from_bytes(chr(c).encode()) for c in range(128, 0x3001) if chr(c).
 #: How the byte tokenizer splits text before it merges.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text handled at once; a longer text is handled by itself.
-GROUP_BYTES = 16_000_000
+GROUP_BYTES = 4_000_000
 #: Rows of results sent back at once; a row is about five times as long as its text.
 SENT_ROWS = 200
 #: Distinct words given to a tokenizer in one string.
