@@ -194,8 +194,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     smallest doc_id.  The documents with the lower half of the range of ids count as
     known and are indexed; the others are looked up as a new delivery.
 
-    A null text equals an empty one.  A row without a doc_id stays only if no other
-    row has its text.  Of rows that repeat a doc_id and a text, one is kept.  Columns
+    A null text equals an empty one.  A row without a doc_id comes after all others with
+    a text of the same length.  Of rows that repeat a doc_id and a text, one is kept.  Columns
     of ``docs`` other than doc_id and text are ignored.
     """
     spark = docs.sparkSession
