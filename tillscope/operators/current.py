@@ -105,12 +105,16 @@ def current_day_rows(valid_reports: DataFrame, with_count: bool = True) -> DataF
     )
 
 
-def master_problem() -> Column:
-    """Reason a store master row is invalid, or null if it is valid."""
+def master_problem(values_required: bool = True) -> Column:
+    """Reason a store master row is invalid, or null if it is valid.
+
+    A missing StoreType, Assortment or Promo2 breaks a rule only if ``values_required``.
+    """
+    if_null = F.lit(not values_required)
     rules = [
-        (~F.coalesce(F.col("StoreType").isin(*STORE_TYPES), F.lit(False)), "StoreType is not a to d"),
-        (~F.coalesce(F.col("Assortment").isin(*ASSORTMENTS), F.lit(False)), "Assortment is not a to c"),
-        (~F.coalesce(F.col("Promo2").isin(0, 1), F.lit(False)), "Promo2 is not 0 or 1"),
+        (~F.coalesce(F.col("StoreType").isin(*STORE_TYPES), if_null), "StoreType is not a to d"),
+        (~F.coalesce(F.col("Assortment").isin(*ASSORTMENTS), if_null), "Assortment is not a to c"),
+        (~F.coalesce(F.col("Promo2").isin(0, 1), if_null), "Promo2 is not 0 or 1"),
         (
             F.coalesce(~F.col("CompetitionOpenSinceMonth").between(1, 12), F.lit(False)),
             "CompetitionOpenSinceMonth is outside 1 to 12",
@@ -132,9 +136,9 @@ def clean_master(master: DataFrame) -> DataFrame:
     return master.withColumn("CompetitionDistance", nan_to_null("CompetitionDistance")).dropDuplicates()
 
 
-def split_master(master: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_master(master: DataFrame, values_required: bool = True) -> tuple[DataFrame, DataFrame]:
     """(valid store dimension, one row per Store; quarantined rows with ``reason``)."""
-    tagged = clean_master(master).withColumn("reason", master_problem())
+    tagged = clean_master(master).withColumn("reason", master_problem(values_required))
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     quarantine = tagged.where(F.col("reason").isNotNull())
     return valid, quarantine

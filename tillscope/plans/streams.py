@@ -27,6 +27,7 @@ from tillscope.streaming.jobs import (
     run_stream,
     sales_panel_handler_for,
 )
+from tillscope.streaming.silences import read_alerts, silences_handler, store_silences
 from tillscope.workspace import new_run_dir
 
 
@@ -69,3 +70,12 @@ def stream_sales_panel(spark: SparkSession, data_dir: str, folder: str | None =
     store_rows = stores(spark, data_dir)
     run_stream(spark, _reports(spark, data_dir), layout, sales_panel_handler_for(store_rows))
     return read_panel_table(spark, layout, panel(spark, data_dir).schema)
+
+
+def silent_store_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One alert for each time that a store reported no new day for more than a week, written as a table."""
+    layout = _layout(spark, "silent_store_alerts", folder)
+    run_stream(spark, store_silences(_reports(spark, data_dir)), layout, silences_handler, output_mode="update")
+    alerts = read_alerts(spark, layout)
+    alerts.write.mode("overwrite").parquet(layout.table("alerts"))
+    return spark.read.schema(alerts.schema).parquet(layout.table("alerts"))

@@ -110,14 +110,17 @@ def run_stream(
     layout: StreamLayout,
     handler: Callable[[SparkSession, StreamLayout, DataFrame, int], None],
     available_now: bool = True,
+    output_mode: str = "append",
 ):
     """Start ``handler`` on every micro-batch of ``stream`` with the layout's checkpoint.
 
     With ``available_now`` the call returns once everything available has been
     processed; otherwise the running query is returned.
     """
-    writer = stream.writeStream.foreachBatch(lambda df, bid: handler(spark, layout, df, bid)).option(
-        "checkpointLocation", layout.checkpoint
+    writer = (
+        stream.writeStream.foreachBatch(lambda df, bid: handler(spark, layout, df, bid))
+        .outputMode(output_mode)
+        .option("checkpointLocation", layout.checkpoint)
     )
     if available_now:
         query = writer.trigger(availableNow=True).start()
