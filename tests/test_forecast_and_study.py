@@ -54,6 +54,16 @@ def test_closed_days_forecast_zero(spark, synthetic):
     assert rows and all(r.forecast == 0.0 for r in rows)
 
 
+def test_models_are_tuned_and_compared_on_the_same_days(spark, synthetic):
+    """Sales are a level times a weekly profile and a promotion lift, which the baseline can state exactly."""
+    rows = {r.model: r for r in forecast.forecast_model_comparison(spark, synthetic, grid=((1, 1), (4, 8))).collect()}
+    assert set(rows) == {"seasonal_baseline", "gradient_boosted_trees"}
+    baseline, trees = rows["seasonal_baseline"], rows["gradient_boosted_trees"]
+    overall = forecast.forecast_smape(spark, synthetic).where(F.col("level") == "overall").first()
+    assert baseline.test_smape == pytest.approx(overall.smape) and baseline.test_smape < 5
+    assert trees.chosen == "maxDepth=4,maxIter=8" and trees.test_smape < 10
+
+
 def test_study_steps_match_the_analyses(spark, tmp_path_factory):
     folder = write_tables(spark, str(tmp_path_factory.mktemp("study")))
     steps = {r.analysis: r for r in study.store_sales_eda_run(spark, folder).collect()}
