@@ -60,6 +60,12 @@ def test_turns_are_read_back(spark):
         ("<dl><dt class='ad'>Buy<dd>x</dl>", "x"),
         ("<table><tr class='ad'><td>Buy<tr><td class='ad'>Buy<td>x</table>", "x"),
         ("<head><title>t</title><p>x", "x"),
+        (f"<form action='p.aspx'><nav>m</nav><article><p>{LONG}</article><select><option>o</select></form>", LONG),
+        (f"<form><div><h1>T</h1><p>{LONG}</p><nav><p>{LONG}</nav><input><p>{LONG}</div></form>", f"T\n{LONG}\n{LONG}"),
+        (f"<div><p>{LONG}</div><form><label>{LONG[:90]}<input></label></form>", LONG),
+        ("<form><label>Name</label><input></form>", ""),
+        (f"<article><p>{LONG}</article><article><p>{LONG} b</article>", f"{LONG}\n{LONG} b"),
+        (f"<main><p>{LONG}</main><article><p>{LONG} b</article>", f"{LONG}\n{LONG} b"),
     ],
 )
 def test_articles(html, text):

@@ -2,8 +2,8 @@
 
 A streaming parser turns the page into blocks, each with its text and the number
 of its tags.  The ratio of text to tags is smoothed over neighbouring blocks, and
-blocks above a threshold show where the article is: inside the article or main
-element that holds most of their text or, in a page without such elements, inside
+blocks above a threshold show where the article is: inside the article and main
+elements that hold some of them or, in a page without such elements, inside
 the smallest element that holds all of them.  Short paragraphs, lists and headings
 in that region belong to the article too.
 """
@@ -45,6 +45,8 @@ ASIDE_NAMES = re.compile(
     re.IGNORECASE,
 )
 REGIONS = frozenset(["article", "main"])
+#: Characters without a tag between them that tell a text inside a form from the form's labels.
+RUNNING_TEXT = 80
 #: Elements that are parts of an article and never its whole.
 PARTS = frozenset(
     "p h1 h2 h3 h4 h5 h6 hgroup header ul ol li dl dt dd blockquote pre figure figcaption details summary address"
@@ -80,10 +82,14 @@ class TextBlock(NamedTuple):
 
 
 class _Open(NamedTuple):
-    """An open element; ``number`` counts the elements of the page and ``first`` the blocks before it."""
+    """An open element; ``number`` counts the elements of the page and ``first`` the blocks before it.
+
+    ``form`` is the number of the form that alone makes it left out, else 0.
+    """
 
     tag: str
     out: bool
+    form: int
     region: int
     named: bool
     number: int
@@ -93,7 +99,7 @@ class _Open(NamedTuple):
 class _Blocks(HTMLParser):
     """Collects the blocks of a page that lie outside of menus, notices and the like.
 
-    Elements whose numbers are in ``spared`` are not left out for their names.
+    Elements whose numbers are in ``spared`` are not left out for their names or as forms.
     """
 
     def __init__(self, spared: frozenset[int] = frozenset()) -> None:
@@ -102,7 +108,8 @@ class _Blocks(HTMLParser):
         self.open: list[_Open] = []
         self.found: list[TextBlock] = []
         self.spans: list[tuple[int, int]] = []  # first block and end of each element that can be an article
-        self.holders: set[int] = set()  # elements left out for their names that hold an article or main element
+        self.holders: set[int] = set()  # forms and elements left out for their names that hold an article or main element
+        self.in_forms: Counter[int] = Counter()  # characters of running text in each form
         self.articles = False  # whether an article element is not left out
         self.parts: list[str] = []
         self.tags = self.regions = self.elements = 0
@@ -154,22 +161,25 @@ class _Blocks(HTMLParser):
             return
         if tag == "body":
             self.open = [x for x in self.open if x.tag != "head"]
-        out, region = (self.open[-1].out, self.open[-1].region) if self.open else (False, 0)
-        named = False
+        out, form, region = (self.open[-1].out, self.open[-1].form, self.open[-1].region) if self.open else (False, 0, 0)
+        named, is_form = False, tag == "form" and self.elements not in self.spared
         if tag not in REGIONS and tag not in ("html", "body") and self.elements not in self.spared:
             named = bool(ASIDE_NAMES.search(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))))
-        if not out and tag not in ("html", "body"):
+        if (not out or form) and tag not in ("html", "body"):
             hidden = any(k == "hidden" for k, _ in attrs)
-            out = tag in ASIDE or hidden or (tag == "header" and not region) or named
+            if (tag in ASIDE and tag != "form") or hidden or (tag == "header" and not region) or named:
+                out, form = True, 0
+            elif is_form and not out:
+                out, form = True, self.elements
         if tag in REGIONS:
             if out:
-                self.holders.update(x.number for x in self.open if x.named)
+                self.holders.update(x.number for x in self.open if x.named or x.form == x.number)
             elif tag == "article":
                 self.articles = True
             if not region and not out:
                 self.regions += 1
                 region = self.regions
-        self.open.append(_Open(tag, out, region, named, self.elements, len(self.found)))
+        self.open.append(_Open(tag, out, form, region, named, self.elements, len(self.found)))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -187,6 +197,8 @@ class _Blocks(HTMLParser):
             self.end_elements(len(self.open) - 1)
         if not (self.open and self.open[-1].out):
             self.parts.append(data)
+        elif self.open[-1].form and len(data.strip()) >= RUNNING_TEXT:
+            self.in_forms[self.open[-1].form] += len(data)
 
 
 def _parsed(html: str, spared: frozenset[int] = frozenset()) -> _Blocks:
@@ -203,11 +215,15 @@ def page_blocks(html: str) -> tuple[list[TextBlock], list[tuple[int, int]]]:
 
     An element named like a notice or menu is kept if it holds an article or main
     element and the page has no article elsewhere.  Beside an article, such elements
-    are comments and teasers.
+    are comments and teasers.  The same holds for forms, and a form with more running
+    text than there is text outside of it is kept too: it is wrapped around the page.
     """
     page = _parsed(html)
-    if page.holders and not page.articles:
-        page = _parsed(html, frozenset(page.holders))
+    spared = set() if page.articles else page.holders
+    outside = sum(len(b.text) for b in page.found)
+    spared |= {form for form, chars in page.in_forms.items() if chars > outside}
+    if spared:
+        page = _parsed(html, frozenset(spared))
     return page.found, page.spans
 
 
@@ -226,12 +242,9 @@ def main_text(html: str) -> str:
         return ""
     ratio = smoothed(np.array([len(b.text) / (b.tags + 1) for b in blocks]))
     dense = np.flatnonzero(ratio >= min(ratio.std(), ratio.max()))
-    mass: Counter[int] = Counter()
-    for i in dense:
-        mass[blocks[i].region] += len(blocks[i].text)
-    regions = [r for r, _ in mass.most_common() if r]
+    regions = {blocks[i].region for i in dense} - {0}
     if regions:
-        return "\n".join(b.text for b in blocks if b.region == regions[0])
+        return "\n".join(b.text for b in blocks if b.region in regions)
     around = [x for x in spans if x[0] <= dense[0] and dense[-1] < x[1]]
     first, end = min(around, key=lambda x: x[1] - x[0], default=(0, len(blocks)))
     return "\n".join(b.text for b in blocks[first:end])
