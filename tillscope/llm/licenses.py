@@ -6,6 +6,9 @@ window decides.  Windows are as long as the templates they serve and half a
 template apart, so one of them holds any copy whole, and the number of bands
 follows from the similarity that such a window has at least.
 
+Licences of one family differ in a few words only, so a window must also hold those
+that tell the template from its relatives.
+
 A window that holds four fifths of a template holds one of a few telling words of
 it.  Only windows around these words are looked at; no other one can match.
 """
@@ -22,21 +25,39 @@ from tillscope.llm.tables import read
 
 WIDTH = 5
 #: Notices by the name of their licence; a name may have several, numbered after a slash.
+#: What stands in braces tells a licence or version from its relatives and has five words or more.
 TEMPLATES = {
-    "Apache-2.0/1": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0/2": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except '
+    "AGPL-3.0/1": "This work is licensed under the {GNU Affero General Public License, version 3}.",
+    "AGPL-3.0/2": "This program is free software: you can redistribute it and/or modify it under the terms of the "
+    "{GNU Affero General Public License} as published by the Free Software {Foundation, either version 3 of} the License",
+    "Apache-2.0/1": "Licensed under the {Apache License, Version 2.0}.",
+    "Apache-2.0/2": 'Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except '
     "in compliance with the License.",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
     "that the following conditions are met:",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0/1": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0/2": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-    "General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "CC-BY-4.0/1": "This work is licensed under a {Creative Commons Attribution 4.0} International License.",
+    "CC-BY-4.0/2": "Licensed under CC BY 4.0.",
+    "CC-BY-NC-4.0/1": "This work is licensed under a {Creative Commons Attribution-NonCommercial 4.0} International License.",
+    "CC-BY-NC-4.0/2": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-SA-4.0/1": "This work is licensed under a {Creative Commons Attribution-ShareAlike 4.0} International License.",
+    "CC-BY-SA-4.0/2": "Licensed under CC BY-SA 4.0.",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring "
+    "rights to this work.",
+    "GPL-2.0/1": "This work is licensed under the {GNU General Public License, version 2}.",
+    "GPL-2.0/2": "This program is free software; you can redistribute it and/or modify it under the terms of the "
+    "{GNU General Public License as} published by the Free Software {Foundation; either version 2 of} the License",
+    "GPL-3.0/1": "This work is licensed under the {GNU General Public License, version 3}.",
+    "GPL-3.0/2": "This program is free software: you can redistribute it and/or modify it under the terms of the "
+    "{GNU General Public License as} published by the Free Software {Foundation, either version 3 of} the License",
+    "LGPL-2.1": "This library is free software; you can redistribute it and/or modify it under the terms of the "
+    "{GNU Lesser General Public License} as published by the Free Software {Foundation; either version 2.1 of} the License",
+    "LGPL-3.0/1": "This work is licensed under the {GNU Lesser General Public License, version 3}.",
+    "LGPL-3.0/2": "This program is free software: you can redistribute it and/or modify it under the terms of the "
+    "{GNU Lesser General Public License} as published by the Free Software {Foundation, either version 3 of} the License",
     "MIT/1": "Released under the MIT License.",
     "MIT/2": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     "associated documentation files",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",
 }
 
 
@@ -44,6 +65,12 @@ def _words(text: str) -> list[str]:
     return re.findall("[a-z0-9]+", text.lower())
 
 
+def _runs(text: str) -> list[list[str]]:
+    """Every run of five words of a text."""
+    words = _words(text)
+    return [words[i : i + WIDTH] for i in range(len(words) - WIDTH + 1)]
+
+
 def _needed(shingles: int, percent: int) -> int:
     return -(-percent * shingles // 100)
 
@@ -88,7 +115,8 @@ def license_matches(
     """Licences found in documents: (doc_id, license, share, first_word).
 
     A licence is found where a window holds ``percent`` of the five-word shingles
-    of one of its notices; letters' case and punctuation do not matter.  ``share``
+    of one of its notices, and all that lie in braces there; letters' case and
+    punctuation do not matter.  ``share``
     is the largest share found, and ``first_word`` the number of the first word
     of the earliest window with it.  ``chance`` is the least chance of finding a
     match just at the limit.  Documents without a match, such as those with a
@@ -105,15 +133,14 @@ def license_matches(
     told = told.where(f"size(words) >= {WIDTH}").withColumn(
         "telling", F.expr(f"filter(transform(words, (w, i) -> if(w in ({named}), i, null)), i -> i is not null)")
     )
-    by_size: dict[int, list[tuple[str, str]]] = {}
+    by_size: dict[int, list[tuple[str, str, list[list[str]]]]] = {}
     for name, text in templates.items():
-        words = _words(text)
-        by_size.setdefault(len({tuple(words[i : i + WIDTH]) for i in range(len(words) - WIDTH + 1)}), []).append(
-            (name.split("/")[0], " ".join(words))
-        )
+        own = [run for part in re.findall("{(.*?)}", text) for run in _runs(part)]
+        notice = (name.split("/")[0], " ".join(_words(text)), own)
+        by_size.setdefault(len(set(map(tuple, _runs(text)))), []).append(notice)
     notices, starts = [], []
     for size, group in sorted(by_size.items()):
-        longest = max(len(text.split()) for _, text in group) - WIDTH + 1
+        longest = max(len(text.split()) for _, text, _ in group) - WIDTH + 1
         step = max(1, size // 2)
         window = longest + step - 1
         share = _needed(size, percent)
@@ -131,15 +158,16 @@ def license_matches(
         .select("doc_id", "at", "has", _bands("has", rows))
     )
     known = (
-        spark.createDataFrame(notices, "license string, notice string, wanted int, bands int")
+        spark.createDataFrame(notices, "license string, notice string, own array<array<string>>, wanted int, bands int")
         .withColumn("words", F.split("notice", " "))
         .withColumn("notice", F.expr(_shingles("words", "0", f"(size(words) - {WIDTH - 1})")))
-        .select("license", "notice", _bands("notice", rows))
+        .withColumn("own", F.expr(f"transform(own, run -> xxhash64({', '.join(f'run[{k}]' for k in range(WIDTH))}))"))
+        .select("license", "notice", "own", _bands("notice", rows))
     )
     found = (
         windows.join(F.broadcast(known), "band")
         .withColumn("shared", F.size(F.array_intersect("has", "notice")))
-        .where(100 * F.col("shared") >= percent * F.size("notice"))
+        .where((100 * F.col("shared") >= percent * F.size("notice")) & (F.size(F.array_except("own", "has")) == 0))
         .select("doc_id", "license", (F.col("shared") / F.size("notice")).alias("share"), "at")
     )
     best = F.max(F.struct("share", (-F.col("at")).alias("at"))).alias("best")
