@@ -9,8 +9,9 @@ Baseline model, fitted with grouped means on open days of a training period:
 Each factor is the mean ratio of sales to the product of the factors fitted
 before it, so later factors explain what earlier ones left.  Unknown factor
 cells (a day of week never seen in training, say) default to 1.  Closed days
-are forecast as 0.  Every factor table is a grouped aggregate joined back on
-its keys; the tables have at most a few rows per store.
+are forecast as 0.  The level and the factors of a store make one row, so a single
+join brings them all.  Factors of store types are few and sent to every task: all
+days of a type would meet in one task otherwise.
 
 The evaluation period is the last ``holdout_days`` days of the panel; the
 symmetric mean absolute percentage error is scored on its open days:
@@ -24,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions import iso_weekday
@@ -38,6 +39,8 @@ FACTORS = [
     ("f_promo", ["Store", "Promo"]),
     ("f_holiday", ["StoreType", "StateHoliday", "SchoolHoliday"]),
 ]
+# Rows of a table of store types that is sent to every task.
+MOST_TYPE_ROWS = 100_000
 MODEL_KEYS = sorted({k for _, keys in FACTORS for k in keys})
 # Day columns that the baseline reads.
 MODEL_MEASURES = ["DayOfWeek", "Sales", "Open", "Promo", "StateHoliday", "SchoolHoliday"]
@@ -61,8 +64,30 @@ def split_period(spark: SparkSession, data_dir: str, holdout_days: int = HOLDOUT
     return p.where(F.col("Date") < F.lit(cut)), p.where(F.col("Date") >= F.lit(cut)), cut
 
 
+def _of_types(table: DataFrame) -> DataFrame:
+    """A table of store types, checkpointed, and marked for broadcast unless it is unexpectedly large."""
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() <= MOST_TYPE_ROWS else table
+
+
+def _by_store(table: DataFrame, name: str, key: str) -> DataFrame:
+    """A factor of stores with one row for each: a map from ``key`` to the factor."""
+    entries = F.collect_list(F.when(F.col(key).isNotNull(), F.struct(key, name)))
+    return table.groupBy("Store").agg(F.map_from_entries(entries).alias(name))
+
+
+def _join_factor(rows: DataFrame, table: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """``rows`` with the factor ``name``, null where the table has none."""
+    if keys[0] == "Store":
+        return rows.join(table, "Store", "left").withColumn(name, F.try_element_at(name, F.col(keys[1])))
+    return rows.join(table, keys, "left")
+
+
 def fit_baseline(train: DataFrame) -> dict[str, DataFrame]:
-    """Factor tables of the multiplicative baseline, fitted on open training days.
+    """Tables of the multiplicative baseline, fitted on open training days.
+
+    ``stores`` has the level of each store and its factors as maps, ``type_level`` the
+    mean sales of each store type, and each factor of store types has a table of its name.
 
     Each factor table is checkpointed as soon as it is fitted.  The next factor
     is fitted on the training rows joined to the tables before it; without the
@@ -71,36 +96,53 @@ def fit_baseline(train: DataFrame) -> dict[str, DataFrame]:
     """
     shared_dir(train.sparkSession)
     rows = open_days(train).where(F.col("Sales").isNotNull())
-    level = rows.groupBy("Store").agg(F.avg("Sales").alias("level")).checkpoint()
-    type_level = rows.groupBy("StoreType").agg(F.avg("Sales").alias("type_level")).checkpoint()
-    model = {"level": level, "type_level": type_level}
-    current = rows.join(level, "Store").withColumn(
+    stores = rows.groupBy("Store").agg(F.avg("Sales").alias("level")).checkpoint()
+    model = {"type_level": _of_types(rows.groupBy("StoreType").agg(F.avg("Sales").alias("type_level")))}
+    current = rows.join(stores, "Store").withColumn(
         "_ratio", F.coalesce(F.try_divide(F.col("Sales").cast("double"), F.col("level")), F.lit(1.0))
     )
     for name, keys in FACTORS:
-        table = current.groupBy(*keys).agg(F.avg("_ratio").alias(name)).checkpoint()
-        model[name] = table
-        current = current.join(table, keys, "left").withColumn(
+        table = current.groupBy(*keys).agg(F.avg("_ratio").alias(name))
+        if keys[0] == "Store":
+            table = _by_store(table, name, keys[1]).checkpoint()
+            stores = stores.join(table, "Store", "left")
+        else:
+            table = model[name] = _of_types(table)
+        current = _join_factor(current, table, name, keys).withColumn(
             "_ratio", F.coalesce(F.try_divide(F.col("_ratio"), F.coalesce(F.col(name), F.lit(1.0))), F.lit(1.0))
         ).drop(name)
+    model["stores"] = stores.checkpoint()
     return model
 
 
-def _with_level(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
-    """Rows with their store's level; a store without training days has the mean of its type."""
-    out = rows.join(model["level"], "Store", "left").join(model["type_level"], "StoreType", "left")
-    return out.withColumn("level", F.coalesce("level", "type_level", F.lit(0.0))).drop("type_level")
+def _with_factors(model: dict[str, DataFrame], rows: DataFrame, *names: str) -> DataFrame:
+    """Rows with their store's level and the named factors, null where unknown.
+
+    A store without training days has the level of its type.
+    """
+    out = rows.join(model["stores"], "Store", "left").join(model["type_level"], "StoreType", "left")
+    out = out.withColumn("level", F.coalesce("level", "type_level", F.lit(0.0))).drop("type_level")
+    for name, keys in FACTORS:
+        if keys[0] == "Store":
+            out = out.withColumn(name, F.try_element_at(name, F.col(keys[1]))) if name in names else out.drop(name)
+        elif name in names:
+            out = _join_factor(out, model[name], name, keys)
+    return out
+
+
+def _expected(*names: str) -> Column:
+    """Level times the named factors; unknown ones are 1."""
+    product = F.col("level")
+    for name in names:
+        product = product * F.coalesce(F.col(name), F.lit(1.0))
+    return product
 
 
 def predict_baseline(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     """Rows with a ``forecast`` column; 0 on closed days."""
-    out = _with_level(model, rows)
-    product = F.col("level")
-    for name, keys in FACTORS:
-        out = out.join(model[name], keys, "left")
-        product = product * F.coalesce(F.col(name), F.lit(1.0))
-    forecast = F.when(F.col("Open") == 1, product).otherwise(F.lit(0.0))
-    return out.withColumn("forecast", forecast).drop("level", *[n for n, _ in FACTORS])
+    names = [name for name, _ in FACTORS]
+    forecast = F.when(F.col("Open") == 1, _expected(*names)).otherwise(F.lit(0.0))
+    return _with_factors(model, rows, *names).withColumn("forecast", forecast).drop("level", *names)
 
 
 def smape_terms(df: DataFrame, actual: str = "Sales", forecast: str = "forecast") -> DataFrame:
@@ -177,12 +219,8 @@ def forecast_next_days(history: DataFrame, days: int = HOLDOUT_DAYS) -> DataFram
         .withColumn("DayOfWeek", iso_weekday("Date"))
         .withColumn("month", F.month("Date"))
     )
-    expected = _with_level(model, calendar).join(closed, ["Store", "DayOfWeek"], "left")
-    product = F.col("level") * F.coalesce("drift", F.lit(1.0))
-    for name, keys in FACTORS:
-        if name in ("f_week", "f_year"):
-            expected = expected.join(model[name], keys, "left")
-            product = product * F.coalesce(F.col(name), F.lit(1.0))
+    expected = _with_factors(model, calendar, "f_week", "f_year").join(closed, ["Store", "DayOfWeek"], "left")
+    product = F.coalesce("drift", F.lit(1.0)) * _expected("f_week", "f_year")
     forecast = F.when(F.coalesce("closed", F.lit(False)), 0.0).otherwise(product)
     return expected.select("Store", "Date", "DayOfWeek", forecast.alias("forecast"))
 
@@ -200,7 +238,7 @@ NUMERIC = ["DayOfWeek", "month", "Promo", "SchoolHoliday", "level", "f_week"]
 
 def _tree_features(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     """Model rows with the store level and weekly profile as numeric features."""
-    out = _with_level(model, rows).join(model["f_week"], ["Store", "DayOfWeek"], "left")
+    out = _with_factors(model, rows, "f_week")
     out = out.fillna({"f_week": 1.0, "Promo": 0, "SchoolHoliday": 0, "StateHoliday": "0"})
     return out.withColumn("StoreType", F.coalesce("StoreType", F.lit("?")))
 
