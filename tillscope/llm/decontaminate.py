@@ -9,6 +9,7 @@ adding to the matches of those before, so what is sent has a fixed bound.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +28,44 @@ def _words_of(block: words.Block, first: int, last: int) -> list[bytes]:
     return [bytes(block.data[s:e]).lower() for s, e in zip(block.starts[first:last], block.ends[first:last])]
 
 
-class _Windows:
-    """Windows of one length: sorted hashes, and the item and words of each."""
+class _Windows(NamedTuple):
+    """Windows of one length, sorted by hash: the number of the item, and the bytes of the text that each covers."""
 
-    def __init__(self, found: list[tuple[int, str, list[bytes]]]) -> None:
-        found.sort(key=lambda x: x[0])
-        self.hashes = np.array([x[0] for x in found], np.uint64)
-        self.items = [x[1] for x in found]
-        self.words = [x[2] for x in found]
+    hashes: np.ndarray
+    items: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
-def _windows(items: list[tuple[str, str]], width: int) -> dict[int, _Windows]:
-    """The windows of (item, text) pairs by their length; shorter items are one window whole."""
-    found: dict[int, list] = {}
-    for name, text in items:
+class _Items(NamedTuple):
+    """Items by number, the words of all of them once, and the windows that point into these by length."""
+
+    names: list[str]
+    text: bytes
+    windows: dict[int, _Windows]
+
+
+def _windows(items: list[tuple[str, str]], width: int) -> _Items:
+    """The windows of (item, text) pairs; items shorter than ``width`` words are one window whole."""
+    found: dict[int, list[_Windows]] = {}
+    said, size = [], 0
+    for number, (_, text) in enumerate(items):
         for block in words.blocks(pa.array([text]), words.ALPHANUMERIC):
             n = min(width, len(block.hashes))
-            for i, value in enumerate(words.ngrams(block.hashes, n) if n else ()):
-                found.setdefault(n, []).append((int(value), name, _words_of(block, i, i + n)))
-    return {n: _Windows(x) for n, x in found.items()}
+            if n:
+                ends = size + np.cumsum(block.ends - block.starts + 1) - 1
+                starts = ends - (block.ends - block.starts)
+                grams = words.ngrams(block.hashes, n)
+                numbers = np.full(len(grams), number, np.int32)
+                found.setdefault(n, []).append(_Windows(grams, numbers, starts[: len(grams)], ends[n - 1 :]))
+                said.append(b" ".join(_words_of(block, 0, len(block.hashes))))
+                size += len(said[-1]) + 1
+    windows = {}
+    for n, parts in found.items():
+        whole = [np.concatenate(x) for x in zip(*parts)]
+        order = np.argsort(whole[0], kind="stable")
+        windows[n] = _Windows(*(x[order] for x in whole))
+    return _Items([name for name, _ in items], b" ".join(said), windows)
 
 
 def _search(sent):
@@ -53,7 +73,8 @@ def _search(sent):
 
     def hits_of(block: words.Block) -> dict[int, list[dict]]:
         hits: dict[int, list[dict]] = {}
-        for n, known in sent.value.items():
+        names, text, windows = sent.value
+        for n, known in windows.items():
             grams = words.ngrams(block.hashes, n)
             place = np.minimum(np.searchsorted(known.hashes, grams), len(known.hashes) - 1)
             for i in np.flatnonzero(known.hashes[place] == grams).tolist():
@@ -61,11 +82,11 @@ def _search(sent):
                 first = int(block.edges[row])
                 if i + n > block.edges[row + 1]:
                     continue
-                said, at = _words_of(block, i, i + n), int(place[i])
+                said, at = b" ".join(_words_of(block, i, i + n)), int(place[i])
                 while at < len(known.hashes) and known.hashes[at] == grams[i]:
-                    if known.words[at] == said:
+                    if text[known.starts[at] : known.ends[at]] == said:
                         hits.setdefault(row, []).append(
-                            {"first": i - first, "last": i + n - first, "item": known.items[at]}
+                            {"first": i - first, "last": i + n - first, "item": names[known.items[at]]}
                             | {"start": int(block.starts[i]), "end": int(block.ends[i + n - 1])}
                         )
                     at += 1

@@ -29,14 +29,19 @@ NOTICES = (
     "terms of service",
     "terms of use",
 )
-#: The end of a sentence, perhaps within quotes or brackets, or an end of words in a script without full stops.
+#: The end of a sentence, perhaps within quotes or brackets.
 SENTENCE_END = r"""[.!?…:;。！？؟।]["'”’»)\]]*\s*$"""
 
+#: Letters of scripts that put no spaces between words and no full stops after sentences.
+UNSPACED = r"[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+#: So many of them make a line a sentence.
+UNSPACED_SENTENCE = 30
+
 #: Lines of fewer words are headings or menu entries unless they end like a sentence.
 SHORT_LINE = 8
 
 
-def line_fails(line: Column, symbol_percent: int = 10, notice_percent: int = 10) -> Column:
+def line_fails(line: Column, symbol_percent: int = 10, notice_percent: int = 30) -> Column:
     """Whether a line is a menu, a notice or junk, or is short and does not end like a sentence.
 
     A line is a notice if more than ``notice_percent`` of its words belong to phrases of notices.
@@ -48,7 +53,8 @@ def line_fails(line: Column, symbol_percent: int = 10, notice_percent: int = 10)
     phrases = F.regexp_extract_all(line, F.lit("(?i)" + "|".join(NOTICES)), F.lit(0))
     notice_words = F.regexp_count(F.array_join(phrases, " "), F.lit(rf"[^{BLANK}]+"))
     notice = 100 * notice_words > notice_percent * n_words
-    return ((n_words < SHORT_LINE) & ~line.rlike(SENTENCE_END)) | menu | littered | notice
+    unended = ~line.rlike(SENTENCE_END) & (F.regexp_count(line, F.lit(UNSPACED)) < UNSPACED_SENTENCE)
+    return ((n_words < SHORT_LINE) & unended) | menu | littered | notice
 
 
 def cleaned(docs: DataFrame, lost_percent: int = 50) -> DataFrame:
