@@ -182,7 +182,10 @@ def without_passages(hits: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFrame:
-    """``docs`` without its contaminated documents."""
+    """``docs`` without its contaminated documents.
+
+    All rows with the doc_id of a contaminated one go.  A row without a doc_id stays.
+    """
     return without(docs, contamination(benchmark_hits(docs, benchmark, width)).where("contaminated").select("doc_id"))
 
 

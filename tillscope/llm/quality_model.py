@@ -10,6 +10,7 @@ a sparse dot product.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -111,7 +112,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> np
     labels = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     labels = written(labels, "labels")
     share = min(1.0, max_rows / max(1, labels.count()))
-    drawn = labels.where(F.abs(F.xxhash64("doc_id") % 1_000_000) < int(share * 1_000_000))
+    drawn = labels.where(F.abs(F.xxhash64("doc_id") % 1_000_000) < math.ceil(share * 1_000_000))
     texts = docs.select("doc_id", "text").join(small_side(drawn, max_rows), "doc_id")
     texts = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, label int"
@@ -145,7 +146,10 @@ def _fitted(docs: DataFrame, labels: DataFrame) -> np.ndarray:
 
 
 def without_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that a model fitted on labels (doc_id, quality) finds poor."""
+    """``docs`` without those that a model fitted on labels (doc_id, quality) finds poor.
+
+    All rows with the doc_id of a poor one go.  A row without a doc_id stays.
+    """
     return without(docs, scores(docs, _fitted(docs, labels)).where("score < 0.5").select("doc_id"))
 
 

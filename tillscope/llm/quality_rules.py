@@ -84,9 +84,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     of ``docs`` named like one of these counts are replaced.
     """
     docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"[^{BLANK}]+"), F.lit(0))
-    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(f"[^{BLANK}]"))
-    told = docs.withColumn("_words", words).withColumn("_lines", lines)
+    text = F.col("_doc.text")
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^{BLANK}]+"), F.lit(0))
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{BLANK}]"))
+    told = docs.select(F.struct(*docs.columns).alias("_doc")).withColumn("_words", words).withColumn("_lines", lines)
     windows = F.sort_array(
         F.expr(
             "transform(slice(_words, 1, greatest(size(_words) - 2, 0)),"
@@ -94,10 +95,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         )
     )
     told = told.select(
-        *docs.columns,
+        "_doc",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        F.coalesce(F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")), F.lit(0)).cast("long").alias("n_symbols"),
+        F.coalesce(F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")), F.lit(0)).cast("long").alias("n_symbols"),
         F.coalesce(F.size("_lines") - F.size(F.array_distinct("_lines")), F.lit(0)).cast("long").alias("n_dup_lines"),
         windows.alias("_windows"),
     )
@@ -109,9 +110,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "aggregate(_repeated, struct(0L as n, -3 as last),"
         " (a, at) -> struct(a.n + least(3, at - a.last) as n, at as last), a -> a.n)"
     )
-    return (
-        told.withColumn("_repeated", repeated).withColumn("n_repeat_words", covered).drop("_windows", "_repeated")
-    )
+    told = told.withColumn("_repeated", repeated).withColumn("n_repeat_words", covered)
+    return told.select("_doc.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

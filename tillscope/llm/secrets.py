@@ -137,7 +137,7 @@ def secret_spans(docs: DataFrame, weights: list[float], threshold: float = 0.5)
     docs = docs.drop("spans")
     text = F.coalesce("text", F.lit(""))
     patterns = {"assign": NAMED_VALUE, "access": ACCESS_KEY, "hex": HEX, "random": LONG_STRING, **PARTS}
-    told = docs.withColumn("_text", text).select(
+    told = docs.select(F.struct(*docs.columns).alias("_doc"), text.alias("_text")).select(
         "*", *(F.regexp_extract_all("_text", F.lit(p), F.lit(0)).alias(f"_{k}") for k, p in patterns.items())
     )
     value = NAMED_VALUE.replace("\\", "\\\\").replace("'", "\\'")
@@ -146,14 +146,14 @@ def secret_spans(docs: DataFrame, weights: list[float], threshold: float = 0.5)
     odd = F.filter(judged, lambda x: randomness(x, weights) >= threshold)
     told = told.withColumn("_odd", odd)
     told = told.select(
-        *docs.columns,
+        "_doc",
         *(_located("_text", p, f"_{k}", k, kept.get(k, "true")).alias(f"_{k}") for k, p in patterns.items()),
     )
     told = told.withColumn("_spans", F.concat("_assign", "_access", "_hex"))
     for k in ("random", *PARTS):
         new = F.expr(f"filter(_{k}, r -> not exists(_spans, b -> b.start < r.end and r.start < b.end))")
         told = told.withColumn("_spans", F.concat("_spans", new))
-    return told.select(*docs.columns, F.sort_array("_spans").alias("spans"))
+    return told.select("_doc.*", F.sort_array("_spans").alias("spans"))
 
 
 def redacted(found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
