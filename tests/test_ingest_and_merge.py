@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import assert_same_rows
 from tests.fixtures import write_tables
+from tillscope.operators import merge
 from tillscope.operators.current import split_master, split_reports
 from tillscope.operators.merge import read_partitioned
 from tillscope.plans import ingest
@@ -152,3 +154,29 @@ def test_stream_reads_a_table_stored_as_one_folder(spark, scratch):
     layout = StreamLayout(f"{scratch}/job")
     run_stream(spark, read_report_stream(spark, table_path(folder, "store_day_reports")), layout, day_table_handler)
     assert read_day_table(spark, layout).count() == 20
+
+
+def test_merge_interrupted_while_replacing_can_be_run_again(spark, data_root, scratch, monkeypatch):
+    """The first attempt dies when a single row of the rewritten partitions is in place."""
+    reports = read_store_day_reports(spark, f"{data_root}/sf0.001/store_day_reports.parquet")
+    first, later = reports.where("report_id % 3 != 0"), reports.where("report_id % 3 = 0")
+    tables = [f"{scratch}/{name}/day_table" for name in ("whole", "interrupted")]
+    for table in tables:
+        ingest.merge_reports(spark, table, first)
+    ingest.merge_reports(spark, tables[0], later)
+
+    replace = merge.replace_partitions
+
+    def die(df, path):
+        replace(df.where("date_month = '2014-03'").limit(1), path)
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merge, "replace_partitions", die)
+        with pytest.raises(RuntimeError):
+            ingest.merge_reports(spark, tables[1], later)
+    broken = read_partitioned(spark, tables[1], ingest.day_table_schema(False)).count()
+    ingest.merge_reports(spark, tables[1], later)
+    whole, mended = (read_partitioned(spark, t, ingest.day_table_schema(False)).collect() for t in tables)
+    assert broken < len(whole)
+    assert_same_rows(mended, whole)

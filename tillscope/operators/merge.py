@@ -16,9 +16,10 @@ of small slices, not whole months:
 Because step 3 keeps the maximum by the order columns, merging a batch twice,
 or its pieces in any order, gives the same table.  The staging copy makes the
 overwrite safe: the partitions being replaced are never read by the job that
-replaces them.  A caller that names the staging folder after its batch (as the
-streaming jobs do with the batch id) can redo an interrupted merge from the
-complete staging copy instead of from a half-replaced table.
+replaces them.  The staging folder is named after the batch: streaming jobs use the
+batch id, and other merges a digest of the rows.  A merge that was interrupted while
+it replaced partitions therefore finds its complete copy when it is run again, and
+merges it with what is left of the table.
 
 The bucket count is a property of a table: pick it so one (month, bucket)
 partition stays a comfortable task size (for example a few hundred buckets for
@@ -28,6 +29,7 @@ count.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -118,13 +120,16 @@ def replace_partitions(df: DataFrame, path: str) -> None:
     _write(df, path, dynamic=True)
 
 
-def touched_partitions(df: DataFrame) -> list[tuple[str, int]]:
-    """The (month, bucket) pairs present in ``df``.
+def touched_partitions(df: DataFrame) -> tuple[list[tuple[str, int]], str]:
+    """The (month, bucket) pairs present in ``df``, and a digest of its rows.
 
-    A distinct over two projected columns, bounded by months times buckets,
-    fetched to plan the rewrite.
+    The pairs are bounded by months times buckets and fetched to plan the rewrite.
+    The digest does not depend on the order of the rows.
     """
-    return [(r[0], r[1]) for r in df.select(*PARTITION_COLUMNS).distinct().collect()]
+    rows = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    found = df.groupBy(*PARTITION_COLUMNS).agg(F.count("*"), rows).collect()
+    digest = hashlib.sha256(repr(sorted(map(tuple, found))).encode()).hexdigest()
+    return sorted((r[0], r[1]) for r in found), digest[:32]
 
 
 def restrict_to(spark: SparkSession, df: DataFrame, touched: list[tuple[str, int]]) -> DataFrame:
@@ -156,27 +161,25 @@ def upsert_partitions(
 
     ``updates`` has the table's columns, perhaps several rows per key, without
     the partition columns, which are derived from ``date_col`` and ``bucket_col``.  ``staging`` names the
-    staging folder (a fresh one when not given).  A complete staging copy left
-    by an interrupted earlier attempt is reused as is; one written by this
-    call is removed once the partitions are replaced.
+    staging folder (by default after the rows of the batch).  A complete copy that an
+    interrupted attempt left there is merged too, since the table may have lost rows that
+    it holds.  The copy written by this call is removed once the partitions are replaced.
     """
     staged_updates = with_partitions(updates, date_col, bucket_col, buckets)
     schema = staged_updates.schema
-    touched = touched_partitions(staged_updates)
+    touched, digest = touched_partitions(staged_updates)
     if not touched:
         return []
     if staging is None:
-        staging = f"{table.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    created = not path_exists(spark, f"{staging}/_SUCCESS")
-    if created:
-        if path_exists(spark, table):
-            current = restrict_to(spark, spark.read.schema(schema).parquet(table), touched)
-            combined = current.unionByName(staged_updates)
-        else:
-            combined = staged_updates
-        merged = latest_per_key(combined, [*keys, *PARTITION_COLUMNS], order)
-        write_partitioned(merged.select(*schema.names), staging)
+        staging = f"{table.rstrip('/')}_staging/{digest}"
+    combined = staged_updates
+    if path_exists(spark, table):
+        combined = restrict_to(spark, spark.read.schema(schema).parquet(table), touched).unionByName(combined)
+    if path_exists(spark, f"{staging}/_SUCCESS"):
+        combined = combined.unionByName(spark.read.schema(schema).parquet(staging))
+        staging = f"{staging}-{uuid.uuid4().hex}"
+    merged = latest_per_key(combined, [*keys, *PARTITION_COLUMNS], order)
+    write_partitioned(merged.select(*schema.names), staging)
     replace_partitions(spark.read.schema(schema).parquet(staging).select(*schema.names), table)
-    if created:
-        remove_own_folder(spark, staging)
-    return sorted(touched)
+    remove_own_folder(spark, staging)
+    return touched
