@@ -25,17 +25,16 @@ KINDS = ("assign", "access", "hex", "random")
 #: What the character models judge: unbroken strings of 20 characters or more.
 LONG_STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: Their parts of 20 characters or more: between slashes and equals signs, and between any signs.
-PARTS = {
-    "part": r"(?<![A-Za-z0-9+_-])[A-Za-z0-9+_-]{20,}",
-    "piece": r"(?<![A-Za-z0-9])[A-Za-z0-9]{20,}",
-}
+PARTS = (r"(?<![A-Za-z0-9+_-])[A-Za-z0-9+_-]{20,}", r"(?<![A-Za-z0-9])[A-Za-z0-9]{20,}")
+#: Strings between cuts that are long enough for the shortest secret, a token of 8 characters.
+UNBROKEN = r"[^\n]{14,}"
 
 #: The models know the characters from "+" to "z".
 FIRST, LETTERS = ord("+"), ord("z") - ord("+") + 1
 #: Documents whose words make the ordinary identifiers, and random strings of each form.
 TRAINING_DOCUMENTS = 2_000
 TRAINING_STRINGS = 2_000
-SPANS = "array<struct<start: int, kind: int, end: int>>"
+MATCHES = "array<struct<start: int, kind: int, end: int, m: string>>"
 
 
 def labelled_samples(docs: DataFrame, max_docs: int = TRAINING_DOCUMENTS, strings: int = TRAINING_STRINGS) -> DataFrame:
@@ -110,20 +109,90 @@ def randomness(text: Column, weights: list[float]) -> Column:
     return total / (1000.0 * F.greatest(F.length(text) - 1, F.lit(1)))
 
 
-def _located(text: str, pattern: str, found: str, kind: str, kept: str) -> Column:
-    """Spans of the matches ``found`` of a pattern for which ``kept`` holds.
+def _cut(text: Column) -> Column:
+    """``text`` with a newline for every character that no secret can hold.
 
-    The text between the matches gives their places.
+    Quotes and spaces belong to a secret only beside a colon, an equals sign or another space.
     """
-    pattern = pattern.replace("\\", "\\\\").replace("'", "\\'")
-    return F.expr(
-        f"""if(size({found}) = 0, cast(array() as {SPANS}), aggregate(
-            zip_with({found}, slice(split({text}, '{pattern}'), 1, size({found})), (m, gap) -> struct(m, length(gap) as gap)),
-            named_struct('at', 0, 'spans', cast(array() as {SPANS})),
-            (a, x) -> named_struct('at', a.at + x.gap + length(x.m), 'spans', if({kept.format("x.m")}, concat(a.spans, array(
-                named_struct('start', a.at + x.gap, 'kind', {KINDS.index(kind if kind in KINDS else "random")}, 'end', a.at + x.gap + length(x.m)))), a.spans)),
-            a -> a.spans))"""
+    return F.regexp_replace(text, r"""[^A-Za-z0-9+/_.=:"'\x20-]|(?<![\x20:=])["'\x20](?![\x20:=])""", "\n")
+
+
+def _blocks(items: Column) -> Column:
+    """A long array in parts.
+
+    Adding to an array or a text copies it; done part by part, that stays cheap.
+    """
+    length = F.ceil(F.sqrt(F.size(items))).cast("int")
+    parts = F.transform(F.sequence(F.lit(1), F.size(items), length), lambda i: F.slice(items, i, length))
+    return F.when(F.size(items) > 0, parts).otherwise(F.array())
+
+
+def _starts(steps: Column) -> Column:
+    """Start of each string of a text, given (gap, size): its length and that of the gap before it."""
+    within = F.transform(
+        _blocks(steps),
+        lambda block: F.aggregate(
+            block,
+            F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")),
+            lambda a, x: F.struct(
+                (a["at"] + x["gap"] + x["size"]).alias("at"),
+                F.concat(a["starts"], F.array(a["at"] + x["gap"])).alias("starts"),
+            ),
+        ),
+    )
+    return F.aggregate(
+        within,
+        F.struct(F.lit(0).alias("at"), F.array().cast("array<array<int>>").alias("blocks")),
+        lambda a, x: F.struct(
+            (a["at"] + x["at"]).alias("at"),
+            F.concat(a["blocks"], F.array(F.transform(x["starts"], lambda s: s + a["at"]))).alias("blocks"),
+        ),
+        lambda a: F.flatten(a["blocks"]),
+    )
+
+
+def _located(text: Column, pattern: str, kind: str) -> Column:
+    """Spans and texts of all matches of a pattern; the text between them gives their places."""
+    empty = F.lit(None).cast(MATCHES)
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pairs = F.zip_with(found, F.split(text, pattern), lambda m, gap: F.struct(m.alias("m"), F.length(gap).alias("gap")))
+    every = F.aggregate(
+        F.filter(pairs, lambda x: x["m"].isNotNull()),
+        F.struct(F.lit(0).alias("at"), F.array().cast(MATCHES).alias("spans")),
+        lambda a, x: F.struct(
+            (a["at"] + x["gap"] + F.length(x["m"])).alias("at"),
+            F.concat(
+                a["spans"],
+                F.array(
+                    F.struct(
+                        (a["at"] + x["gap"]).alias("start"),
+                        F.lit(KINDS.index(kind)).alias("kind"),
+                        (a["at"] + x["gap"] + F.length(x["m"])).alias("end"),
+                        x["m"].alias("m"),
+                    )
+                ),
+            ).alias("spans"),
+        ),
+        lambda a: a["spans"],
     )
+    return F.coalesce(F.when(text.rlike(pattern), every).otherwise(empty), F.array().cast(MATCHES))
+
+
+def _spans_of(string: Column, weights: list[float], threshold: float) -> Column:
+    """Spans in one string without a cut, those of known forms before random ones."""
+    assigned = F.filter(
+        _located(string, NAMED_VALUE, "assign"), lambda x: F.length(F.regexp_extract(x["m"], NAMED_VALUE, 1)) >= 8
+    )
+    spans = F.concat(assigned, _located(string, ACCESS_KEY, "access"), _located(string, HEX, "hex"))
+    for pattern in (LONG_STRING, *PARTS):
+
+        def with_random(held: Column) -> Column:
+            free = lambda r: ~F.exists(held, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))
+            new = F.filter(_located(string, pattern, "random"), free)
+            return F.concat(held, F.filter(new, lambda r: randomness(r["m"], weights) >= threshold))
+
+        spans = F.get(F.transform(F.array(spans), with_random), F.lit(0))
+    return spans
 
 
 def secret_spans(docs: DataFrame, weights: list[float], threshold: float = 0.5) -> DataFrame:
@@ -133,42 +202,62 @@ def secret_spans(docs: DataFrame, weights: list[float], threshold: float = 0.5)
     characters, ordered by start and kind.  Random strings inside or across spans
     of the other kinds are not given again, nor are parts of random strings.  A null or empty text has no spans.  A
     column ``spans`` that ``docs`` may have is replaced.
+
+    Secrets are looked for in each unbroken string by itself, so the work grows with
+    the text however many secrets it has.
     """
     docs = docs.drop("spans")
-    text = F.coalesce("text", F.lit(""))
-    patterns = {"assign": NAMED_VALUE, "access": ACCESS_KEY, "hex": HEX, "random": LONG_STRING, **PARTS}
-    told = docs.select(F.struct(*docs.columns).alias("_doc"), text.alias("_text")).select(
-        "*", *(F.regexp_extract_all("_text", F.lit(p), F.lit(0)).alias(f"_{k}") for k, p in patterns.items())
-    )
-    value = NAMED_VALUE.replace("\\", "\\\\").replace("'", "\\'")
-    kept = {"assign": f"length(regexp_extract({{}}, '{value}', 1)) >= 8", **dict.fromkeys(["random", *PARTS], "array_contains(_odd, {})")}
-    judged = F.array_distinct(F.concat("_random", *(f"_{k}" for k in PARTS)))
-    odd = F.filter(judged, lambda x: randomness(x, weights) >= threshold)
-    told = told.withColumn("_odd", odd)
+    told = docs.select(F.struct(*docs.columns).alias("_doc"), _cut(F.coalesce("text", F.lit(""))).alias("_text"))
     told = told.select(
         "_doc",
-        *(_located("_text", p, f"_{k}", k, kept.get(k, "true")).alias(f"_{k}") for k, p in patterns.items()),
+        F.regexp_extract_all("_text", F.lit(UNBROKEN), F.lit(0)).alias("_strings"),
+        F.transform(F.split("_text", UNBROKEN), F.length).alias("_gaps"),
     )
-    told = told.withColumn("_spans", F.concat("_assign", "_access", "_hex"))
-    for k in ("random", *PARTS):
-        new = F.expr(f"filter(_{k}, r -> not exists(_spans, b -> b.start < r.end and r.start < b.end))")
-        told = told.withColumn("_spans", F.concat("_spans", new))
-    return told.select("_doc.*", F.sort_array("_spans").alias("spans"))
+    steps = F.transform("_strings", lambda s, i: F.struct(F.get("_gaps", i).alias("gap"), F.length(s).alias("size")))
+    told = told.select("_doc", "_strings", steps.alias("_steps")).select("*", _starts(F.col("_steps")).alias("_starts"))
+    moved = F.zip_with(
+        "_strings",
+        "_starts",
+        lambda string, at: F.transform(
+            _spans_of(string, weights, threshold),
+            lambda s: F.struct((s["start"] + at).alias("start"), s["kind"].alias("kind"), (s["end"] + at).alias("end")),
+        ),
+    )
+    return told.select("_doc.*", F.sort_array(F.flatten(moved)).alias("spans"))
 
 
 def redacted(found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """The rows of ``secret_spans`` with a mark in place of every secret, and without ``spans``."""
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    """The rows of ``secret_spans`` with a mark in place of every secret, and without ``spans``.
+
+    Spans that overlap have one mark.
+    """
+
+    def block_redacted(done: Column, block: Column) -> Column:
+        """The text up to the last end of a block; its part of the text is taken out once."""
+        part = F.substring("text", done["at"] + 1, F.array_max(block["end"]) - done["at"])
+        return F.aggregate(
+            block,
+            F.struct(F.lit("").alias("text"), done["at"].alias("at"), part.alias("part")),
+            lambda a, s: F.struct(
+                F.when(s["start"] < a["at"], a["text"])
+                .otherwise(
+                    F.concat(
+                        a["text"],
+                        F.substring(a["part"], a["at"] - done["at"] + 1, s["start"] - a["at"]),
+                        F.lit(mark),
+                    )
+                )
+                .alias("text"),
+                F.greatest(a["at"], s["end"]).alias("at"),
+                a["part"].alias("part"),
+            ),
+            lambda a: F.struct(F.concat(done["text"], a["text"]).alias("text"), a["at"].alias("at")),
+        )
+
     text = F.aggregate(
-        "spans",
-        start,
-        lambda a, s: F.struct(
-            F.when(s["end"] <= a["at"], a["text"])
-            .when(s["start"] < a["at"], a["text"])
-            .otherwise(F.concat(a["text"], F.substring("text", a["at"] + 1, s["start"] - a["at"]), F.lit(mark)))
-            .alias("text"),
-            F.greatest(a["at"], s["end"]).alias("at"),
-        ),
+        _blocks(F.col("spans")),
+        F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
+        block_redacted,
         lambda a: F.concat(a["text"], F.substring("text", a["at"] + 1, F.length("text"))),
     )
     return found.withColumn("text", F.when(F.size("spans") > 0, text).otherwise(F.col("text"))).drop("spans")
