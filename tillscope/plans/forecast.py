@@ -25,6 +25,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,17 +54,25 @@ def _model_rows(p: DataFrame) -> DataFrame:
 
 
 def split_period(spark: SparkSession, data_dir: str, holdout_days: int = HOLDOUT_DAYS) -> tuple[DataFrame, DataFrame, dt.date]:
-    """(training rows, evaluation rows, first evaluation date) of the panel.
+    """(training rows, evaluation rows, first evaluation date) of the panel."""
+    return split_rows(checkpointed_rows(panel(spark, data_dir, MODEL_MEASURES)), holdout_days)
 
-    The model columns of the panel are checkpointed once to the shared
-    checkpoint folder: fitting and scoring read them several times, and each
-    read would otherwise resolve the whole report feed again.
+
+def checkpointed_rows(p: DataFrame) -> DataFrame:
+    """The model columns of a panel, checkpointed once to the shared checkpoint folder.
+
+    Fitting and scoring read them several times, and each read would otherwise
+    resolve the whole report feed again.
     """
-    shared_dir(spark)
-    p = _model_rows(panel(spark, data_dir, MODEL_MEASURES)).checkpoint()
-    last = p.agg(F.max("Date")).first()[0] or dt.date(1970, 3, 1)  # any date splits an empty panel
+    shared_dir(p.sparkSession)
+    return _model_rows(p).checkpoint()
+
+
+def split_rows(rows: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> tuple[DataFrame, DataFrame, dt.date]:
+    """(rows before the last ``holdout_days`` days, rows of these days, their first date)."""
+    last = rows.agg(F.max("Date")).first()[0] or dt.date(1970, 3, 1)  # any date splits an empty panel
     cut = last - dt.timedelta(days=holdout_days - 1)
-    return p.where(F.col("Date") < F.lit(cut)), p.where(F.col("Date") >= F.lit(cut)), cut
+    return rows.where(F.col("Date") < F.lit(cut)), rows.where(F.col("Date") >= F.lit(cut)), cut
 
 
 def _of_types(table: DataFrame) -> DataFrame:
@@ -154,6 +165,11 @@ def smape_terms(df: DataFrame, actual: str = "Sales", forecast: str = "forecast"
     return open_days(df).where(F.col(actual).isNotNull()).withColumn("_smape", term)
 
 
+def overall_smape(scored: DataFrame) -> float | None:
+    """sMAPE (percent) over all scored days; None if there are none."""
+    return smape_terms(scored).agg(F.avg("_smape") * 100).first()[0]
+
+
 def smape_report(scored: DataFrame, model_name: str) -> DataFrame:
     """sMAPE (percent) per store and over all store-days, with the number of days scored."""
     terms = smape_terms(scored)
@@ -243,6 +259,30 @@ def _tree_features(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     return out.withColumn("StoreType", F.coalesce("StoreType", F.lit("?")))
 
 
+def tree_examples(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
+    """Open days with the features of the trees and what they learn: sales relative to the store's level.
+
+    Fitting passes over them many times, so they are checkpointed to the shared folder.
+    """
+    ratio = F.coalesce(F.try_divide(F.col("Sales").cast("double"), F.col("level")), F.lit(1.0))
+    features = _tree_features(model, open_days(rows).where(F.col("Sales").isNotNull()))
+    return features.withColumn("_target", ratio).checkpoint()
+
+
+def fit_trees(examples: DataFrame, depth: int, iterations: int) -> PipelineModel:
+    """Gradient-boosted trees, one model for all stores."""
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_ix" for c in CATEGORICAL], outputCol="features")
+    trees = GBTRegressor(labelCol="_target", featuresCol="features", maxDepth=depth, maxIter=iterations, seed=7)
+    return Pipeline(stages=[*indexers, assembler, trees]).fit(examples)
+
+
+def predict_trees(fitted: PipelineModel, model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
+    """Rows with a ``forecast`` column; 0 on closed days."""
+    forecast = F.when(F.col("Open") == 1, F.greatest(F.col("prediction") * F.col("level"), F.lit(0.0))).otherwise(0.0)
+    return fitted.transform(_tree_features(model, rows)).withColumn("forecast", forecast)
+
+
 def forecast_model_comparison(
     spark: SparkSession,
     data_dir: str,
@@ -258,69 +298,39 @@ def forecast_model_comparison(
     learn the ratio of sales to the store level on open days, so one model
     serves all stores.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
-
     train, test, cut = split_period(spark, data_dir)
     val_cut = cut - dt.timedelta(days=validation_days)
     fit_part = train.where(F.col("Date") < F.lit(val_cut))
     val_part = train.where(F.col("Date") >= F.lit(val_cut))
 
-    def overall(scored: DataFrame) -> float:
-        return smape_terms(scored).agg(F.avg("_smape") * 100).first()[0]
-
     results = []
     windows = {"all_history": None, "last_365_days": 365}
     best_window, best_val = None, None
     for label, days in windows.items():
         part = fit_part if days is None else fit_part.where(F.col("Date") >= F.lit(val_cut - dt.timedelta(days=days)))
-        score = overall(predict_baseline(fit_baseline(part), val_part))
+        score = overall_smape(predict_baseline(fit_baseline(part), val_part))
         if best_val is None or score < best_val:
             best_window, best_val = label, score
     days = windows[best_window]
     final_train = train if days is None else train.where(F.col("Date") >= F.lit(cut - dt.timedelta(days=days)))
     base_model = fit_baseline(final_train)
-    results.append(("seasonal_baseline", f"window={best_window}", best_val, overall(predict_baseline(base_model, test))))
-
-    def tree_pipeline(depth: int, iters: int) -> Pipeline:
-        indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-        assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_ix" for c in CATEGORICAL], outputCol="features")
-        gbt = GBTRegressor(labelCol="_target", featuresCol="features", maxDepth=depth, maxIter=iters, seed=7)
-        return Pipeline(stages=[*indexers, assembler, gbt])
-
-    def tree_rows(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
-        feats = _tree_features(model, rows)
-        return feats.withColumn(
-            "_target", F.coalesce(F.try_divide(F.col("Sales").cast("double"), F.col("level")), F.lit(1.0))
-        )
-
-    def tree_score(fitted, model: dict[str, DataFrame], rows: DataFrame) -> float:
-        pred = fitted.transform(tree_rows(model, rows))
-        pred = pred.withColumn(
-            "forecast", F.when(F.col("Open") == 1, F.col("prediction") * F.col("level")).otherwise(0.0)
-        )
-        return overall(pred)
+    results.append(("seasonal_baseline", f"window={best_window}", best_val, overall_smape(predict_baseline(base_model, test))))
 
-    # Tree fitting passes over its input many times; checkpointing the feature
-    # rows to the shared checkpoint folder cuts their lineage back to the panel.
     fit_model = fit_baseline(fit_part)
-    learn = open_days(tree_rows(fit_model, fit_part)).where(F.col("Sales").isNotNull()).checkpoint()
+    learn = tree_examples(fit_model, fit_part)
     best_params, best_tree_val = None, None
     for depth, iters in grid:
-        fitted = tree_pipeline(depth, iters).fit(learn)
-        score = tree_score(fitted, fit_model, val_part)
+        score = overall_smape(predict_trees(fit_trees(learn, depth, iters), fit_model, val_part))
         if best_tree_val is None or score < best_tree_val:
             best_params, best_tree_val = (depth, iters), score
     full_model = fit_baseline(train)
-    full_learn = open_days(tree_rows(full_model, train)).where(F.col("Sales").isNotNull()).checkpoint()
-    fitted = tree_pipeline(*best_params).fit(full_learn)
+    fitted = fit_trees(tree_examples(full_model, train), *best_params)
     results.append(
         (
             "gradient_boosted_trees",
             f"maxDepth={best_params[0]},maxIter={best_params[1]}",
             best_tree_val,
-            tree_score(fitted, full_model, test),
+            overall_smape(predict_trees(fitted, full_model, test)),
         )
     )
     return spark.createDataFrame(
