@@ -28,6 +28,8 @@ UNKNOWN_PENALTY = 10.0
 RANK_OFFSET = 30
 #: Words whose count a task remembers; beyond this it starts anew.
 REMEMBERED = 300_000
+#: So many words or fewer are finished one by one, in blocks of so many characters.
+FEW, BLOCK = 64, 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,10 +80,45 @@ def read_pieces(model_file: str) -> Pieces:
     return pieces(chances_of_ranks([model.id_to_piece(i) for i in ordinary]))
 
 
+def _rest(codes: np.ndarray, start: int, best: list[float], number: list[int], known: Pieces) -> int:
+    """Number of pieces of one string, given the scores and numbers of pieces up to its character ``start``.
+
+    All places are looked up at once, a block of the string at a time.
+    """
+    longest = max(known.by_length, default=1)
+    for at in range(start, len(codes), BLOCK):
+        best, number = best[-longest:], number[-longest:]
+        done = len(best) - 1
+        part = codes[at - done : at + BLOCK]
+        window, found = np.zeros(len(part), np.uint64), []
+        for length in range(1, min(longest, len(part)) + 1):
+            window = window[: len(part) - length + 1] * _BASE + part[length - 1 :]
+            if length in known.by_length:
+                keys, values = known.by_length[length]
+                place = np.minimum(np.searchsorted(keys, window), len(keys) - 1)
+                begins = np.flatnonzero(keys[place] == window)
+                begins = begins[begins + length > done]
+                found.append((begins + length, begins, values[place[begins]]))
+        ends, begins, values = (np.concatenate(x) for x in zip(*found)) if found else np.zeros((3, 0))
+        order = np.argsort(ends, kind="stable")
+        limits = np.searchsorted(ends[order], np.arange(done + 1, len(part) + 2)).tolist()
+        begins, values = begins[order].tolist(), values[order].tolist()
+        for first, last in zip(limits[:-1], limits[1:]):
+            score, count = best[-1] + known.unknown, number[-1] + 1
+            for i in range(first, last):
+                other = best[begins[i]] + values[i]
+                if other >= score:
+                    score, count = other, number[begins[i]] + 1
+            best.append(score)
+            number.append(count)
+    return number[-1]
+
+
 def piece_counts(words: list[str], known: Pieces) -> np.ndarray:
     """Number of pieces in the best cut of each word; of equal cuts, that with the longest last piece.
 
-    A character that no piece covers is a piece of its own.
+    A character that no piece covers is a piece of its own.  Once few words are left,
+    each is finished by itself: at that depth they hardly share a prefix.
     """
     data = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     lengths = np.array([len(x) for x in words], np.int64)
@@ -93,6 +130,16 @@ def piece_counts(words: list[str], known: Pieces) -> np.ndarray:
     longest, depth = max(known.by_length, default=1), 0
     powers = np.cumprod(np.append(np.uint64(1), np.full(longest, _BASE)), dtype=np.uint64)
     while len(active):
+        if depth >= longest and len(active) <= FEW:
+            for i in active:
+                at, best, number = node[i], [], []
+                for parent, _, scores, numbers in reversed(levels):
+                    best.append(float(scores[at]))
+                    number.append(int(numbers[at]))
+                    at = parent[at]
+                codes = (data[begins[i] : begins[i] + lengths[i]] + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+                counts[i] = _rest(codes, depth, best[::-1], number[::-1], known)
+            break
         letters = data[begins[active] + depth]
         pairs, node_of = np.unique(node[active] * (1 << 21) + letters.astype(np.int64), return_inverse=True)
         depth += 1
