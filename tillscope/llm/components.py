@@ -3,8 +3,8 @@
 A *large star* step points every larger neighbour of a node at the smallest
 node it knows; a *small star* step does so for the smaller neighbours.  They
 repeat until nothing changes, which takes a number of steps that grows with the
-logarithm of the longest path.  Every step is an aggregation and a join, so no
-node's neighbours ever meet in one task.
+logarithm of the longest path.  Every step is an aggregation and a join; adaptive
+execution can split the join for a node with very many neighbours.
 """
 
 from __future__ import annotations
