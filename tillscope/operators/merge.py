@@ -97,27 +97,28 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path).drop(*PARTITION_COLUMNS)
 
 
-def _write(df: DataFrame, path: str, dynamic: bool) -> None:
+def _write(df: DataFrame, path: str, dynamic: bool, together: bool) -> None:
     # Rebalancing brings the rows of a partition together, and adaptive execution
     # splits a large partition into several tasks and files.
-    writer = (
-        df.hint("rebalance", *map(F.col, PARTITION_COLUMNS))
-        .write.mode("overwrite")
-        .partitionBy(*PARTITION_COLUMNS)
-    )
+    if not together:
+        df = df.hint("rebalance", *map(F.col, PARTITION_COLUMNS))
+    writer = df.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str) -> None:
-    """Write ``df`` (with its partition columns) as a new partitioned table."""
-    _write(df, path, dynamic=False)
+def write_partitioned(df: DataFrame, path: str, together: bool = False) -> None:
+    """Write ``df`` (with its partition columns) as a new partitioned table.
+
+    ``together`` says that few tasks share the rows of a partition already, which saves a shuffle.
+    """
+    _write(df, path, dynamic=False, together=together)
 
 
-def replace_partitions(df: DataFrame, path: str) -> None:
-    """Replace exactly the partitions present in ``df`` (others are kept)."""
-    _write(df, path, dynamic=True)
+def replace_partitions(df: DataFrame, path: str, together: bool = True) -> None:
+    """Replace exactly the partitions present in ``df`` (others are kept); ``together`` as above."""
+    _write(df, path, dynamic=True, together=together)
 
 
 def touched_partitions(df: DataFrame) -> tuple[list[tuple[str, int]], str]:
@@ -178,8 +179,8 @@ def upsert_partitions(
     if path_exists(spark, f"{staging}/_SUCCESS"):
         combined = combined.unionByName(spark.read.schema(schema).parquet(staging))
         staging = f"{staging}-{uuid.uuid4().hex}"
-    merged = latest_per_key(combined, [*keys, *PARTITION_COLUMNS], order)
-    write_partitioned(merged.select(*schema.names), staging)
+    merged = latest_per_key(combined, [*PARTITION_COLUMNS, *keys], order, by_range=True)
+    write_partitioned(merged.select(*schema.names), staging, together=True)
     replace_partitions(spark.read.schema(schema).parquet(staging).select(*schema.names), table)
     remove_own_folder(spark, staging)
     return touched

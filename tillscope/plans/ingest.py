@@ -22,6 +22,7 @@ from tillscope.operators.current import (
 )
 from tillscope.operators.merge import (
     DEFAULT_BUCKETS,
+    PARTITION_COLUMNS,
     PARTITION_FIELDS,
     read_partitioned,
     upsert_partitions,
@@ -69,12 +70,21 @@ def day_table_schema(with_count: bool) -> T.StructType:
 DAY_TABLE_COLUMNS = [f.name for f in day_table_schema(False).fields if f not in PARTITION_FIELDS]
 
 
-def resolve_day_rows(reports: DataFrame, with_count: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(day rows in the day table's column order, quarantined reports)."""
+def resolve_day_rows(
+    reports: DataFrame, with_count: bool = True, buckets: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(day rows in the day table's column order, quarantined reports).
+
+    With ``buckets`` the day rows also have their partition columns and are dealt out
+    by them, ready to be written.
+    """
     valid, quarantine = split_reports(reports)
-    days = current_day_rows(valid, with_count=with_count)
+    places = []
+    if buckets is not None:
+        valid, places = with_partitions(valid, "Date", "Store", buckets), PARTITION_COLUMNS
+    days = current_day_rows(valid, with_count=with_count, partition_columns=places)
     cols = DAY_TABLE_COLUMNS + (["n_reports"] if with_count else [])
-    return days.select(*cols), quarantine
+    return days.select(*cols, *places), quarantine
 
 
 def write_day_table(
@@ -85,9 +95,9 @@ def write_day_table(
     The table is partitioned by month and by ``buckets`` hash buckets of Store.
     """
     reports = read_store_day_reports(spark, reports_path)
-    days, quarantine = resolve_day_rows(reports, with_count=True)
+    days, quarantine = resolve_day_rows(reports, with_count=True, buckets=buckets)
     result = IngestResult(table=f"{out_dir}/day_table", quarantine=f"{out_dir}/report_quarantine")
-    write_partitioned(with_partitions(days, "Date", "Store", buckets), result.table)
+    write_partitioned(days, result.table, together=True)
     quarantine.write.mode("overwrite").parquet(result.quarantine)
     return result
 
@@ -151,8 +161,8 @@ def upsert_store_days_frame(
     earlier = reports.where(F.col("received_at") < ts)
     later = reports.where(F.col("received_at") >= ts)
     table = f"{new_run_dir(spark, 'upsert_store_days')}/day_table"
-    days, _ = resolve_day_rows(earlier, with_count=False)
-    write_partitioned(with_partitions(days, "Date", "Store"), table)
+    days, _ = resolve_day_rows(earlier, with_count=False, buckets=DEFAULT_BUCKETS)
+    write_partitioned(days, table, together=True)
     merge_reports(spark, table, later)
     if repeat:
         merge_reports(spark, table, later)
