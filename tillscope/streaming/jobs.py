@@ -37,7 +37,7 @@ from tillscope.operators.merge import (
     with_partitions,
 )
 from tillscope.plans.ingest import day_table_schema, merge_reports
-from tillscope.plans.panel import PANEL_COLUMNS, build_panel
+from tillscope.plans.panel import PANEL_COLUMNS, build_panel, sent_if_few
 from tillscope.sources import REPORT_SCHEMA
 
 
@@ -149,19 +149,22 @@ def monthly_sales_handler(spark: SparkSession, layout: StreamLayout, batch: Data
         F.coalesce(F.sum("Sales"), F.lit(0)).cast("bigint").alias("total_sales"),
         F.count(F.when(F.col("Open") == 1, 1)).alias("n_open_days"),
     )
-    replace_partitions(monthly, layout.table("monthly_store_sales"))
+    replace_partitions(monthly, layout.table("monthly_store_sales"), together=False)
 
 
 def sales_panel_handler_for(stores: DataFrame):
     """Handler that keeps the panel current, joining merged days to ``stores``."""
+    store_rows, sent = sent_if_few(stores)
 
     def handler(spark: SparkSession, layout: StreamLayout, batch: DataFrame, batch_id: int) -> None:
         touched = _merge_day_batch(spark, layout, batch, batch_id)
         if not touched:
             return
         days = _touched_days(spark, layout, touched)
-        rows = build_panel(days.drop(*PARTITION_COLUMNS), stores)
-        replace_partitions(with_partitions(rows, "Date", "Store", layout.buckets), layout.table("sales_panel"))
+        rows = with_partitions(
+            build_panel(days.drop(*PARTITION_COLUMNS), store_rows), "Date", "Store", layout.buckets
+        )
+        replace_partitions(rows, layout.table("sales_panel"), together=sent)
 
     return handler
 
@@ -211,7 +214,7 @@ def lateness_handler(spark: SparkSession, layout: StreamLayout, batch: DataFrame
         F.count(F.when(F.col("_lag") > 1, 1)).alias("n_late"),
         F.max("_lag").cast("int").alias("max_lag_days"),
     )
-    replace_partitions(parts, layout.table("report_lateness"))
+    replace_partitions(parts, layout.table("report_lateness"), together=False)
 
 
 # ---------------------------------------------------------------- results
