@@ -2,17 +2,25 @@
 
 Profiles are computed with one aggregation over all columns and then turned
 into one row per column with ``inline``, so a table is scanned once however
-many columns it has.
+many columns it has.  Distinct values are counted column by column, and each
+count reads its own column only.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Distinct values of a column that a task can easily remember.
+MANY_VALUES = 200_000
+# Tasks that share the rows of a frequent value.
+SPREAD = 16
+
+
 def _column_rows(fields: Sequence[Column]) -> Column:
     return F.inline(F.array(*fields))
 
@@ -39,24 +47,39 @@ def profile(df: DataFrame) -> DataFrame:
     return counts.select(_column_rows(rows))
 
 
-def null_counts(df: DataFrame) -> DataFrame:
-    """One row per column: position, name, table rows, nulls and distinct non-null values."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    counts = df.agg(*aggs)
+def _distinct_values(df: DataFrame, column: str, many: bool) -> DataFrame:
+    """One row with the exact number of distinct non-null values of ``column``.
+
+    A task that meets ``many`` values would have to remember most of its rows.  They are
+    dealt out by value to small tasks first, and those of a frequent value to several.
+    """
+    values = df.select(column).where(F.col(column).isNotNull())
+    if many:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        values = values.repartition(partitions, F.col(column), F.spark_partition_id() % SPREAD)
+    return values.agg(F.count_distinct(column).alias("n_distinct"))
+
+
+def null_counts(df: DataFrame, many: int = MANY_VALUES) -> DataFrame:
+    """One row per column: position, name, table rows, nulls and distinct non-null values.
+
+    Estimates tell which columns have more than ``many`` values; all counts are exact.
+    """
+    aggs = [F.count(F.lit(1))]
+    for c in df.columns:
+        aggs += [F.count(c), F.approx_count_distinct(c)]
+    n, *found = df.agg(*aggs).first()
     rows = [
-        F.struct(
+        _distinct_values(df, c, found[2 * i + 1] > many).select(
             F.lit(i).cast("int").alias("position"),
             F.lit(c).alias("column_name"),
-            F.col("_n").alias("n_rows"),
-            (F.col("_n") - F.col(f"_nn{i}")).alias("n_null"),
-            F.col(f"_d{i}").alias("n_distinct"),
+            F.lit(n).cast("bigint").alias("n_rows"),
+            F.lit(n - found[2 * i]).cast("bigint").alias("n_null"),
+            "n_distinct",
         )
         for i, c in enumerate(df.columns)
     ]
-    return counts.select(_column_rows(rows))
+    return functools.reduce(DataFrame.union, rows)
 
 
 def missing_rows(df: DataFrame, column: str) -> DataFrame:
