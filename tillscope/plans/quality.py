@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.operators.quality import date_gaps, impute, missing_rows, null_counts, profile
@@ -177,12 +177,21 @@ WHERE Date - prev > 1
 )
 
 
+def first_of_value(column: str) -> Column:
+    """Whether a report is the first of its store-day with its value of ``column``; never for null."""
+    before = F.lag(column).over(Window.partitionBy("Store", "Date").orderBy(column))
+    return F.col(column).isNotNull() & ~F.col(column).eqNullSafe(before)
+
+
 def duplicate_store_day_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-days that received two or more distinct reports."""
     reports = read_store_day_reports(spark, table_path(data_dir, "store_day_reports"))
-    out = reports.groupBy("Store", "Date").agg(
-        F.count_distinct("report_id").alias("n_reports"),
-        F.count_distinct("Sales").alias("n_sales_values"),
+    # Both counts come from sorted store-days: the reports go through one shuffle, and are not multiplied.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = reports.repartition(partitions, "Store", "Date").withColumns({"_id": first_of_value("report_id"), "_sales": first_of_value("Sales")})
+    out = out.groupBy("Store", "Date").agg(
+        F.count_if("_id").alias("n_reports"),
+        F.count_if("_sales").alias("n_sales_values"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
