@@ -7,7 +7,9 @@ Baseline model, fitted with grouped means on open days of a training period:
                * promo[store, Promo] * holiday[store type, StateHoliday, SchoolHoliday]
 
 Each factor is the mean ratio of sales to the product of the factors fitted
-before it, so later factors explain what earlier ones left.  Unknown factor
+before it, so later factors explain what earlier ones left.  All days of a store with
+the same keys have the same factors, so their mean sales and their number stand for
+them: the fit passes over the days once, and then over a short list for each store.  Unknown factor
 cells (a day of week never seen in training, say) default to 1.  Closed days
 are forecast as 0.  The level and the factors of a store make one row, so a single
 join brings them all.  Factors of store types are few and sent to every task: all
@@ -24,9 +26,10 @@ with a term of 0 when both are 0.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +65,11 @@ def checkpointed_rows(p: DataFrame) -> DataFrame:
     """The model columns of a panel, checkpointed once to the shared checkpoint folder.
 
     Fitting and scoring read them several times, and each read would otherwise
-    resolve the whole report feed again.
+    resolve the whole report feed again.  The days of a store stay together, so that each
+    task can sum them up before a shuffle.
     """
     shared_dir(p.sparkSession)
-    return _model_rows(p).checkpoint()
+    return _model_rows(p).repartition("Store").checkpoint()
 
 
 def split_rows(rows: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> tuple[DataFrame, DataFrame, dt.date]:
@@ -81,10 +85,33 @@ def _of_types(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MOST_TYPE_ROWS else table
 
 
-def _by_store(table: DataFrame, name: str, key: str) -> DataFrame:
-    """A factor of stores with one row for each: a map from ``key`` to the factor."""
-    entries = F.collect_list(F.when(F.col(key).isNotNull(), F.struct(key, name)))
-    return table.groupBy("Store").agg(F.map_from_entries(entries).alias(name))
+def kinds_of_day(rows: DataFrame) -> DataFrame:
+    """Mean ``Sales`` and number ``n`` of the open days of each store that are alike in all model keys."""
+    known = open_days(rows).where(F.col("Sales").isNotNull())
+    return known.groupBy(*MODEL_KEYS).agg(F.avg("Sales").alias("Sales"), F.count("*").alias("n"))
+
+
+def _mean(value: str) -> Column:
+    """Mean of ``value`` over days, of which each row stands for ``n``."""
+    return F.sum(F.col(value) * F.col("n")) / F.sum("n")
+
+
+def _means_by(days: Column, key: str) -> Column:
+    """Map from each known ``key`` in a store's list of days to the mean ratio of these days."""
+
+    def mean(value: Column) -> Column:
+        alike = F.filter(days, lambda d: d[key] == value)
+        total = F.aggregate(alike, F.lit(0.0), lambda s, d: s + d["ratio"] * d["n"])
+        return total / F.aggregate(alike, F.lit(0.0), lambda s, d: s + d["n"])
+
+    known = F.array_distinct(F.filter(F.transform(days, lambda d: d[key]), lambda k: k.isNotNull()))
+    return F.map_from_arrays(known, F.transform(known, mean))
+
+
+def _divided(days: Column, factor: Callable[[Column], Column]) -> Column:
+    """A store's list of days with each ratio divided by its factor; 1 where the factor is 0."""
+    left = lambda d: F.coalesce(F.try_divide(d["ratio"], F.coalesce(factor(d), F.lit(1.0))), F.lit(1.0))
+    return F.transform(days, lambda d: d.withField("ratio", left(d)))
 
 
 def _join_factor(rows: DataFrame, table: DataFrame, name: str, keys: list[str]) -> DataFrame:
@@ -100,29 +127,29 @@ def fit_baseline(train: DataFrame) -> dict[str, DataFrame]:
     ``stores`` has the level of each store and its factors as maps, ``type_level`` the
     mean sales of each store type, and each factor of store types has a table of its name.
 
-    Each factor table is checkpointed as soon as it is fitted.  The next factor
-    is fitted on the training rows joined to the tables before it; without the
-    checkpoints every table would carry the plans of all earlier ones, and the
-    plan (and the passes over the training rows) would double with each factor.
+    A store is one row with the list of its kinds of day, a few hundred at most.  Factors of
+    stores are found within the row; those of store types need a small aggregation, and come
+    back to the rows as one map.
     """
     shared_dir(train.sparkSession)
-    rows = open_days(train).where(F.col("Sales").isNotNull())
-    stores = rows.groupBy("Store").agg(F.avg("Sales").alias("level")).checkpoint()
-    model = {"type_level": _of_types(rows.groupBy("StoreType").agg(F.avg("Sales").alias("type_level")))}
-    current = rows.join(stores, "Store").withColumn(
-        "_ratio", F.coalesce(F.try_divide(F.col("Sales").cast("double"), F.col("level")), F.lit(1.0))
-    )
+    day = F.struct(*[k for k in MODEL_KEYS if k != "Store"], "n", F.col("Sales").alias("ratio"))
+    stores = kinds_of_day(train).groupBy("Store").agg(_mean("Sales").alias("level"), F.collect_list(day).alias("days"))
+    stores = stores.checkpoint()
+    types = stores.select(F.inline("days")).groupBy("StoreType").agg(_mean("ratio").alias("type_level"))
+    model = {"type_level": _of_types(types)}
+    stores = stores.withColumn("days", _divided(F.col("days"), lambda d: F.col("level")))
     for name, keys in FACTORS:
-        table = current.groupBy(*keys).agg(F.avg("_ratio").alias(name))
         if keys[0] == "Store":
-            table = _by_store(table, name, keys[1]).checkpoint()
-            stores = stores.join(table, "Store", "left")
+            stores = stores.withColumn(name, _means_by(F.col("days"), keys[1]))
+            stores = stores.withColumn("days", _divided(F.col("days"), lambda d: F.try_element_at(name, d[keys[1]])))
         else:
-            table = model[name] = _of_types(table)
-        current = _join_factor(current, table, name, keys).withColumn(
-            "_ratio", F.coalesce(F.try_divide(F.col("_ratio"), F.coalesce(F.col(name), F.lit(1.0))), F.lit(1.0))
-        ).drop(name)
-    model["stores"] = stores.checkpoint()
+            stores = stores.checkpoint()
+            model[name] = _of_types(stores.select(F.inline("days")).groupBy(*keys).agg(_mean("ratio").alias(name)))
+            entry = F.struct(F.struct(*keys), name)
+            found = model[name].dropna(subset=keys).agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+            of_day = lambda d: F.try_element_at(name, F.struct(*[d[k].alias(k) for k in keys]))
+            stores = stores.crossJoin(F.broadcast(found)).withColumn("days", _divided(F.col("days"), of_day)).drop(name)
+    model["stores"] = stores.drop("days").checkpoint()
     return model
 
 
@@ -211,16 +238,15 @@ def recent_level(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_days(history: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
+def forecast_next_days(history: DataFrame, days: int = HOLDOUT_DAYS, stored: bool = False) -> DataFrame:
     """Expected sales of the ``days`` days after the last one in ``history``.
 
-    ``history`` holds panel rows.  Stores without a row in its last ``days`` days
+    ``history`` holds panel rows, or, if ``stored``, rows from ``checkpointed_rows``.  Stores without a row in its last ``days`` days
     are left out.  A store is taken to open on every weekday on which it was not
     always closed, and to run promotions as often as before; no holidays are
     expected.
     """
-    shared_dir(history.sparkSession)
-    rows = _model_rows(history).checkpoint()
+    rows = history if stored else checkpointed_rows(history)
     last = rows.agg(F.max("Date")).first()[0] or dt.date(1970, 3, 1)  # an empty history has no stores
     model = fit_baseline(rows)
     drift = recent_level(model, rows.where(F.col("Date") > F.lit(last - dt.timedelta(days=RECENT_DAYS))))
@@ -249,7 +275,10 @@ def upcoming_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tree models
 
 CATEGORICAL = ["StoreType", "StateHoliday"]
-NUMERIC = ["DayOfWeek", "month", "Promo", "SchoolHoliday", "level", "f_week"]
+COUNTED = ["DayOfWeek", "month", "Promo", "SchoolHoliday"]
+MEASURED = ["level", "f_week"]
+# Bins of a measured feature; trees look at no more by default.
+BINS = 32
 
 
 def _tree_features(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
@@ -260,21 +289,34 @@ def _tree_features(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
 
 
 def tree_examples(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
-    """Open days with the features of the trees and what they learn: sales relative to the store's level.
+    """Kinds of open day with the features of the trees and what they learn: sales relative to the store's level.
 
-    Fitting passes over them many times, so they are checkpointed to the shared folder.
+    ``n`` is the number of days that a row stands for.
     """
-    ratio = F.coalesce(F.try_divide(F.col("Sales").cast("double"), F.col("level")), F.lit(1.0))
-    features = _tree_features(model, open_days(rows).where(F.col("Sales").isNotNull()))
-    return features.withColumn("_target", ratio).checkpoint()
+    ratio = F.coalesce(F.try_divide(F.col("Sales"), F.col("level")), F.lit(1.0))
+    features = _tree_features(model, kinds_of_day(rows))
+    return features.select(*CATEGORICAL, *COUNTED, *MEASURED, "n", ratio.alias("_target")).checkpoint()
 
 
 def fit_trees(examples: DataFrame, depth: int, iterations: int) -> PipelineModel:
-    """Gradient-boosted trees, one model for all stores."""
+    """Gradient-boosted trees, one model for all stores.
+
+    Trees split a measured feature between bins only.  So days that are alike after binning
+    are one example, weighted by their number: squared errors then lead to the same splits, and the
+    many passes of the fit are over a table that hardly grows with the number of stores.
+    """
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_ix" for c in CATEGORICAL], outputCol="features")
-    trees = GBTRegressor(labelCol="_target", featuresCol="features", maxDepth=depth, maxIter=iterations, seed=7)
-    return Pipeline(stages=[*indexers, assembler, trees]).fit(examples)
+    bins = [f"{c}_bin" for c in MEASURED]
+    binned = QuantileDiscretizer(inputCols=MEASURED, outputCols=bins, numBuckets=BINS, handleInvalid="keep")
+    prepared = Pipeline(stages=[*indexers, binned]).fit(examples)
+    features = [*COUNTED, *bins, *[f"{c}_ix" for c in CATEGORICAL]]
+    alike = prepared.transform(examples).groupBy(*features).agg(_mean("_target").alias("_target"), F.sum("n").alias("n"))
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    trees = GBTRegressor(
+        labelCol="_target", featuresCol="features", weightCol="n", maxDepth=depth, maxIter=iterations, seed=7
+    )
+    fitted = Pipeline(stages=[assembler, trees]).fit(alike.checkpoint())
+    return PipelineModel([*prepared.stages, *fitted.stages])
 
 
 def predict_trees(fitted: PipelineModel, model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
@@ -305,10 +347,11 @@ def forecast_model_comparison(
 
     results = []
     windows = {"all_history": None, "last_365_days": 365}
-    best_window, best_val = None, None
+    best_window, best_val, fits = None, None, {}
     for label, days in windows.items():
         part = fit_part if days is None else fit_part.where(F.col("Date") >= F.lit(val_cut - dt.timedelta(days=days)))
-        score = overall_smape(predict_baseline(fit_baseline(part), val_part))
+        fits[label] = fit_baseline(part)
+        score = overall_smape(predict_baseline(fits[label], val_part))
         if best_val is None or score < best_val:
             best_window, best_val = label, score
     days = windows[best_window]
@@ -316,14 +359,14 @@ def forecast_model_comparison(
     base_model = fit_baseline(final_train)
     results.append(("seasonal_baseline", f"window={best_window}", best_val, overall_smape(predict_baseline(base_model, test))))
 
-    fit_model = fit_baseline(fit_part)
+    fit_model = fits["all_history"]
     learn = tree_examples(fit_model, fit_part)
     best_params, best_tree_val = None, None
     for depth, iters in grid:
         score = overall_smape(predict_trees(fit_trees(learn, depth, iters), fit_model, val_part))
         if best_tree_val is None or score < best_tree_val:
             best_params, best_tree_val = (depth, iters), score
-    full_model = fit_baseline(train)
+    full_model = base_model if days is None else fit_baseline(train)
     fitted = fit_trees(tree_examples(full_model, train), *best_params)
     results.append(
         (

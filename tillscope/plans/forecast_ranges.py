@@ -36,8 +36,8 @@ def fitted_forecast(past: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def blind_forecast(past: DataFrame, days: DataFrame) -> DataFrame:
-    """``days`` with the forecast made for coming weeks, which knows the calendar only."""
-    return days.join(forecast_next_days(past).select("Store", "Date", "forecast"), ["Store", "Date"])
+    """``days`` with the forecast made for coming weeks from stored rows, which knows the calendar only."""
+    return days.join(forecast_next_days(past, stored=True).select("Store", "Date", "forecast"), ["Store", "Date"])
 
 
 def past_ratios(rows: DataFrame, end: dt.date, method: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
@@ -84,7 +84,7 @@ def sales_forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     past = with_ranges(fitted_forecast(train, test), past_ratios(train, cut, fitted_forecast))
     history = train.union(test)
     types = history.groupBy("Store").agg(F.max("StoreType").alias("StoreType"))
-    coming = forecast_next_days(history).join(types, "Store").withColumns(
+    coming = forecast_next_days(history, stored=True).join(types, "Store").withColumns(
         {"Sales": F.lit(None).cast("long"), "Open": F.lit(None).cast("int")}
     )
     end = cut + dt.timedelta(days=HOLDOUT_DAYS)
