@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import assert_same_rows
 from tests.fixtures import report_rows, write_tables
 from tillscope.operators import merge
 from tillscope.operators.current import latest_per_key
@@ -99,3 +100,20 @@ def test_baseline_has_the_mean_ratio_of_each_weekday(spark, folder):
     for store in (1, 2):
         assert got[store].level == pytest.approx(100 * store * level)
         assert got[store].f_week == {d: pytest.approx(d / level) for d in range(1, 8)}
+
+
+
+def test_days_are_summed_up_once_for_several_periods(spark, folder):
+    rows = forecast.reported_rows(spark, folder)
+    cut = dt.date(2014, 2, 3)
+    early, whole = forecast.histories(rows, [cut, None])
+    assert "Exchange" not in plan(early) + plan(whole)
+    for found, days in ((early, rows.where(F.col("Date") < F.lit(cut))), (whole, rows)):
+        assert_same_rows(forecast.kinds_of_day(found).collect(), forecast.kinds_of_day(days).collect())
+    assert forecast.kinds_of_day(early).agg(F.sum("n")).first()[0] == 2 * 28
+
+
+def test_days_of_a_store_come_together_when_reports_are_resolved(spark, folder):
+    days = panel.day_table(spark, folder, measures=forecast.MODEL_MEASURES, by_store=True)
+    assert plan(days.groupBy("Store").agg(F.sum("Sales"))).count("Exchange") == 1
+    assert days.count() == 200

@@ -9,7 +9,8 @@ Baseline model, fitted with grouped means on open days of a training period:
 Each factor is the mean ratio of sales to the product of the factors fitted
 before it, so later factors explain what earlier ones left.  All days of a store with
 the same keys have the same factors, so their mean sales and their number stand for
-them: the fit passes over the days once, and then over a short list for each store.  Unknown factor
+them: the days are summed up once, also for fits on several periods, and each fit is
+over a short list for each store.  Unknown factor
 cells (a day of week never seen in training, say) default to 1.  Closed days
 are forecast as 0.  The level and the factors of a store make one row, so a single
 join brings them all.  Factors of store types are few and sent to every task: all
@@ -26,7 +27,7 @@ with a term of 0 when both are 0.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import QuantileDiscretizer, StringIndexer, VectorAssembler
@@ -35,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions import iso_weekday
-from tillscope.plans.panel import open_days, panel
+from tillscope.plans.panel import build_panel, day_table, open_days, stores
 from tillscope.workspace import shared_dir
 
 HOLDOUT_DAYS = 42
@@ -58,18 +59,28 @@ def _model_rows(p: DataFrame) -> DataFrame:
 
 def split_period(spark: SparkSession, data_dir: str, holdout_days: int = HOLDOUT_DAYS) -> tuple[DataFrame, DataFrame, dt.date]:
     """(training rows, evaluation rows, first evaluation date) of the panel."""
-    return split_rows(checkpointed_rows(panel(spark, data_dir, MODEL_MEASURES)), holdout_days)
+    return split_rows(reported_rows(spark, data_dir), holdout_days)
 
 
-def checkpointed_rows(p: DataFrame) -> DataFrame:
+def reported_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model columns of the panel of ``data_dir``, checkpointed.
+
+    The shuffle that finds the current reports also brings the days of a store together.
+    """
+    days = day_table(spark, data_dir, measures=MODEL_MEASURES, by_store=True)
+    return checkpointed_rows(build_panel(days, stores(spark, data_dir)), together=True)
+
+
+def checkpointed_rows(p: DataFrame, together: bool = False) -> DataFrame:
     """The model columns of a panel, checkpointed once to the shared checkpoint folder.
 
     Fitting and scoring read them several times, and each read would otherwise
     resolve the whole report feed again.  The days of a store stay together, so that each
-    task can sum them up before a shuffle.
+    task can sum them up before a shuffle; ``together`` says that they are already.
     """
     shared_dir(p.sparkSession)
-    return _model_rows(p).repartition("Store").checkpoint()
+    rows = _model_rows(p)
+    return (rows if together else rows.repartition("Store")).checkpoint()
 
 
 def split_rows(rows: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> tuple[DataFrame, DataFrame, dt.date]:
@@ -85,10 +96,32 @@ def _of_types(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MOST_TYPE_ROWS else table
 
 
-def kinds_of_day(rows: DataFrame) -> DataFrame:
-    """Mean ``Sales`` and number ``n`` of the open days of each store that are alike in all model keys."""
+def histories(rows: DataFrame, ends: Sequence[dt.date | None] = (None,)) -> list[DataFrame]:
+    """For each of ``ends``, one row per store with the list ``days`` of its kinds of day before that date.
+
+    A kind has the mean ``Sales`` and the number ``n`` of open days that are alike in all
+    model keys.  An end of None takes all days.  The rows are summed up once for all ends.
+    """
+    shared_dir(rows.sparkSession)
     known = open_days(rows).where(F.col("Sales").isNotNull())
-    return known.groupBy(*MODEL_KEYS).agg(F.avg("Sales").alias("Sales"), F.count("*").alias("n"))
+    sold = [F.col("Sales") if end is None else F.when(F.col("Date") < F.lit(end), F.col("Sales")) for end in ends]
+    sums = F.array(*[F.struct(F.avg(s).alias("Sales"), F.count(s).alias("n")) for s in sold]).alias("sums")
+    keys = [k for k in MODEL_KEYS if k != "Store"]
+    day = F.struct(*keys, "sums")
+    found = known.groupBy(*MODEL_KEYS).agg(sums).groupBy("Store").agg(F.collect_list(day).alias("days")).checkpoint()
+
+    def until(i: int) -> DataFrame:
+        kind = lambda d: F.struct(*[d[k].alias(k) for k in keys], *[d["sums"][i][c].alias(c) for c in ("Sales", "n")])
+        days = F.transform(F.filter("days", lambda d: d["sums"][i]["n"] > 0), kind)
+        return found.select("Store", days.alias("days")).where(F.size("days") > 0)
+
+    return [until(i) for i in range(len(ends))]
+
+
+def kinds_of_day(rows: DataFrame) -> DataFrame:
+    """The kinds of day of all stores, one in a row, from days or from one of their ``histories``."""
+    history = rows if "days" in rows.columns else histories(rows)[0]
+    return history.select("Store", F.inline("days"))
 
 
 def _mean(value: str) -> Column:
@@ -96,16 +129,17 @@ def _mean(value: str) -> Column:
     return F.sum(F.col(value) * F.col("n")) / F.sum("n")
 
 
-def _means_by(days: Column, key: str) -> Column:
-    """Map from each known ``key`` in a store's list of days to the mean ratio of these days."""
+def _mean_ratio(days: Column) -> Column:
+    """Mean ratio of a store's list of days."""
+    total = F.aggregate(days, F.lit(0.0), lambda s, d: s + d["ratio"] * d["n"])
+    return total / F.aggregate(days, F.lit(0.0), lambda s, d: s + d["n"])
 
-    def mean(value: Column) -> Column:
-        alike = F.filter(days, lambda d: d[key] == value)
-        total = F.aggregate(alike, F.lit(0.0), lambda s, d: s + d["ratio"] * d["n"])
-        return total / F.aggregate(alike, F.lit(0.0), lambda s, d: s + d["n"])
 
+def _means_by(days: Column, key: str) -> Column:
+    """Map from each known ``key`` in a store's list of days to the mean ratio of these days."""
     known = F.array_distinct(F.filter(F.transform(days, lambda d: d[key]), lambda k: k.isNotNull()))
-    return F.map_from_arrays(known, F.transform(known, mean))
+    means = F.transform(known, lambda value: _mean_ratio(F.filter(days, lambda d: d[key] == value)))
+    return F.map_from_arrays(known, means)
 
 
 def _divided(days: Column, factor: Callable[[Column], Column]) -> Column:
@@ -122,21 +156,20 @@ def _join_factor(rows: DataFrame, table: DataFrame, name: str, keys: list[str])
 
 
 def fit_baseline(train: DataFrame) -> dict[str, DataFrame]:
-    """Tables of the multiplicative baseline, fitted on open training days.
+    """Tables of the multiplicative baseline, fitted on open training days or one of their ``histories``.
 
-    ``stores`` has the level of each store and its factors as maps, ``type_level`` the
+    ``history`` has the kinds of day that the fit is on, ``stores`` has the level of each store and its factors as maps, ``type_level`` the
     mean sales of each store type, and each factor of store types has a table of its name.
 
     A store is one row with the list of its kinds of day, a few hundred at most.  Factors of
     stores are found within the row; those of store types need a small aggregation, and come
     back to the rows as one map.
     """
-    shared_dir(train.sparkSession)
-    day = F.struct(*[k for k in MODEL_KEYS if k != "Store"], "n", F.col("Sales").alias("ratio"))
-    stores = kinds_of_day(train).groupBy("Store").agg(_mean("Sales").alias("level"), F.collect_list(day).alias("days"))
-    stores = stores.checkpoint()
-    types = stores.select(F.inline("days")).groupBy("StoreType").agg(_mean("ratio").alias("type_level"))
-    model = {"type_level": _of_types(types)}
+    history = train if "days" in train.columns else histories(train)[0]
+    types = kinds_of_day(history).groupBy("StoreType").agg(_mean("Sales").alias("type_level"))
+    model = {"history": history, "type_level": _of_types(types)}
+    ratios = F.transform("days", lambda d: d.withField("ratio", d["Sales"]).dropFields("Sales"))
+    stores = history.withColumn("days", ratios).withColumn("level", _mean_ratio(F.col("days")))
     stores = stores.withColumn("days", _divided(F.col("days"), lambda d: F.col("level")))
     for name, keys in FACTORS:
         if keys[0] == "Store":
@@ -238,17 +271,20 @@ def recent_level(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_days(history: DataFrame, days: int = HOLDOUT_DAYS, stored: bool = False) -> DataFrame:
+def forecast_next_days(
+    history: DataFrame, days: int = HOLDOUT_DAYS, stored: bool = False, model: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Expected sales of the ``days`` days after the last one in ``history``.
 
-    ``history`` holds panel rows, or, if ``stored``, rows from ``checkpointed_rows``.  Stores without a row in its last ``days`` days
+    ``history`` holds panel rows, or, if ``stored``, rows from ``checkpointed_rows``.  ``model`` is
+    the baseline fitted on them, if there is one already.  Stores without a row in the last ``days`` days
     are left out.  A store is taken to open on every weekday on which it was not
     always closed, and to run promotions as often as before; no holidays are
     expected.
     """
     rows = history if stored else checkpointed_rows(history)
     last = rows.agg(F.max("Date")).first()[0] or dt.date(1970, 3, 1)  # an empty history has no stores
-    model = fit_baseline(rows)
+    model = model or fit_baseline(rows)
     drift = recent_level(model, rows.where(F.col("Date") > F.lit(last - dt.timedelta(days=RECENT_DAYS))))
     closed = rows.groupBy("Store", "DayOfWeek").agg(F.every(F.col("Open").eqNullSafe(0)).alias("closed"))
     coming = F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=days)))
@@ -269,7 +305,7 @@ def forecast_next_days(history: DataFrame, days: int = HOLDOUT_DAYS, stored: boo
 
 def upcoming_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected sales of every store still reporting in the six weeks after the last reported day."""
-    return forecast_next_days(panel(spark, data_dir, MODEL_MEASURES))
+    return forecast_next_days(reported_rows(spark, data_dir), stored=True)
 
 
 # ---------------------------------------------------------------- tree models
@@ -289,7 +325,7 @@ def _tree_features(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
 
 
 def tree_examples(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
-    """Kinds of open day with the features of the trees and what they learn: sales relative to the store's level.
+    """Kinds of day of ``rows`` with the features of the trees and what they learn: sales relative to the store's level.
 
     ``n`` is the number of days that a row stands for.
     """
@@ -360,14 +396,14 @@ def forecast_model_comparison(
     results.append(("seasonal_baseline", f"window={best_window}", best_val, overall_smape(predict_baseline(base_model, test))))
 
     fit_model = fits["all_history"]
-    learn = tree_examples(fit_model, fit_part)
+    learn = tree_examples(fit_model, fit_model["history"])
     best_params, best_tree_val = None, None
     for depth, iters in grid:
         score = overall_smape(predict_trees(fit_trees(learn, depth, iters), fit_model, val_part))
         if best_tree_val is None or score < best_tree_val:
             best_params, best_tree_val = (depth, iters), score
     full_model = base_model if days is None else fit_baseline(train)
-    fitted = fit_trees(tree_examples(full_model, train), *best_params)
+    fitted = fit_trees(tree_examples(full_model, full_model["history"]), *best_params)
     results.append(
         (
             "gradient_boosted_trees",

@@ -18,8 +18,10 @@ from tillscope.plans.forecast import (
     HOLDOUT_DAYS,
     fit_baseline,
     forecast_next_days,
+    histories,
     predict_baseline,
-    split_period,
+    reported_rows,
+    split_rows,
 )
 from tillscope.plans.panel import open_days
 
@@ -30,25 +32,41 @@ LEAST_ERRORS = 30
 UNKNOWN = (0.0, 2.0)
 
 
-def fitted_forecast(past: DataFrame, days: DataFrame) -> DataFrame:
+Model = dict[str, DataFrame]
+
+
+def fitted_forecast(model: Model, past: DataFrame, days: DataFrame) -> DataFrame:
     """``days`` with the baseline's forecast, which knows their promotions, holidays and closures."""
-    return predict_baseline(fit_baseline(past), days)
+    return predict_baseline(model, days)
 
 
-def blind_forecast(past: DataFrame, days: DataFrame) -> DataFrame:
+def blind_forecast(model: Model, past: DataFrame, days: DataFrame) -> DataFrame:
     """``days`` with the forecast made for coming weeks from stored rows, which knows the calendar only."""
-    return days.join(forecast_next_days(past, stored=True).select("Store", "Date", "forecast"), ["Store", "Date"])
+    coming = forecast_next_days(past, stored=True, model=model)
+    return days.join(coming.select("Store", "Date", "forecast"), ["Store", "Date"])
+
+
+def past_periods(end: dt.date) -> list[tuple[dt.date, dt.date]]:
+    """First day of the six weeks before ``end``, and ``end``; the same one year earlier."""
+    ends = [end - dt.timedelta(weeks=weeks_back) for weeks_back in (0, 52)]
+    return [(last - dt.timedelta(days=HOLDOUT_DAYS), last) for last in ends]
 
 
-def past_ratios(rows: DataFrame, end: dt.date, method: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """Actual to expected sales on open days of the six weeks before ``end`` and one year earlier."""
+def past_ratios(
+    rows: DataFrame,
+    end: dt.date,
+    models: dict[dt.date | None, Model],
+    method: Callable[[Model, DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Actual to expected sales on open days of the ``past_periods`` of ``end``.
+
+    ``models`` has the baseline fitted on the days before the first day of each period.
+    """
     found = []
-    for weeks_back in (0, 52):
-        last = end - dt.timedelta(weeks=weeks_back)
-        first = last - dt.timedelta(days=HOLDOUT_DAYS)
+    for first, last in past_periods(end):
         past = rows.where(F.col("Date") < F.lit(first))
         days = rows.where((F.col("Date") >= F.lit(first)) & (F.col("Date") < F.lit(last)))
-        scored = open_days(method(past, days)).where("Sales is not null and forecast > 0")
+        scored = open_days(method(models[first], past, days)).where("Sales is not null and forecast > 0")
         found.append(scored.select("Store", "StoreType", (F.col("Sales") / F.col("forecast")).alias("ratio")))
     return found[0].union(found[1])
 
@@ -80,12 +98,14 @@ def with_ranges(forecasts: DataFrame, ratios: DataFrame) -> DataFrame:
 
 def sales_forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the last six weeks and of the coming six, each with its range."""
-    train, test, cut = split_period(spark, data_dir)
-    past = with_ranges(fitted_forecast(train, test), past_ratios(train, cut, fitted_forecast))
-    history = train.union(test)
+    history = reported_rows(spark, data_dir)
+    train, test, cut = split_rows(history)
+    end = cut + dt.timedelta(days=HOLDOUT_DAYS)
+    firsts = dict.fromkeys([None, cut, *[first for e in (cut, end) for first, _ in past_periods(e)]])
+    models = {first: fit_baseline(known) for first, known in zip(firsts, histories(history, list(firsts)))}
+    past = with_ranges(fitted_forecast(models[cut], train, test), past_ratios(train, cut, models, fitted_forecast))
     types = history.groupBy("Store").agg(F.max("StoreType").alias("StoreType"))
-    coming = forecast_next_days(history, stored=True).join(types, "Store").withColumns(
+    coming = forecast_next_days(history, stored=True, model=models[None]).join(types, "Store").withColumns(
         {"Sales": F.lit(None).cast("long"), "Open": F.lit(None).cast("int")}
     )
-    end = cut + dt.timedelta(days=HOLDOUT_DAYS)
-    return past.union(with_ranges(coming, past_ratios(history, end, blind_forecast)))
+    return past.union(with_ranges(coming, past_ratios(history, end, models, blind_forecast)))
