@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillscope.plans.forecast import MODEL_MEASURES, checkpointed_rows, forecast_next_days
-from tillscope.plans.panel import panel
+from tillscope.plans.forecast import forecast_next_days, reported_rows
 
 CHAIN = "chain"
 
@@ -79,7 +78,7 @@ def reconciled(stores: DataFrame, types: DataFrame, chain: DataFrame) -> DataFra
 
 def sales_forecast_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected sales of the coming six weeks for every store, store type and the chain, adding up on each level."""
-    rows = checkpointed_rows(panel(spark, data_dir, MODEL_MEASURES))
+    rows = reported_rows(spark, data_dir)
     types = rows.groupBy("Store").agg(F.max("StoreType").alias("StoreType"))
     stores = forecast_next_days(rows, stored=True).join(types, "Store").select("Date", "StoreType", "Store", F.col("forecast").alias("base_forecast"))
     totals = forecast_next_days(total_history(rows))
