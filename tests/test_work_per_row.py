@@ -12,7 +12,7 @@ from tests.fixtures import report_rows, write_tables
 from tillscope.operators import merge
 from tillscope.operators.current import latest_per_key
 from tillscope.operators.quality import null_counts
-from tillscope.plans import forecast, ingest, panel, quality
+from tillscope.plans import forecast, ingest, panel, quality, uploads
 from tillscope.sources import read_store_day_reports, table_path
 
 
@@ -117,3 +117,11 @@ def test_days_of_a_store_come_together_when_reports_are_resolved(spark, folder):
     days = panel.day_table(spark, folder, measures=forecast.MODEL_MEASURES, by_store=True)
     assert plan(days.groupBy("Store").agg(F.sum("Sales"))).count("Exchange") == 1
     assert days.count() == 200
+
+
+def test_days_of_reports_and_uploads_take_one_shuffle(spark, folder):
+    reports = read_store_day_reports(spark, table_path(folder, "store_day_reports"))
+    lines = reports.limit(0).withColumns({"uploaded_at": F.col("received_at"), "upload_id": F.col("report_id"), "line_no": F.lit(1)})
+    days = uploads.combine_days(reports, lines, buckets=4)
+    assert plan(days).count("Exchange") == 1
+    assert days.count() == 200

@@ -28,6 +28,7 @@ from tillscope.plans.forecast import (
     checkpointed_rows,
     fit_baseline,
     fit_trees,
+    histories,
     overall_smape,
     predict_baseline,
     predict_trees,
@@ -57,8 +58,13 @@ def learn_baseline(model: Model, rows: DataFrame, recent_days: int) -> Predictor
 
 
 def learn_trees(model: Model, rows: DataFrame, depth: int, iterations: int) -> Predictor:
-    """Gradient-boosted trees; without any open day to learn from, the baseline stands in."""
-    examples = tree_examples(model, rows)
+    """Gradient-boosted trees; without any open day to learn from, the baseline stands in.
+
+    They learn from the days that ``model`` is fitted on, prepared once for all settings.
+    """
+    if "examples" not in model:
+        model["examples"] = tree_examples(model, model["history"])
+    examples = model["examples"]
     if examples.isEmpty():
         return lambda days: predict_baseline(model, days)
     fitted = fit_trees(examples, depth, iterations)
@@ -91,10 +97,8 @@ def _best(results: list[tuple]) -> tuple:
     return min(results, key=lambda r: float("inf") if r[-1] is None else r[-1])
 
 
-def tune(rows: DataFrame, models: dict = MODELS, validation_days: int = HOLDOUT_DAYS) -> list[tuple]:
-    """(model, settings, error) of every trial, scored on the last ``validation_days`` days of ``rows``."""
-    earlier, later, _ = split_rows(rows, validation_days)
-    base = fit_baseline(earlier)
+def tune(base: Model, earlier: DataFrame, later: DataFrame, models: dict = MODELS) -> list[tuple]:
+    """(model, settings, error) of every trial on ``earlier`` days, scored on ``later`` ones; ``base`` is fitted on the former."""
     return [
         (name, settings, overall_smape(learn(base, earlier, **settings)(later)))
         for name, (learn, choices) in models.items()
@@ -140,15 +144,17 @@ def write_forecasts(spark: SparkSession, data_dir: str, out_dir: str, models: di
     six weeks have no open day with sales.
     """
     rows = checkpointed_rows(write_inputs(spark, data_dir, out_dir))
-    train, test, _ = split_rows(rows)
+    train, test, cut = split_rows(rows)
+    earlier, later, first = split_rows(train)
+    before_trials, before_scores, whole = histories(rows, [first, cut, None])
 
-    trials = tune(train, models)
+    trials = tune(fit_baseline(before_trials), earlier, later, models)
     told = [(name, str(settings), error) for name, settings, error in trials]
     spark.createDataFrame(told, "model string, settings string, validation_smape double").write.parquet(
         f"{out_dir}/tuning_trials"
     )
 
-    base, scores = fit_baseline(train), []
+    base, scores = fit_baseline(before_scores), []
     for name, (learn, _) in models.items():
         _, settings, _ = _best([t for t in trials if t[0] == name])
         scores.append((name, settings, overall_smape(learn(base, train, **settings)(test))))
@@ -158,7 +164,7 @@ def write_forecasts(spark: SparkSession, data_dir: str, out_dir: str, models: di
     )
 
     name, settings, error = _best(scores)
-    predict = models[name][0](fit_baseline(rows), rows, **settings)
+    predict = models[name][0](fit_baseline(whole), rows, **settings)
     forecasts = predict(coming_days(rows)).groupBy("Store", "Date").agg(F.sum(F.col("share") * F.col("forecast")).alias("forecast"))
     forecasts = forecasts.withColumns({"model": F.lit(name), "holdout_smape": F.lit(error).cast("double")})
     forecasts.write.parquet(f"{out_dir}/forecasts")

@@ -15,6 +15,7 @@ from tillscope.functions import iso_weekday
 from tillscope.operators.current import latest_per_key, split_reports
 from tillscope.operators.merge import (
     DEFAULT_BUCKETS,
+    PARTITION_COLUMNS,
     read_partitioned,
     with_partitions,
     write_partitioned,
@@ -58,11 +59,12 @@ def csv_upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def combine_days(reports: DataFrame, uploads: DataFrame) -> DataFrame:
+def combine_days(reports: DataFrame, uploads: DataFrame, buckets: int | None = None) -> DataFrame:
     """One row per store and day of valid ``reports`` and parsed ``uploads``: the one that arrived last.
 
     The choice depends on the rows alone, so uploads merged again or in another
-    order give the same table.
+    order give the same table.  With ``buckets`` the rows also have their partition columns
+    and are dealt out by them, ready to be written.
     """
     measures = [c for c in DAY_COLUMNS if c != "DayOfWeek"]
     reported = reports.select(
@@ -79,11 +81,15 @@ def combine_days(reports: DataFrame, uploads: DataFrame) -> DataFrame:
         F.col("upload_id").alias("source_id"),
         "line_no",
     )
-    latest = latest_per_key(reported.unionByName(uploaded), ["Store", "Date"], ARRIVAL_ORDER)
+    rows, places = reported.unionByName(uploaded), []
+    if buckets is not None:
+        rows, places = with_partitions(rows, "Date", "Store", buckets), PARTITION_COLUMNS
+    latest = latest_per_key(rows, [*places, "Store", "Date"], ARRIVAL_ORDER, by_range=bool(places))
     return latest.withColumn("DayOfWeek", iso_weekday("Date")).select(
         *DAY_COLUMNS,
         F.when(F.col("source_rank") == 1, "report").otherwise("upload").alias("source"),
         "arrived_at",
+        *places,
     )
 
 
@@ -96,8 +102,8 @@ def write_combined_days(spark: SparkSession, data_dir: str, out_dir: str, bucket
     reports, _ = split_reports(read_store_day_reports(spark, table_path(data_dir, "store_day_reports")))
     uploads, quarantine = split_reports(parse_daily_uploads(_uploads(spark, data_dir)).rows, weekday_required=False)
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/upload_quarantine")
-    days = with_partitions(combine_days(reports, uploads), "Date", "Store", buckets)
-    write_partitioned(days, f"{out_dir}/combined_days")
+    days = combine_days(reports, uploads, buckets)
+    write_partitioned(days, f"{out_dir}/combined_days", together=True)
     return read_partitioned(spark, f"{out_dir}/combined_days", days.schema)
 
 
