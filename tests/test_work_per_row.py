@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from tests.fixtures import report_rows, write_tables
 from tillscope.operators import merge
 from tillscope.operators.current import latest_per_key
 from tillscope.operators.quality import null_counts
-from tillscope.plans import forecast, ingest, panel, quality, uploads
-from tillscope.sources import read_store_day_reports, table_path
+from tillscope.plans import forecast, ingest, panel, quality, streams, uploads
+from tillscope.sources import REPORT_SCHEMA, read_store_day_reports, table_path
 
 
 @pytest.fixture(scope="module")
@@ -125,3 +126,15 @@ def test_days_of_reports_and_uploads_take_one_shuffle(spark, folder):
     days = uploads.combine_days(reports, lines, buckets=4)
     assert plan(days).count("Exchange") == 1
     assert days.count() == 200
+
+
+def test_a_long_backlog_is_merged_at_once(spark, scratch):
+    """Each of the many files touches the same table partition."""
+    data = write_tables(spark, f"{scratch}/data", reports=[])
+    feed = table_path(data, "store_day_reports")
+    days = [(1, f"2015-01-{1 + i % 28:02d}", 100 + i, 10, 1, 0, 0) for i in range(201)]
+    part = spark.createDataFrame(report_rows(days), REPORT_SCHEMA)
+    part.repartition(201).write.option("maxRecordsPerFile", 1).mode("append").parquet(feed)
+    out = f"{scratch}/stream"
+    assert streams.stream_store_day_reports(spark, data, folder=out).count() == 28
+    assert [p.name for p in Path(f"{out}/report_quarantine").iterdir()] == ["batch_id=0"]

@@ -31,7 +31,7 @@ from tillscope.streaming.silences import read_alerts, silences_handler, store_si
 from tillscope.workspace import new_run_dir
 
 
-#: Files of the feed in one micro-batch, so that a long backlog comes in parts.
+#: Files of the feed in one micro-batch of the alerts, so that a long backlog comes in parts.
 FILES_PER_BATCH = 200
 
 
@@ -39,8 +39,13 @@ def _layout(spark: SparkSession, name: str, folder: str | None) -> StreamLayout:
     return StreamLayout(folder or new_run_dir(spark, name))
 
 
-def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_report_stream(spark, table_path(data_dir, "store_day_reports"), FILES_PER_BATCH)
+def _reports(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The report feed; without ``files_per_batch`` a backlog comes as one batch.
+
+    A merge rewrites the table partitions that its batch touches.  Each part of a long backlog
+    may touch all of them, so merging it in parts would write the table again and again.
+    """
+    return read_report_stream(spark, table_path(data_dir, "store_day_reports"), files_per_batch)
 
 
 def stream_store_day_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -75,7 +80,8 @@ def stream_sales_panel(spark: SparkSession, data_dir: str, folder: str | None =
 def silent_store_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One alert for each time that a store reported no new day for more than a week, written as a table."""
     layout = _layout(spark, "silent_store_alerts", folder)
-    run_stream(spark, store_silences(_reports(spark, data_dir)), layout, silences_handler, output_mode="update")
+    reports = _reports(spark, data_dir, FILES_PER_BATCH)
+    run_stream(spark, store_silences(reports), layout, silences_handler, output_mode="update")
     alerts = read_alerts(spark, layout)
     alerts.write.mode("overwrite").parquet(layout.table("alerts"))
     return spark.read.schema(alerts.schema).parquet(layout.table("alerts"))
