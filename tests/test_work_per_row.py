@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tests.fixtures import report_rows, write_tables
-from tillscope.operators import merge
+from tillscope.operators import current, merge
 from tillscope.operators.current import latest_per_key
 from tillscope.operators.quality import null_counts
 from tillscope.plans import forecast, ingest, panel, quality, streams, uploads
@@ -138,3 +138,21 @@ def test_a_long_backlog_is_merged_at_once(spark, scratch):
     out = f"{scratch}/stream"
     assert streams.stream_store_day_reports(spark, data, folder=out).count() == 28
     assert [p.name for p in Path(f"{out}/report_quarantine").iterdir()] == ["batch_id=0"]
+
+
+def test_merges_have_tasks_for_their_rows_and_not_only_their_bytes(spark, folder, scratch, monkeypatch):
+    """Repeated days take few bytes, so the 200 rows would come to a few tasks."""
+    monkeypatch.setattr(current, "ROWS_PER_TASK", 2)
+    setting, tasks, replace = "spark.sql.files.minPartitionNum", [], merge.replace_partitions
+
+    def seen(df, path):
+        tasks.append(int(spark.conf.get(setting)))
+        replace(df, path)
+
+    monkeypatch.setattr(merge, "replace_partitions", seen)
+    reports = read_store_day_reports(spark, table_path(folder, "store_day_reports"))
+    for _ in range(2):
+        ingest.merge_reports(spark, f"{scratch}/table", reports)
+    assert tasks == [100, 200]
+    assert spark.conf.get(setting, None) is None
+    assert merge.read_partitioned(spark, f"{scratch}/table", ingest.day_table_schema(False)).count() == 200

@@ -29,15 +29,16 @@ count.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillscope.operators.current import latest_per_key
+from tillscope.operators.current import latest_per_key, sorting_tasks
 
 MONTH_PARTITION = "date_month"
 BUCKET_PARTITION = "key_bucket"
@@ -121,8 +122,24 @@ def replace_partitions(df: DataFrame, path: str, together: bool = True) -> None:
     _write(df, path, dynamic=True, together=together)
 
 
-def touched_partitions(df: DataFrame) -> tuple[list[tuple[str, int]], str]:
-    """The (month, bucket) pairs present in ``df``, and a digest of its rows.
+@contextlib.contextmanager
+def read_by_tasks(spark: SparkSession, tasks: int | None) -> Iterator[None]:
+    """Meanwhile files are read by about ``tasks`` tasks or more; None leaves their number as it is."""
+    setting = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(setting, None)
+    if tasks is not None:
+        spark.conf.set(setting, max(tasks, int(before or 0)))
+    try:
+        yield
+    finally:
+        if before is not None:
+            spark.conf.set(setting, before)
+        elif tasks is not None:
+            spark.conf.unset(setting)
+
+
+def touched_partitions(df: DataFrame) -> tuple[list[tuple[str, int]], str, int]:
+    """The (month, bucket) pairs present in ``df``, a digest of its rows, and how many there are.
 
     The pairs are bounded by months times buckets and fetched to plan the rewrite.
     The digest does not depend on the order of the rows.
@@ -130,7 +147,7 @@ def touched_partitions(df: DataFrame) -> tuple[list[tuple[str, int]], str]:
     rows = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
     found = df.groupBy(*PARTITION_COLUMNS).agg(F.count("*"), rows).collect()
     digest = hashlib.sha256(repr(sorted(map(tuple, found))).encode()).hexdigest()
-    return sorted((r[0], r[1]) for r in found), digest[:32]
+    return sorted((r[0], r[1]) for r in found), digest[:32], sum(r[2] for r in found)
 
 
 def restrict_to(spark: SparkSession, df: DataFrame, touched: list[tuple[str, int]]) -> DataFrame:
@@ -168,19 +185,25 @@ def upsert_partitions(
     """
     staged_updates = with_partitions(updates, date_col, bucket_col, buckets)
     schema = staged_updates.schema
-    touched, digest = touched_partitions(staged_updates)
+    touched, digest, n_rows = touched_partitions(staged_updates)
     if not touched:
         return []
     if staging is None:
         staging = f"{table.rstrip('/')}_staging/{digest}"
     combined = staged_updates
     if path_exists(spark, table):
-        combined = restrict_to(spark, spark.read.schema(schema).parquet(table), touched).unionByName(combined)
+        present = restrict_to(spark, spark.read.schema(schema).parquet(table), touched)
+        n_rows += present.count()
+        combined = present.unionByName(combined)
     if path_exists(spark, f"{staging}/_SUCCESS"):
-        combined = combined.unionByName(spark.read.schema(schema).parquet(staging))
+        left = spark.read.schema(schema).parquet(staging)
+        n_rows += left.count()
+        combined = combined.unionByName(left)
         staging = f"{staging}-{uuid.uuid4().hex}"
-    merged = latest_per_key(combined, [*PARTITION_COLUMNS, *keys], order, by_range=True)
+    tasks = sorting_tasks(spark, n_rows)
+    merged = latest_per_key(combined, [*PARTITION_COLUMNS, *keys], order, by_range=True, partitions=tasks)
     write_partitioned(merged.select(*schema.names), staging, together=True)
-    replace_partitions(spark.read.schema(schema).parquet(staging).select(*schema.names), table)
+    with read_by_tasks(spark, tasks):
+        replace_partitions(spark.read.schema(schema).parquet(staging).select(*schema.names), table)
     remove_own_folder(spark, staging)
     return touched
