@@ -156,3 +156,11 @@ def test_merges_have_tasks_for_their_rows_and_not_only_their_bytes(spark, folder
     assert tasks == [100, 200]
     assert spark.conf.get(setting, None) is None
     assert merge.read_partitioned(spark, f"{scratch}/table", ingest.day_table_schema(False)).count() == 200
+
+
+def test_day_rows_have_tasks_for_their_number(spark, folder, monkeypatch):
+    monkeypatch.setattr(current, "ROWS_PER_TASK", 2)
+    reports = read_store_day_reports(spark, table_path(folder, "store_day_reports"))
+    days, _ = ingest.resolve_day_rows(reports, with_count=False, buckets=4)
+    assert days.rdd.getNumPartitions() == 100
+    assert days.count() == 200

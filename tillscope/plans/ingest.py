@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tillscope.operators.current import (
     current_day_rows,
+    sorting_tasks,
     split_master,
     split_reports,
 )
@@ -79,10 +80,11 @@ def resolve_day_rows(
     by them, ready to be written.
     """
     valid, quarantine = split_reports(reports)
-    places = []
+    places, tasks = [], None
     if buckets is not None:
         valid, places = with_partitions(valid, "Date", "Store", buckets), PARTITION_COLUMNS
-    days = current_day_rows(valid, with_count=with_count, partition_columns=places)
+        tasks = sorting_tasks(reports.sparkSession, reports.count())
+    days = current_day_rows(valid, with_count=with_count, partition_columns=places, partitions=tasks)
     cols = DAY_TABLE_COLUMNS + (["n_reports"] if with_count else [])
     return days.select(*cols, *places), quarantine
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions import iso_weekday
-from tillscope.operators.current import latest_per_key, split_reports
+from tillscope.operators.current import latest_per_key, sorting_tasks, split_reports
 from tillscope.operators.merge import (
     DEFAULT_BUCKETS,
     PARTITION_COLUMNS,
@@ -81,10 +81,11 @@ def combine_days(reports: DataFrame, uploads: DataFrame, buckets: int | None = N
         F.col("upload_id").alias("source_id"),
         "line_no",
     )
-    rows, places = reported.unionByName(uploaded), []
+    rows, places, tasks = reported.unionByName(uploaded), [], None
     if buckets is not None:
+        tasks = sorting_tasks(rows.sparkSession, rows.count())
         rows, places = with_partitions(rows, "Date", "Store", buckets), PARTITION_COLUMNS
-    latest = latest_per_key(rows, [*places, "Store", "Date"], ARRIVAL_ORDER, by_range=bool(places))
+    latest = latest_per_key(rows, [*places, "Store", "Date"], ARRIVAL_ORDER, by_range=bool(places), partitions=tasks)
     return latest.withColumn("DayOfWeek", iso_weekday("Date")).select(
         *DAY_COLUMNS,
         F.when(F.col("source_rank") == 1, "report").otherwise("upload").alias("source"),
