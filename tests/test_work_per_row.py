@@ -164,3 +164,17 @@ def test_day_rows_have_tasks_for_their_number(spark, folder, monkeypatch):
     days, _ = ingest.resolve_day_rows(reports, with_count=False, buckets=4)
     assert days.rdd.getNumPartitions() == 100
     assert days.count() == 200
+
+
+def test_panel_is_written_by_tasks_for_its_rows(spark, folder, scratch, monkeypatch):
+    monkeypatch.setattr(current, "ROWS_PER_TASK", 2)
+    tasks, write = [], panel.write_partitioned
+
+    def seen(df, path, together):
+        tasks.append(df.rdd.getNumPartitions())
+        write(df, path, together)
+
+    monkeypatch.setattr(panel, "write_partitioned", seen)
+    path = panel.write_panel_table(spark, folder, scratch)
+    assert tasks == [100]
+    assert spark.read.parquet(path).count() == spark.read.parquet(path).select("Store", "Date").distinct().count() > 0
