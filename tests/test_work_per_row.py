@@ -158,6 +158,25 @@ def test_merges_have_tasks_for_their_rows_and_not_only_their_bytes(spark, folder
     assert merge.read_partitioned(spark, f"{scratch}/table", ingest.day_table_schema(False)).count() == 200
 
 
+def test_streams_read_the_feed_by_tasks_for_its_rows(spark, folder, monkeypatch):
+    """A task with too many rows would sort them on disk before it deals them out."""
+    monkeypatch.setattr(current, "ROWS_PER_TASK", 2)
+    tasks, handler = [], streams.lateness_handler
+
+    def seen(spark, layout, batch, batch_id):
+        tasks.append(batch.rdd.getNumPartitions())
+        handler(spark, layout, batch, batch_id)
+
+    monkeypatch.setattr(streams, "lateness_handler", seen)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        got = streams.stream_report_lateness(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(tasks) == 1 and tasks[0] >= 100
+    assert_same_rows(got, quality.report_lateness_by_day(spark, folder).collect())
+
+
 def test_day_rows_have_tasks_for_their_number(spark, folder, monkeypatch):
     monkeypatch.setattr(current, "ROWS_PER_TASK", 2)
     reports = read_store_day_reports(spark, table_path(folder, "store_day_reports"))

@@ -138,6 +138,14 @@ def read_by_tasks(spark: SparkSession, tasks: int | None) -> Iterator[None]:
             spark.conf.unset(setting)
 
 
+def read_by_rows(spark: SparkSession, rows: DataFrame) -> contextlib.AbstractContextManager[None]:
+    """Meanwhile files are read by as many tasks as ``rows`` need, not only as their bytes do.
+
+    A task that deals out rows to many others sorts them first, on disk if they are too many.
+    """
+    return read_by_tasks(spark, sorting_tasks(spark, rows.count()))
+
+
 def touched_partitions(df: DataFrame) -> tuple[list[tuple[str, int]], str, int]:
     """The (month, bucket) pairs present in ``df``, a digest of its rows, and how many there are.
 
@@ -202,8 +210,8 @@ def upsert_partitions(
         staging = f"{staging}-{uuid.uuid4().hex}"
     tasks = sorting_tasks(spark, n_rows)
     merged = latest_per_key(combined, [*PARTITION_COLUMNS, *keys], order, by_range=True, partitions=tasks)
-    write_partitioned(merged.select(*schema.names), staging, together=True)
     with read_by_tasks(spark, tasks):
+        write_partitioned(merged.select(*schema.names), staging, together=True)
         replace_partitions(spark.read.schema(schema).parquet(staging).select(*schema.names), table)
     remove_own_folder(spark, staging)
     return touched

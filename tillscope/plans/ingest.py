@@ -25,6 +25,7 @@ from tillscope.operators.merge import (
     DEFAULT_BUCKETS,
     PARTITION_COLUMNS,
     PARTITION_FIELDS,
+    read_by_rows,
     read_partitioned,
     upsert_partitions,
     with_partitions,
@@ -99,7 +100,8 @@ def write_day_table(
     reports = read_store_day_reports(spark, reports_path)
     days, quarantine = resolve_day_rows(reports, with_count=True, buckets=buckets)
     result = IngestResult(table=f"{out_dir}/day_table", quarantine=f"{out_dir}/report_quarantine")
-    write_partitioned(days, result.table, together=True)
+    with read_by_rows(spark, reports):
+        write_partitioned(days, result.table, together=True)
     quarantine.write.mode("overwrite").parquet(result.quarantine)
     return result
 
@@ -164,10 +166,11 @@ def upsert_store_days_frame(
     later = reports.where(F.col("received_at") >= ts)
     table = f"{new_run_dir(spark, 'upsert_store_days')}/day_table"
     days, _ = resolve_day_rows(earlier, with_count=False, buckets=DEFAULT_BUCKETS)
-    write_partitioned(days, table, together=True)
-    merge_reports(spark, table, later)
-    if repeat:
+    with read_by_rows(spark, reports):
+        write_partitioned(days, table, together=True)
         merge_reports(spark, table, later)
+        if repeat:
+            merge_reports(spark, table, later)
     return read_partitioned(spark, table, day_table_schema(False))
 
 

@@ -9,10 +9,13 @@ gets a fresh folder under the session's shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.operators.merge import read_by_rows
 from tillscope.plans.panel import panel, stores
-from tillscope.sources import table_path
+from tillscope.sources import read_store_day_reports, table_path
 from tillscope.streaming.jobs import (
     MONTHLY_SALES_SCHEMA,
     StreamLayout,
@@ -48,24 +51,30 @@ def _reports(spark: SparkSession, data_dir: str, files_per_batch: int | None = N
     return read_report_stream(spark, table_path(data_dir, "store_day_reports"), files_per_batch)
 
 
+def _merge_feed(spark: SparkSession, data_dir: str, layout: StreamLayout, handler: Callable[..., None]) -> None:
+    """Run a stream whose ``handler`` merges the report feed, read by as many tasks as its rows need."""
+    with read_by_rows(spark, read_store_day_reports(spark, table_path(data_dir, "store_day_reports"))):
+        run_stream(spark, _reports(spark, data_dir), layout, handler)
+
+
 def stream_store_day_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Day table kept current by a stream of the report feed."""
     layout = _layout(spark, "stream_store_day_reports", folder)
-    run_stream(spark, _reports(spark, data_dir), layout, day_table_handler)
+    _merge_feed(spark, data_dir, layout, day_table_handler)
     return read_day_table(spark, layout)
 
 
 def stream_monthly_store_sales(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store-month sales totals and open days kept current by a stream."""
     layout = _layout(spark, "stream_monthly_store_sales", folder)
-    run_stream(spark, _reports(spark, data_dir), layout, monthly_sales_handler)
+    _merge_feed(spark, data_dir, layout, monthly_sales_handler)
     return read_table(spark, layout, "monthly_store_sales", MONTHLY_SALES_SCHEMA)
 
 
 def stream_report_lateness(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per-arrival-day report monitoring kept current by a stream."""
     layout = _layout(spark, "stream_report_lateness", folder)
-    run_stream(spark, _reports(spark, data_dir), layout, lateness_handler)
+    _merge_feed(spark, data_dir, layout, lateness_handler)
     return read_lateness(spark, layout)
 
 
@@ -73,7 +82,7 @@ def stream_sales_panel(spark: SparkSession, data_dir: str, folder: str | None =
     """The panel kept current by a stream of reports joined to the store master."""
     layout = _layout(spark, "stream_sales_panel", folder)
     store_rows = stores(spark, data_dir)
-    run_stream(spark, _reports(spark, data_dir), layout, sales_panel_handler_for(store_rows))
+    _merge_feed(spark, data_dir, layout, sales_panel_handler_for(store_rows))
     return read_panel_table(spark, layout, panel(spark, data_dir).schema)
 
 

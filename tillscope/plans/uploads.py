@@ -16,6 +16,7 @@ from tillscope.operators.current import latest_per_key, sorting_tasks, split_rep
 from tillscope.operators.merge import (
     DEFAULT_BUCKETS,
     PARTITION_COLUMNS,
+    read_by_rows,
     read_partitioned,
     with_partitions,
     write_partitioned,
@@ -104,7 +105,8 @@ def write_combined_days(spark: SparkSession, data_dir: str, out_dir: str, bucket
     uploads, quarantine = split_reports(parse_daily_uploads(_uploads(spark, data_dir)).rows, weekday_required=False)
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/upload_quarantine")
     days = combine_days(reports, uploads, buckets)
-    write_partitioned(days, f"{out_dir}/combined_days", together=True)
+    with read_by_rows(spark, reports):
+        write_partitioned(days, f"{out_dir}/combined_days", together=True)
     return read_partitioned(spark, f"{out_dir}/combined_days", days.schema)
 
 
